@@ -1,5 +1,7 @@
 """Reports on the devices behind the events: delays, lost events, how many there are and which belong together."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +80,16 @@ def active_devices(events: DataFrame) -> DataFrame:
             F.expr(distinct_sketch("hhid")).alias("households"),
         )
     )
-    starts = F.create_map(F.lit("hour"), "hour", F.lit("day"), period_start("hour", DAY_S), F.lit("all"), F.lit(None))
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("devices", "households"))
-    grains = hours.select("*", F.explode(starts).alias("grain", "period_start"))
-    return grains.groupBy("grain", "period_start").agg(F.sum("events").alias("events"), *estimates)
+    totals = (
+        F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("devices", "households")),
+    )
+    grains = {
+        "hour": hours.groupBy(F.col("hour").alias("period_start")).agg(*totals),
+        "day": hours.groupBy(period_start("hour", DAY_S).alias("period_start")).agg(*totals),
+        "all": hours.agg(F.lit(None).cast("timestamp").alias("period_start"), *totals),
+    }
+    return reduce(DataFrame.union, (rows.select(F.lit(grain).alias("grain"), "*") for grain, rows in grains.items()))
 
 
 def identity_groups(events: DataFrame) -> DataFrame:

@@ -46,10 +46,11 @@ def load_regimes(samples: DataFrame, regimes: int = 4, attempts: int = 3) -> Dat
     k-means can settle on a poor grouping, so the best of several seeded ``attempts`` is kept.
     """
     minutes = cut_lineage(job_periods(samples, **dict.fromkeys(LOAD_METRICS, "avg")).dropna())
-    if minutes.isEmpty():
+    groups = minutes.select(*LOAD_METRICS).distinct().limit(regimes).count()
+    if groups < 2:
         return minutes.withColumn("regime", F.lit(0))
     points = VectorAssembler(inputCols=list(LOAD_METRICS), outputCol="features").transform(minutes)
-    models = [KMeans(k=regimes, seed=seed, maxIter=100, tol=1e-4).fit(points) for seed in range(attempts)]
+    models = [KMeans(k=groups, initSteps=groups, seed=seed, maxIter=100).fit(points) for seed in range(attempts)]
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     centres = clustered.groupBy("prediction").agg(F.avg("cpu_all").alias("cpu_all")).collect()

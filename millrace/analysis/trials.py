@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.analysis.metrics import job_samples, stream_samples
-from millrace.functions.clock import HOUR_S, plus_seconds, seconds_between
+from millrace.functions.clock import HOUR_S, MICROS_PER_S, plus_seconds, seconds_between
 from millrace.functions.series import percent, value_of
 from millrace.limits import LAG_LIMIT_MS, RESOURCE_LINE, RETENTION_MS, STEP_PAUSE_S
 from millrace.operators.intervals import join_intervals
@@ -126,8 +126,8 @@ def lag_growth(runs: DataFrame, samples: DataFrame, retention_ms: int = RETENTIO
 
     Growth of up to a millisecond per second is taken for noise and gives no forecast.
     """
-    elapsed = seconds_between("start_ts", "ts")
-    slope = F.when(F.min("ts") < F.max("ts"), F.regr_slope("value", elapsed))
+    elapsed_us = F.unix_micros("ts") - F.unix_micros("start_ts")
+    slope = F.when(F.min("ts") < F.max("ts"), F.regr_slope("value", elapsed_us) * MICROS_PER_S)
     remaining = F.avg(seconds_between("ts", "end_ts"))
     fitted = measure_steps(
         load_steps(runs),

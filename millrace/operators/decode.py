@@ -43,6 +43,8 @@ def decode_leniently(records: DataFrame, schema: StructType) -> DataFrame:
 
 def decode_inferred(records: DataFrame, schema: StructType) -> DataFrame:
     """Add ``decoded`` to records that hold JSON objects, under a schema that was inferred from those objects."""
+    if not schema.fields:
+        return records.withColumn("decoded", F.struct())
     decoded = F.coalesce("_fitted", F.col("_value").try_cast(schema))
     return _computed_once(_parse(records, schema), records.columns, decoded=decoded)
 

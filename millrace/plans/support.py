@@ -1,15 +1,17 @@
-"""What the queries that run a job over a stored table have in common."""
+"""What the ready-made queries have in common."""
 
+from collections.abc import Callable
 from hashlib import sha256
+from inspect import isfunction
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import FloatType
 
 from millrace.functions.paths import quoted
-from millrace.schema import TABLES
 from millrace.session import shared_folder, work_folder
-from millrace.sources.catalog import create_database, register_events, register_records
+from millrace.sources.catalog import create_database, register_stored
 from millrace.sources.tables import stream_location
 from millrace.streaming.job import EARLIEST, JobSettings
 
@@ -19,6 +21,16 @@ DATABASE = "millrace"
 LISTED_LEAVES = ("eventid", "eventtype", "udid", "timestamp", "event_mediaposition", "event_value", "event_wifisignal")
 
 
+def queries_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries that the given modules define, by name."""
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def replay(spark: SparkSession, data_dir: str, source: str, job_name: str, **overrides: Any) -> JobSettings:
     """Register a stored table in the catalog, and give the settings of a job that streams through it once.
 
@@ -27,10 +39,7 @@ def replay(spark: SparkSession, data_dir: str, source: str, job_name: str, **ove
     location = stream_location(data_dir, source)
     table = f"{DATABASE}.{source}_{sha256(location.encode()).hexdigest()[:12]}"
     ensure_database(spark)
-    if source == "stream_records":
-        register_records(spark, table, location)
-    else:
-        register_events(spark, table, location, TABLES[source], "parquet")
+    register_stored(spark, table, location, source)
     folder = work_folder(spark, job_name)
     return JobSettings(job_name, table, f"{folder}/output", f"{folder}/checkpoint", EARLIEST, once=True, **overrides)
 

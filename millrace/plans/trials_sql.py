@@ -70,8 +70,8 @@ LAG_GROWTH = f"""
 WITH {STREAM_SAMPLES}, {_STEPS},
 fits AS (
     SELECT steps.stream_name, rate, count(value) AS samples,
-           if(count(DISTINCT ts) > 1, regr_slope(value, epoch(ts - start_ts)), NULL) AS growth_ms_per_s,
-           regr_intercept(value, epoch(ts - start_ts)) + growth_ms_per_s * max(epoch(end_ts - start_ts)) AS end_lag_ms
+           if(count(DISTINCT ts) > 1, regr_slope(value, epoch_us(ts - start_ts)) * 1e6, NULL) AS growth_ms_per_s,
+           regr_intercept(value, epoch_us(ts - start_ts)) + growth_ms_per_s * max(epoch(end_ts - start_ts)) AS end_lag_ms
     FROM steps LEFT JOIN stream_samples AS s
       ON s.stream_name = steps.stream_name AND metric = 'read_lag_ms' AND ts >= start_ts AND ts < end_ts
     GROUP BY 1, 2

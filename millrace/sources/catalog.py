@@ -35,6 +35,14 @@ def register_records(
     _register(spark, table, location, TABLES["stream_records"], file_format, {PAYLOAD_SCHEMA: payload_schema.json()})
 
 
+def register_stored(spark: SparkSession, table: str, location: str, layout: str) -> None:
+    """Register Parquet files that have the ``layout`` of one of the service's tables."""
+    if layout == "stream_records":
+        register_records(spark, table, location)
+    else:
+        _register(spark, table, location, TABLES[layout], "parquet", {})
+
+
 def declared_payload_schema(spark: SparkSession, table: str) -> StructType | None:
     """The schema that a table of raw records declares for its payloads; None for a table of events."""
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(table)}").collect())

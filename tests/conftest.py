@@ -2,7 +2,9 @@ import os
 
 import pytest
 
-from millrace.session import CHECKPOINT_DIR, build_session
+from millrace.session import CHECKPOINT_DIR, build_session, session_settings
+from tests import odd_rows
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,27 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def tables(request):
+    """A folder of the service's tables: realistic ones, ones made of awkward rows, and ones without rows."""
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def cluster_like(spark):
+    """Plan as Spark would for inputs too large to broadcast or to pack into one task."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield

@@ -90,9 +90,8 @@ QUERIES = [
     (live.stream_device_state_upsert, live_sql.DEVICE_STATES),
     (live.stream_device_sessions, live_sql.DEVICE_SESSIONS),
 ]
-EACH_QUERY = pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
 
 
-@EACH_QUERY
-def test_on_sample_tables(spark, sample_tables, query, sql):
-    assert_matches_sql(query(spark, sample_tables), sql, sample_tables)
+@pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
+def test_query_matches_sql(spark, tables, query, sql):
+    assert_matches_sql(query(spark, tables), sql, tables)
