@@ -67,7 +67,8 @@ def _limiting_steps(steps: DataFrame, lag_limit_ms: float) -> DataFrame:
     over = (F.col("worst_lag_ms") > lag_limit_ms) | (F.col("throttled_pct") > THROTTLE_LIMIT_PCT)
     strained = F.coalesce(over, F.lit(False))
     healthy = (F.col("rate") > 0) & ~F.col("failed") & F.isnotnull("worst_lag_ms") & ~strained
-    ramps = steps.withColumn("healthy_until", F.max(F.when(healthy, F.col("rate"))).over(Window.partitionBy("stream_name")))
+    ramp = Window.partitionBy("stream_name")
+    ramps = steps.withColumn("healthy_until", F.max(F.when(healthy, F.col("rate"))).over(ramp))
     candidate = F.when(F.col("rate") > F.coalesce("healthy_until", F.lit(0)), F.struct(~strained, "rate"))
     step = F.struct(*(name for name in steps.columns if name != "stream_name"))
     limiting = ramps.groupBy("stream_name").agg(
@@ -80,7 +81,9 @@ def _limiting_steps(steps: DataFrame, lag_limit_ms: float) -> DataFrame:
 
 def _restart_marks(progress: DataFrame) -> DataFrame:
     """The ``ts`` of the last batch before, and of the first batch after, each restart of a job."""
-    job_runs = progress.groupBy("job_name", "run_id").agg(F.min("started_ts").alias("up"), F.max("started_ts").alias("down"))
+    job_runs = progress.groupBy("job_name", "run_id").agg(
+        F.min("started_ts").alias("up"), F.max("started_ts").alias("down")
+    )
     went_down = F.lag("down").over(Window.partitionBy("job_name").orderBy("up", "run_id"))
     restarts = job_runs.withColumn("went_down", went_down).where(F.isnotnull("went_down"))
     return restarts.select("job_name", F.explode(F.array("went_down", "up")).alias("ts"))

@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import period_start
-from millrace.functions.series import dim, dims_text, has_dims, is_job_total, is_measured, is_stream_total, percent, statistic
+from millrace.functions.series import (
+    dim,
+    dims_text,
+    has_dims,
+    is_job_total,
+    is_measured,
+    is_stream_total,
+    percent,
+    statistic,
+)
 from millrace.limits import PERIOD_S, RESOURCE_LINE, SHARD_LIMITS_PER_S
 
 

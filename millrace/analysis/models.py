@@ -1,8 +1,10 @@
 """Models learnt from the per-minute metrics with Spark's machine learning library."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -50,7 +52,13 @@ def load_regimes(samples: DataFrame, regimes: int = 4, attempts: int = 3) -> Dat
     if groups < 2:
         return minutes.withColumn("regime", F.lit(0))
     points = VectorAssembler(inputCols=list(LOAD_METRICS), outputCol="features").transform(minutes)
-    models = [KMeans(k=groups, initSteps=groups, seed=seed, maxIter=100).fit(points) for seed in range(attempts)]
+
+    @inheritable_thread_target(samples.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=groups, initSteps=groups, seed=seed, maxIter=100).fit(points)
+
+    with ThreadPoolExecutor(attempts) as pool:
+        models = list(pool.map(fit, range(attempts)))
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     centres = clustered.groupBy("prediction").agg(F.avg("cpu_all").alias("cpu_all")).collect()

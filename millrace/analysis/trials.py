@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.analysis.metrics import job_samples, stream_samples
 from millrace.functions.clock import HOUR_S, MICROS_PER_S, plus_seconds, seconds_between
 from millrace.functions.series import percent, value_of
-from millrace.limits import LAG_LIMIT_MS, RESOURCE_LINE, RETENTION_MS, STEP_PAUSE_S
+from millrace.limits import BATCH_INTERVAL_MS, LAG_LIMIT_MS, RESOURCE_LINE, RETENTION_MS, STEP_PAUSE_S
 from millrace.operators.intervals import join_intervals
 from millrace.operators.quantiles import median, value_counts, with_ranks
 
@@ -78,6 +78,21 @@ def step_resource_profile(runs: DataFrame, deployments: DataFrame, samples: Data
     ).drop("start_ts", "end_ts")
 
 
+def step_batch_profile(runs: DataFrame, deployments: DataFrame, progress: DataFrame) -> DataFrame:
+    """The batches that each step's job started during it: their size, where their time went, and how many overran."""
+    steps = load_steps(runs).join(deployments, "stream_name")
+    reports = progress.selectExpr("job_name", "run_id", "batch_id", "started_ts AS ts", "input_rows", "timing.*")
+    profile = measure_steps(
+        steps.select(*STEP, "job_name", "offered_rate", "start_ts", "end_ts"),
+        reports.distinct(),
+        "job_name",
+        F.count("*").alias("batches"),
+        F.count_if(F.col("total_ms") > BATCH_INTERVAL_MS).alias("overruns"),
+        *(F.avg(name).alias(f"avg_{name}") for name in ("input_rows", "fetch_ms", "write_ms", "total_ms")),
+    )
+    return profile.fillna(0, ["batches", "overruns"]).drop("start_ts", "end_ts")
+
+
 def step_recovery_time(
     runs: DataFrame, samples: DataFrame, lag_limit_ms: float = LAG_LIMIT_MS, pause_s: int = STEP_PAUSE_S
 ) -> DataFrame:
@@ -98,7 +113,8 @@ def step_recovery_time(
         )
     )
     calm = F.isnull("last_breach") | (F.col("ts") > F.col("last_breach"))
-    recoveries = in_pause(peaks).groupBy(*STEP, "peak_lag_ms").agg(F.min(F.when(calm, F.col("ts"))).alias("recovered_ts"))
+    first_calm = F.min(F.when(calm, F.col("ts"))).alias("recovered_ts")
+    recoveries = in_pause(peaks).groupBy(*STEP, "peak_lag_ms").agg(first_calm)
     return steps.join(recoveries, STEP, "left").withColumn("recovery_s", seconds_between("end_ts", "recovered_ts"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from millrace.operators.flatten import flat_schema, flatten_for_table, lower_case_columns
 from millrace.schema import TABLES
-from millrace.session import cached
+from millrace.session import WIDE_ROWS, cached, session_settings
 from millrace.sinks.tables import Table
 from millrace.sources.landed_csv import split_records, typed_rows
 
@@ -17,7 +17,8 @@ from millrace.sources.landed_csv import split_records, typed_rows
 def backfill(events: DataFrame, output: str, separator: str = "_") -> DataFrame:
     """Flatten a table of any nesting into the table at ``output``, and return that."""
     table = Table(events.sparkSession, output)
-    table.replace(flatten_for_table(events, separator))
+    with session_settings(events.sparkSession, WIDE_ROWS):
+        table.replace(flatten_for_table(events, separator))
     return table.read()
 
 
@@ -30,7 +31,7 @@ def compact_csv(files: DataFrame, output: str, schema: StructType = TABLES["devi
     events, quarantine = (Table(files.sparkSession, f"{output}/{name}") for name in ("events", "quarantine"))
     header = flat_schema(schema)
     originals = files.groupBy("content").agg(F.min("file_path").alias("file_path"))
-    with cached(split_records(originals, header)) as records:
+    with session_settings(files.sparkSession, WIDE_ROWS), cached(split_records(originals, header)) as records:
         rows = typed_rows(records, header).toDF(*flat_schema(schema, "_").names)
         events.replace(lower_case_columns(rows).hint("rebalance"))
         quarantine.replace(records.where(F.isnotnull("problem")).select("file_path", "problem", "record"))

@@ -13,12 +13,12 @@ from millrace.analysis.dashboard import publish_dashboard
 from millrace.analysis.payloads import validate
 from millrace.plans import health, payloads, traffic, trials, widgets
 from millrace.plans.support import queries_in
-from millrace.schema import TABLES
 from millrace.session import build_session
 from millrace.sinks.tables import Table
 from millrace.sources import catalog
-from millrace.sources.landed_csv import read_landed_files
+from millrace.sources.producer_logs import parse_runs
 from millrace.sources.tables import read_tables
+from millrace.sources.text_files import read_text_files
 from millrace.streaming import alarms, dedup, inferred, ingest, live, raw
 from millrace.streaming.job import EARLIEST, LATEST, JobSettings
 
@@ -112,7 +112,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of small CSV files into one typed table."""
-    archive.compact_csv(read_landed_files(spark, args.folder), args.output)
+    archive.compact_csv(read_text_files(spark, args.folder), args.output)
+
+
+def _import_runs(spark: SparkSession, args: Namespace) -> None:
+    """Turn a folder of producer logs, one per host, into a new Parquet table of load runs."""
+    parse_runs(read_text_files(spark, args.folder)).write.parquet(args.output)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -151,9 +156,10 @@ def _parser() -> ArgumentParser:
     command(_validate, source)
     command(_backfill, source).add_argument("--separator", default="_")
 
-    compact = command(_compact)
-    compact.add_argument("folder")
-    compact.add_argument("--output", required=True)
+    for run in (_compact, _import_runs):
+        from_folder = command(run)
+        from_folder.add_argument("folder")
+        from_folder.add_argument("--output", required=True)
     dashboard = command(_dashboard)
     dashboard.add_argument("data_dir")
     dashboard.add_argument("--output", required=True)
@@ -184,7 +190,7 @@ def _job_arguments() -> ArgumentParser:
     group = ArgumentParser(add_help=False)
     group.add_argument("--name", required=True, help="the job's name")
     group.add_argument("--checkpoint", required=True)
-    group.add_argument("--start", choices=[EARLIEST, LATEST], help=f"without a checkpoint; default: {JobSettings.start}")
+    group.add_argument("--start", choices=[EARLIEST, LATEST], help=f"of a new job; default: {JobSettings.start}")
     group.add_argument("--interval", help=f"between batches; default: {JobSettings.interval}")
     group.add_argument("--once", action="store_true", help="work off what is waiting, then stop")
     for cap in ("--max-files-per-batch", "--max-bytes-per-batch", "--max-records-per-shard"):

@@ -1,8 +1,9 @@
 """Paths through nested schemas."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 
 class Leaf(NamedTuple):
@@ -33,6 +34,17 @@ def leaves(schema: StructType, parent: tuple[str, ...] = ()) -> list[Leaf]:
     return found
 
 
+def rebuilt(
+    data_type: DataType, rename: Callable[[str], str] = str, retype: Callable[[DataType], DataType] = lambda same: same
+) -> DataType:
+    """The same nesting of structs and arrays, with every field renamed and every other type replaced."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(rename(f.name), rebuilt(f.dataType, rename, retype)) for f in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(rebuilt(data_type.elementType, rename, retype))
+    return retype(data_type)
+
+
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, so that a dot in it is not read as a step into a struct."""
     return "`" + name.replace("`", "``") + "`"

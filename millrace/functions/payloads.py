@@ -7,7 +7,7 @@ in its place only if the payload is exactly one value. It is random, so that no
 
 from uuid import uuid4
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -24,6 +25,8 @@ from millrace.functions.paths import literal
 
 _MARKER = f"m{uuid4().hex[:16]}"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+_VARIANT_KINDS = {IntegralType: "BIGINT", FractionalType: "BIGINT|DECIMAL|DOUBLE", BooleanType: "BOOLEAN"}
 
 
 def parse_framed(payload: Column, schema: StructType) -> Column:
@@ -41,6 +44,11 @@ def unframe(framed: Column) -> Column:
     return F.when(intact, F.get(elements, 0).dropFields(_MARKER))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let :func:`parse_values` take the last value of a repeated key, as the schema parser does, and not fail."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_values(payload: Column) -> Column:
     """Parse ``payload`` without a schema. :func:`single_value` reads the outcome."""
     return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_MARKER}"]')))
@@ -56,6 +64,17 @@ def is_blank(payload: Column) -> Column:
     return payload.rlike(r"\A[ \t\n\r]*+\z")
 
 
+def is_nested_deeper(payload: Column, levels: int) -> Column:
+    """Whether valid JSON text nests more than ``levels`` deep. Only text with that many brackets is gone through."""
+    brackets = F.regexp_replace(payload, r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++', "")
+
+    def deeper(depth: Column, bracket: Column) -> Column:
+        return F.when((depth > levels) | bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+
+    has_enough = payload.rlike(rf"\A(?:[^\[{{]*+[\[{{]){{{levels + 1}}}")
+    return has_enough & (F.aggregate(F.split(brackets, ""), F.lit(0), deeper) > levels)
+
+
 def is_object(value: Column) -> Column:
     """Whether a variant holds a JSON object."""
     return value.try_cast("struct<>").isNotNull()
@@ -77,52 +96,61 @@ def member(value: str, *path: str) -> str:
     return f"try_variant_get({value}, {literal('$' + steps)})" if path else value
 
 
-def typed(value: str, data_type: DataType) -> Column:
+def typed(value: str, data_type: DataType, unquote: bool = False) -> Column:
     """Convert the variant that the SQL expression ``value`` yields; whatever is of another JSON type becomes null.
 
-    Unlike a cast, this does not take ``"12"`` or ``1.5`` for an integer. Strings take any value, as JSON text.
+    Unlike a cast, this does not take ``1.5`` for an integer, nor ``"12"`` unless told to ``unquote`` numbers.
+    Strings take any value, as JSON text.
     """
-    return F.expr(_typed(value, data_type))
+    return F.expr(_typed(value, data_type, unquote))
 
 
-def misfit_paths(value: str, schema: StructType) -> Column:
-    """The sorted dotted paths at which the variant object ``value`` holds a value of the wrong type."""
-    checks = ", ".join(f"if({wrong}, {literal(path)}, null)" for path, wrong in _misfits(value, schema, ""))
-    return F.sort_array(F.array_except(F.expr(f"array({checks})").cast("array<string>"), F.array(F.lit(None))))
+def misfit_paths(value: str, schema: StructType, unquote: bool = False) -> Column:
+    """The sorted dotted paths of the values that :func:`typed` loses of the variant object ``value``."""
+    checks = ", ".join(f"if({wrong}, {literal(path)}, null)" for path, wrong in _misfits(value, schema, "", unquote))
+    return F.expr(f"sort_array(array_compact(array({checks})))")
 
 
-def _fits(value: str, data_type: DataType) -> str:
+def _scalar(value: str, data_type: DataType, unquote: bool) -> str:
+    if unquote and isinstance(data_type, NumericType):
+        value = f"try_parse_json(regexp_substr(string({value}), {literal(_NUMBER)}))"
+    converted = f"try_cast({value} as {data_type.simpleString()})"
+    for family, kinds in _VARIANT_KINDS.items():
+        if isinstance(data_type, family):
+            return f"if(schema_of_variant({value}) rlike '^({kinds})', {converted}, null)"
+    return converted
+
+
+def _outermost(value: str, data_type: DataType, unquote: bool) -> str:
+    """``value`` converted no deeper than its first level; null if that is already of the wrong type."""
     if isinstance(data_type, StructType):
-        return f"try_cast({value} as struct<>) is not null"
+        return f"try_cast({value} as struct<>)"
     if isinstance(data_type, ArrayType):
-        return f"try_cast({value} as array<struct<>>) is not null"
-    convertible = f"try_cast({value} as {data_type.simpleString()}) is not null"
-    for family, kinds in ((IntegralType, "BIGINT"), (FractionalType, "BIGINT|DECIMAL|DOUBLE"), (BooleanType, "BOOLEAN")):
-        if isinstance(data_type, family):
-            return f"({convertible} and schema_of_variant({value}) rlike '^({kinds})')"
-    return convertible
+        return f"try_cast({value} as array<variant>)"
+    return _scalar(value, data_type, unquote)
 
 
-def _typed(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, StringType):
-        return f"cast({value} as string)"
+def _typed(value: str, data_type: DataType, unquote: bool) -> str:
+    outer = _outermost(value, data_type, unquote)
     if isinstance(data_type, ArrayType):
-        return f"transform(try_cast({value} as array<variant>), item -> {_typed('item', data_type.elementType)})"
+        return f"transform({outer}, item -> {_typed('item', data_type.elementType, unquote)})"
     if isinstance(data_type, StructType):
-        members = (f"{literal(f.name)}, {_typed(member(value, f.name), f.dataType)}" for f in data_type)
-        return f"if({_fits(value, data_type)}, named_struct({', '.join(members)}), null)"
-    return f"if({_fits(value, data_type)}, try_cast({value} as {data_type.simpleString()}), null)"
+        members = (f"{literal(f.name)}, {_typed(member(value, f.name), f.dataType, unquote)}" for f in data_type)
+        return f"if({outer} is null, null, named_struct({', '.join(members)}))"
+    return outer
 
 
-def _misfits(value: str, data_type: DataType, path: str) -> list[tuple[str, str]]:
+def _misfits(value: str, data_type: DataType, path: str, unquote: bool) -> list[tuple[str, str]]:
     """Each path at or below ``value`` that can hold a wrong type, with the SQL condition that it does."""
     if isinstance(data_type, StringType):
         return []
-    found = [(path, f"{value} is not null and not is_variant_null({value}) and not {_fits(value, data_type)}")]
+    outer = _outermost(value, data_type, unquote)
+    found = [(path, f"{value} is not null and not is_variant_null({value}) and {outer} is null")]
     if isinstance(data_type, StructType):
         for field in data_type:
-            found += _misfits(member(value, field.name), field.dataType, f"{path}.{field.name}".removeprefix("."))
+            below = f"{path}.{field.name}".removeprefix(".")
+            found += _misfits(member(value, field.name), field.dataType, below, unquote)
     elif isinstance(data_type, ArrayType):
-        for inner, wrong in _misfits("item", data_type.elementType, f"{path}[]"):
-            found.append((inner, f"exists(try_cast({value} as array<variant>), item -> {wrong})"))
+        for below, wrong in _misfits("item", data_type.elementType, f"{path}[]", unquote):
+            found.append((below, f"exists({outer}, item -> {wrong})"))
     return found

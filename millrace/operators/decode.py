@@ -2,6 +2,7 @@
 
 Nearly all payloads fit their schema and are parsed once, straight into a struct. Only the rest are parsed again,
 as variants, to tell what is wrong with them or to save what is right. All of it runs in the JVM without a shuffle.
+Text beyond the parser's own limits, such as 1,000 levels of nesting, counts as malformed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +62,13 @@ def decode_schemaless(records: DataFrame) -> DataFrame:
     )
 
 
+def reject_deeper_than(judged: DataFrame, levels: int) -> DataFrame:
+    """Turn away accepted records that nest more than ``levels`` deep, with the verdict 'too_deep'."""
+    too_deep = (F.col("verdict") == OK) & payloads.is_nested_deeper(F.col("payload"), levels)
+    marked = judged.withColumn("verdict", F.when(too_deep, "too_deep").otherwise(F.col("verdict")))
+    return marked.withColumn("decoded", F.when(F.col("verdict") == OK, F.col("decoded")))
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") == OK)
 
@@ -88,8 +96,7 @@ def _parse(records: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _with_value(records: DataFrame, payload: Column) -> DataFrame:
-    # Variants reject a repeated key by default, while the schema parser takes its last value.
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    payloads.allow_repeated_keys(records.sparkSession)
     values = records.withColumn("_values", payloads.parse_values(payload))
     return values.withColumn("_value", payloads.single_value(F.col("_values")))
 

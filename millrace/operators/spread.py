@@ -16,7 +16,9 @@ def spread(frame: DataFrame, *by: str) -> DataFrame:
     return frame.repartition(cores, *by) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
-def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], by: Sequence[str], ways: int = 32) -> DataFrame:
+def salted_join(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], by: Sequence[str], ways: int = 32
+) -> DataFrame:
     """Inner-join ``rows`` to one row per group, splitting each group ``ways`` ways by the hash of ``by``."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(*by), F.lit(ways)))
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))

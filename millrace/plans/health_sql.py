@@ -26,7 +26,8 @@ FROM metric_samples
 WHERE dims['name'] IS NOT NULL
   AND (namespace = 'stream' AND metric = 'read_lag_ms' AND cardinality(dims) = 1
        OR namespace = 'job' AND cardinality(dims) = 3 AND dims['run_id'] = 'ALL'
-          AND (metric = 'heap_all' AND dims['type'] = 'gauge' OR metric = 'stages_completed' AND dims['type'] = 'count'))
+          AND (metric = 'heap_all' AND dims['type'] = 'gauge'
+               OR metric = 'stages_completed' AND dims['type'] = 'count'))
 """
 
 SERIES_ROLLUP = """
@@ -48,7 +49,9 @@ FROM stream_samples WHERE metric IN ('read_records', 'incoming_records') GROUP B
 
 CAPACITY = f"""
 WITH {STREAM_SAMPLES},
-limits(metric, per_s) AS (VALUES ('read_bytes', 2097152::BIGINT), ('incoming_bytes', 1048576), ('incoming_records', 1000)),
+limits(metric, per_s) AS (
+    VALUES ('read_bytes', 2097152::BIGINT), ('incoming_bytes', 1048576), ('incoming_records', 1000)
+),
 totals AS (
     SELECT stream_name, metric, period_start, sum(value) AS total, coalesce(deployments.shards, 1) AS shards,
            coalesce(deployments.shards, 1) * per_s * 60 AS period_limit
@@ -102,11 +105,12 @@ breaches AS (
 ),
 episodes AS (
     SELECT stream_name, min(period_start) AS start_ts, max(period_start) + INTERVAL 1 MINUTE AS end_ts,
-           count(DISTINCT period_start) AS minutes, max(value) AS peak_lag_ms, first(ts ORDER BY value DESC, ts) AS peak_ts
+           count(DISTINCT period_start) AS minutes, max(value) AS peak_lag_ms,
+           first(ts ORDER BY value DESC, ts) AS peak_ts
     FROM breaches GROUP BY stream_name, episode
 )
-SELECT *, EXISTS (SELECT 1 FROM lags WHERE lags.stream_name = episodes.stream_name AND period_start = end_ts) AS recovered
-FROM episodes
+SELECT *, EXISTS (SELECT 1 FROM lags WHERE lags.stream_name = e.stream_name AND period_start = end_ts) AS recovered
+FROM episodes AS e
 """
 
 METRIC_GAPS = """
@@ -115,7 +119,8 @@ WITH occupied AS (
     FROM metric_samples WHERE namespace = 'job' AND dims['name'] IS NOT NULL
 ),
 gaps AS (
-    SELECT job_name, lag(period_start) OVER (PARTITION BY job_name ORDER BY period_start) + INTERVAL 1 MINUTE AS gap_start,
+    SELECT job_name,
+           lag(period_start) OVER (PARTITION BY job_name ORDER BY period_start) + INTERVAL 1 MINUTE AS gap_start,
            period_start AS gap_end
     FROM occupied
 )

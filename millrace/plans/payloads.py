@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BooleanType
 
 from millrace.analysis import payloads, preview
-from millrace.operators.decode import decode_leniently
+from millrace.analysis.repair import repair
+from millrace.operators.decode import decode, decode_leniently, rejected
 from millrace.operators.flatten import lower_case_columns
 from millrace.operators.relationalize import ELEMENT, ROOT, relationalize
 from millrace.operators.spread import spread
@@ -29,6 +30,13 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.validate(_records(spark, data_dir), work_folder(spark, "validate"))
 
 
+def repair_rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that can be won back from the records that the ingest jobs quarantine."""
+    repaired = repair(rejected(decode(spread(_records(spark, data_dir), "seq_no"), EVENT)))
+    shown = (f"decoded.{name} AS {name}" for name in ("eventid", "eventtype", "udid", "timestamp", "userid", "hhid"))
+    return repaired.selectExpr("seq_no", "part", "verdict", "lost_fields", *shown)
+
+
 def normalize_key_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifying fields of each JSON object, whatever the letter case of its top-level keys."""
     return payloads.normalize_key_case(_records(spark, data_dir)).selectExpr(

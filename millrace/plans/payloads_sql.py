@@ -1,13 +1,9 @@
 """The payload queries in DuckDB SQL."""
 
-from pyspark.sql.types import StructType
-
-from millrace.plans.shared_sql import NODES, OBJECTS, VALID, json_integer, json_length, json_number
+from millrace.plans.shared_sql import NODES, OBJECTS, STRUCT_KEYS, VALID, json_integer, json_length, json_number
 from millrace.schema import EVENT
 
-_STRUCTS = "".join(
-    f", ('{f.name}', '/{f.name}', {f.dataType.names})" for f in EVENT if isinstance(f.dataType, StructType)
-)
+_STRUCTS = "".join(f", ('{name}', '/{name}', {keys})" for name, keys in STRUCT_KEYS.items())
 
 _UNDECLARED_KEYS = f"""
 places(parent, pointer, declared) AS (VALUES ('$', '', {EVENT.names}){_STRUCTS}),
@@ -20,7 +16,9 @@ undeclared AS (SELECT * FROM present WHERE NOT list_contains(declared, key_name)
 
 _TRACKS = f"""{OBJECTS},
 track_lists AS (SELECT seq_no, json_extract(payload, '$.event.tracks[*]') AS items FROM objects),
-tracks AS (SELECT seq_no, generate_subscripts(items, 1)::INT - 1 AS track_index, unnest(items) AS track FROM track_lists)"""
+tracks AS (
+    SELECT seq_no, generate_subscripts(items, 1)::INT - 1 AS track_index, unnest(items) AS track FROM track_lists
+)"""
 
 VERDICTS = rf"""
 WITH {VALID}
@@ -74,7 +72,8 @@ FROM nodes GROUP BY path
 SCHEMA_DRIFT = f"""
 WITH {OBJECTS}, {_UNDECLARED_KEYS}
 SELECT parent, key_name,
-       if(list_contains(list_transform(declared, lambda key: lower(key)), lower(key_name)), 'case_variant', 'new') AS kind,
+       if(list_contains(list_transform(declared, lambda key: lower(key)), lower(key_name)),
+          'case_variant', 'new') AS kind,
        count(*) AS records, count(DISTINCT partition_key) AS devices,
        min(arrival_ts) AS first_seen, max(arrival_ts) AS last_seen
 FROM undeclared GROUP BY 1, 2, 3

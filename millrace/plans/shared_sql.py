@@ -8,6 +8,8 @@ from millrace.functions.paths import Leaf, leaves
 from millrace.plans.support import LISTED_LEAVES
 from millrace.schema import EVENT
 
+STRUCT_KEYS = {field.name: field.dataType.names for field in EVENT if isinstance(field.dataType, StructType)}
+
 OBJECTS = """
 objects AS MATERIALIZED (
     SELECT * FROM stream_records WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END
@@ -67,8 +69,8 @@ def listing(value_of: Callable[[Leaf], str]) -> str:
 
 def _misfits() -> str:
     wrong = {leaf.dotted: f"({payload_leaf(leaf)}) IS NULL" for leaf in leaves(EVENT)}
-    wrong |= {f.name: f"json_type(payload, '$.{f.name}') <> 'OBJECT'" for f in EVENT if isinstance(f.dataType, StructType)}
-    checks = (f"if(json_type(payload, '$.{path}') <> 'NULL' AND {wrong[path]}, '{path}', NULL)" for path in sorted(wrong))
+    wrong |= {name: f"json_type(payload, '$.{name}') <> 'OBJECT'" for name in STRUCT_KEYS}
+    checks = (f"if(json_type(payload, '$.{at}') <> 'NULL' AND {wrong[at]}, '{at}', NULL)" for at in sorted(wrong))
     return f"concat_ws(',', {', '.join(checks)})"
 
 

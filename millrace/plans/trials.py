@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.analysis import batches, bottlenecks, trials
+from millrace.analysis import batches, bottlenecks, sizing, trials
 from millrace.sources.tables import read_table, read_tables
 
 
@@ -21,6 +21,11 @@ def step_resource_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.step_resource_profile(*read_tables(spark, data_dir, "load_runs", "deployments", "metric_samples"))
 
 
+def step_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large and how slow the job's batches were in each load step."""
+    return trials.step_batch_profile(*read_tables(spark, data_dir, "load_runs", "deployments", "batch_progress"))
+
+
 def step_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast the job caught up in the pause after each load step."""
     return trials.step_recovery_time(*read_tables(spark, data_dir, "load_runs", "metric_samples"))
@@ -42,6 +47,16 @@ def diagnose_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
     return bottlenecks.diagnose_bottlenecks(*tables)
 
 
+def ramp_plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each planned or logged load step: whether it ran as planned, and how much of its load arrived."""
+    return sizing.audit_ramps(*read_tables(spark, data_dir, "load_runs", "deployments", "metric_samples"))
+
+
+def shard_sizing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shards that each stream's busiest minute called for, beside those that it has."""
+    return sizing.shard_needs(*read_tables(spark, data_dir, "deployments", "metric_samples"))
+
+
 def batch_overrun_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each job run's batches were, and how often they outlasted their interval."""
     return batches.batch_overruns(read_table(spark, data_dir, "batch_progress"))

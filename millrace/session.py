@@ -9,10 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# For jobs that move whole events. Fusing operators over 64 columns gives methods too long for the JVM to compile,
+# which then run interpreted, and a batch is cached too briefly to repay compressing it.
+WIDE_ROWS = {"spark.sql.codegen.maxFields": "40", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. Master, memory and the checkpoint folder come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Noting the Python call site of every column expression takes longer than analysing the plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

@@ -1,6 +1,7 @@
 """A folder of plain data files to which each batch is appended exactly once."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from millrace.storage import Folder
 # Multi-line CSV cannot be split for reading, so no file may grow beyond what one task reads quickly.
 MAX_RECORDS_PER_FILE = 1_000_000
 
+# On an object store a move is a copy on the server, so moves wait far longer than they work.
+PARALLEL_MOVES = 16
+
 
 class FileSink:
     """Appends batches to ``path``, in ``key=value`` folders if there are partition keys.
@@ -30,17 +34,23 @@ class FileSink:
         self._folder = Folder(spark, path)
         self._format = file_format
         self._keys = tuple(partition_keys)
-        self._writer = writer
+        self._receipts = f"_receipts/{writer}"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the files of one batch, unless they are there already. A batch without rows adds none."""
-        receipt = f"_receipts/{self._writer}/{batch_id}"
-        staged = self._folder.read_note(receipt)
-        if staged is None:
+        """Add the files of one batch, unless they are there already. A batch without rows adds none.
+
+        Batch numbers must rise, so the writer's newest receipt stands for all earlier ones.
+        """
+        newest = max(map(int, self._folder.children(self._receipts)), default=-1)
+        if batch_id < newest:
+            return
+        if batch_id == newest:
+            staged = self._folder.read_note(f"{self._receipts}/{batch_id}")
+        else:
             staged = self._stage(rows)
-            self._folder.write_note(receipt, staged)
-        for file in list(self._folder.data_files(f"{staged}/_staged=1")):
-            self._folder.move(f"{staged}/_staged=1/{file}", file)
+            self._folder.write_note(f"{self._receipts}/{batch_id}", staged)
+            self._folder.discard(f"{self._receipts}/{newest}")
+        self._publish(f"{staged}/_staged=1")
         self._folder.discard(staged)
 
     def read(self, schema: StructType | str) -> DataFrame:
@@ -55,3 +65,8 @@ class FileSink:
         writer = self._format.writer(rows.withColumn("_staged", F.lit(1))).partitionBy("_staged", *self._keys)
         writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).save(self._folder / staged)
         return staged
+
+    def _publish(self, dataset: str) -> None:
+        files = list(self._folder.data_files(dataset))
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(self._folder.move, (f"{dataset}/{file}" for file in files), files))

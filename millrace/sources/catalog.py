@@ -1,38 +1,44 @@
 """External catalog tables, through which jobs find their input by name.
 
 A table holds either events, in typed columns, or raw records, whose ``payload`` is an event as JSON text. A table
-of raw records keeps the declared schema of its payloads in a table property.
+of raw records keeps the declared schema of its payloads in the metadata of that column.
 """
 
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from millrace.functions.paths import literal, quoted
 from millrace.operators.flatten import lower_case_columns
-from millrace.schema import EVENT, TABLES
+from millrace.schema import EVENT, STRING, TABLES
 
-PAYLOAD_SCHEMA = "millrace.payload.schema"
+DECLARED_SCHEMA = "declared_schema"
+
+# A broker numbers messages within a partition. With the partition in its low bits, that number is unique.
+PARTITION_BITS = 16
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     place = f"LOCATION {literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {place}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {'.'.join(map(quoted, name.split('.')))} {place}")
 
 
 def register_events(
     spark: SparkSession, table: str, location: str, schema: StructType = EVENT, file_format: str = "json"
 ) -> None:
     """Register a folder of event files. For JSON, ``schema`` must spell the keys as the files do."""
-    _register(spark, table, location, schema, file_format, {})
+    _register(spark, table, location, schema, file_format)
 
 
 def register_records(
     spark: SparkSession, table: str, location: str, payload_schema: StructType = EVENT, file_format: str = "parquet"
 ) -> None:
     """Register a folder of raw stream records, together with the declared schema of their payloads."""
-    _register(spark, table, location, TABLES["stream_records"], file_format, {PAYLOAD_SCHEMA: payload_schema.json()})
+    payload = StructField("payload", STRING, metadata={DECLARED_SCHEMA: payload_schema.json()})
+    schema = StructType([payload if field.name == "payload" else field for field in TABLES["stream_records"]])
+    _register(spark, table, location, schema, file_format)
 
 
 def register_stored(spark: SparkSession, table: str, location: str, layout: str) -> None:
@@ -40,39 +46,43 @@ def register_stored(spark: SparkSession, table: str, location: str, layout: str)
     if layout == "stream_records":
         register_records(spark, table, location)
     else:
-        _register(spark, table, location, TABLES[layout], "parquet", {})
+        _register(spark, table, location, TABLES[layout], "parquet")
+
+
+def register_messages(messages: DataFrame, view: str, payload_schema: StructType = EVENT) -> None:
+    """Let jobs read a stream with the columns of Spark's Kafka source as raw records, under the name ``view``."""
+    messages.select(
+        (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("seq_no"),
+        F.col("partition").alias("shard"),
+        F.col("key").cast("string").alias("partition_key"),
+        F.col("timestamp").alias("arrival_ts"),
+        F.col("value").cast("string").alias("payload", metadata={DECLARED_SCHEMA: payload_schema.json()}),
+    ).createOrReplaceTempView(view)
 
 
 def declared_payload_schema(spark: SparkSession, table: str) -> StructType | None:
     """The schema that a table of raw records declares for its payloads; None for a table of events."""
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(table)}").collect())
-    return StructType.fromJson(json.loads(properties[PAYLOAD_SCHEMA])) if PAYLOAD_SCHEMA in properties else None
+    for field in spark.readStream.table(table).schema:
+        if DECLARED_SCHEMA in field.metadata:
+            return StructType.fromJson(json.loads(field.metadata[DECLARED_SCHEMA]))
+    return None
 
 
 def read_by_name(spark: SparkSession, table: str) -> DataFrame:
     """All that the table holds now, with top-level names in lower case."""
-    spark.catalog.refreshTable(_identifier(table))
-    return lower_case_columns(spark.table(_identifier(table)))
+    spark.catalog.refreshTable(table)
+    return lower_case_columns(spark.table(table))
 
 
 def stream_by_name(spark: SparkSession, table: str, **options: str) -> DataFrame:
     """The table as a stream, with top-level names in lower case. ``options`` go to its source."""
-    return lower_case_columns(spark.readStream.options(**options).table(_identifier(table)))
+    return lower_case_columns(spark.readStream.options(**options).table(table))
 
 
-def _register(
-    spark: SparkSession, table: str, location: str, schema: StructType, file_format: str, properties: dict[str, str]
-) -> None:
+def _register(spark: SparkSession, table: str, location: str, schema: StructType, file_format: str) -> None:
     """Create the table and its database where they are missing. A table that exists is left as it is."""
     database = table.rpartition(".")[0]
     if database:
         create_database(spark, database)
-    pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({schema.toDDL()}) USING {quoted(file_format)} "
-        f"LOCATION {literal(str(location))} {f'TBLPROPERTIES ({pairs})' if pairs else ''}"
-    )
-
-
-def _identifier(name: str) -> str:
-    return ".".join(map(quoted, name.split(".")))
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=str(location), source=file_format, schema=schema)

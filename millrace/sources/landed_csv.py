@@ -4,7 +4,7 @@ Spark's CSV reader matches fields by position and mends broken quoting silently.
 have different headers, and damaged records must be set aside, so the text is split with regular expressions here.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
@@ -20,24 +20,19 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file at any depth of ``folder``: its ``file_path``, ``written_ts`` and ``content``."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path", "_metadata.file_modification_time AS written_ts", "value AS content")
-
-
 def split_records(files: DataFrame, schema: StructType) -> DataFrame:
     """One row per non-empty ``record`` of each file, with its raw ``fields``, or else the ``problem`` that it has.
 
     ``positions`` tells where the file's header puts each column of the flat ``schema``.
     """
-    lines = files.select("file_path", F.regexp_extract_all("content", F.lit(_NEXT_RECORD)).alias("lines"))
-    names = F.expr(f"transform({_fields('lines[0]')}, name -> {_unquoted('name')})")
+    filled = F.array_remove(F.regexp_extract_all("content", F.lit(_NEXT_RECORD)), "")
+    lines = files.select("file_path", filled.alias("lines"))
+    names = F.expr(f"transform({_fields('get(lines, 0)')}, name -> {_unquoted('name')})")
     positions = F.transform(F.lit(schema.names), lambda name: (F.array_position("names", name) - 1).cast("int"))
     headed = lines.withColumn("names", names).withColumns({"positions": positions, "width": F.size("names")})
     records = headed.select("file_path", "positions", "width", F.posexplode_outer("lines").alias("line", "record"))
 
-    split = records.where((F.col("line") > 0) & (F.col("record") != "")).withColumn("fields", F.expr(_fields("record")))
+    split = records.where(F.col("line") > 0).withColumn("fields", F.expr(_fields("record")))
     problem = F.when(~F.col("record").rlike(rf"\A{_RECORD}\z"), "broken_quoting")
     problem = problem.when(F.size("fields") != F.col("width"), "wrong_field_count")
     return split.select("file_path", "record", "fields", "positions", problem.alias("problem"))

@@ -19,7 +19,8 @@ class LagPeaks(MergeTable):
     schema = "stream_name string, period_start timestamp, read_lag_ms double"
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return stream_samples(source, "read_lag_ms").select("stream_name", period(), F.col("value").alias("read_lag_ms"))
+        lags = stream_samples(source, "read_lag_ms")
+        return lags.select("stream_name", period(), F.col("value").alias("read_lag_ms"))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("stream_name", "period_start").agg(F.max("read_lag_ms").alias("read_lag_ms"))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.analysis.preview import show_batch
-from millrace.functions.clock import TIME_PARTS, time_parts
+from millrace.functions.clock import time_parts
+from millrace.functions.paths import quoted
 from millrace.operators.decode import decode, decoded_events, keep_rejected_payloads, rejected
 from millrace.operators.flatten import flatten
 from millrace.operators.routing import route_event_types, route_of
@@ -119,7 +120,7 @@ def _start(
                 show_batch(f"{settings.name}, batch {batch_id}", events, batch if is_raw else None)
             kept = select(events)
             for output, sink in zip(outputs, sinks):
-                sink.append(output.shape(_with_time_parts(kept, output.partition_keys)), batch_id)
+                sink.append(_laid_out(kept, output, options.partition_keys), batch_id)
             if is_raw:
                 quarantine.append(rejected(rows), batch_id)
             if options.report_progress:
@@ -130,12 +131,13 @@ def _start(
     return job.start(land)
 
 
-def _with_time_parts(events: DataFrame, partition_keys: Sequence[str]) -> DataFrame:
-    wanted = [key for key in partition_keys if key in TIME_PARTS and key not in events.columns]
-    if not wanted:
-        return events
-    parts = time_parts("timestamp")
-    return events.withColumns({key: parts[key] for key in wanted})
+def _laid_out(events: DataFrame, output: _Output, partition_keys: Sequence[str]) -> DataFrame:
+    """The rows of one output. With partition keys, rebalancing keeps each task from writing a file to every folder."""
+    if not partition_keys:
+        return output.shape(events)
+    derived = {key: part for key, part in time_parts("timestamp").items() if key in partition_keys}
+    keyed = events.withColumns({key: part for key, part in derived.items() if key not in events.columns})
+    return output.shape(keyed).hint("rebalance", *map(quoted, output.partition_keys))
 
 
 def _unchanged(events: DataFrame) -> DataFrame:

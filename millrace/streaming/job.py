@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from millrace.limits import BATCH_INTERVAL_MS
 from millrace.schema import STRING, TABLES, struct
+from millrace.session import WIDE_ROWS, session_settings
 from millrace.sinks.files import FileSink
 from millrace.sinks.formats import PARQUET, Format
 from millrace.sources.catalog import stream_by_name
@@ -81,7 +82,9 @@ class StreamJob:
             stream = stream_by_name(self.spark, settings.table, maxFilesPerTrigger=str(settings.max_files_per_batch))
         capped = ShardCap(self._checkpoint, settings.max_records_per_shard, handle)
         trigger = {"availableNow": True} if settings.once else {"processingTime": settings.interval}
-        return self._writer(prepare(stream) if prepare else stream, capped).trigger(**trigger).start()
+        # A query runs in its own copy of the session, which keeps these settings.
+        with session_settings(self.spark, WIDE_ROWS):
+            return self._writer(prepare(stream) if prepare else stream, capped).trigger(**trigger).start()
 
     def _subscribe(self) -> str:
         if self.settings.start == LATEST:

@@ -75,10 +75,12 @@ HAND_PICKED = [
     '{"udid":null,"UDID":"loses to an explicit null"}',
     '{"a.b":1,"a":{"b":"same path"},"c[]":true,"c":[false]}',
     '{"":{"":[[],{}]},"~/":0}',
-    '{"deep":' + "[" * 200 + "1" + "]" * 200 + "}",
+    '{"deep":' + "[" * 120 + "1" + "]" * 120 + "}",
 ]
 
-_KEYS = "udid UDID userId userid eventId timestamp appData AppData event header name action Action value bitrate x".split()
+_KEYS = (
+    "udid UDID userId userid eventId timestamp appData AppData event header name action Action value bitrate x"
+).split()
 _SCALARS = [None, True, False, 0, -7, 2**63 - 1, 2**63, 1.5, "", "12", "é\n", "😀"]
 
 

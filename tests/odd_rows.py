@@ -106,7 +106,8 @@ def samples(chance, count=12_000):
 
     rows = []
     for _ in range(count):
-        second = chance.choice([chance.randrange(40), 715 + chance.randrange(10)]) * 60 + chance.choice([0, 30, 59.999999])
+        minute = chance.choice([chance.randrange(40), 715 + chance.randrange(10)])
+        second = minute * 60 + chance.choice([0, 30, 59.999999])
         name = chance.choice(["a", "a", "a", "b", "c", "A", "", None])
         if chance.random() < 0.6:
             metric = chance.choice([*STREAM_METRICS, "read_lag_ms"])
@@ -127,12 +128,14 @@ def _odd_float(chance):
 
 def _records(chance):
     tracks = [None, [], [None], "none", {"kind": "x"}, [{"bitrates": [1, None, "2", 1.5, 2**63]}, 7, {"bitrates": 3}]]
-    tracks += [[{"kind": 5, "codec": {"name": "vx", "level": "4"}, "bitrates": []}, {"codec": []}, {"bitrates": [9, 9]}]]
+    mistyped = {"kind": 5, "codec": {"name": "vx", "level": "4"}, "bitrates": []}
+    tracks += [[mistyped, {"codec": []}, {"bitrates": [9, 9]}]]
     payloads = ["", " \n", "plain text", "null", "12", "[{}]", "{}", "{}{}", '{"eventId":"cut', '\n {"udid":\r\n"d"}\t']
     payloads += [{"eventId": text, "eventType": "testevent", "apiVersion": text} for text in AWKWARD_TEXT]
     payloads += [{"event": {"tracks": value}, "tags": value} for value in tracks]
     payloads += [{"userId": value, "timestamp": 5} for value in (None, "12", 1.5, 2**63 - 1, 2**63, True, [], {})]
-    payloads += [{"event": value} for value in (None, "text", [], {"value": 3}, {"value": "NaN"}, {"action": {"a": [1]}})]
+    payloads += [{"event": value} for value in (None, "text", [])]
+    payloads += [{"event": value} for value in ({"value": 3}, {"value": "NaN"}, {"action": {"a": [1]}})]
     payloads += [
         {"EVENTID": "upper", "eventid": "lower", "USERID": 3, "AppData": {"name": 7}},
         {"eventId": None, "EventId": "ignored", "appData": "flat"},
@@ -158,8 +161,9 @@ def _landed_files():
 
 
 def _load_runs(chance):
+    statuses = ["SUCCESS"] * 9 + ["FAIL"]
     runs = [
-        load_run(name, rate, step * 150 + producer, step * 150 + 60, producer, chance.choice(["SUCCESS"] * 9 + ["FAIL"]))
+        load_run(name, rate, step * 150 + producer, step * 150 + 60, producer, chance.choice(statuses))
         for name, producers in (("a", [0, 1]), ("b", [2]), ("c", [3]), ("A", [4]), ("silent", [5]))
         for step, rate in enumerate(range(-1000, 9000, 1000))
         for producer in producers
@@ -174,7 +178,8 @@ def _batch_reports(chance):
         for index in range(150):
             start = index * 100 + chance.choice([0] * 8 + [-100, 30])
             total_ms = chance.choice([None, 0, 10_000, 10_001, 12_000, 15_000, 30_000])
-            reports.append(batch_report(job_name, run_id, first_id + index, index // 2 * 20, start, index * 100 + 100, total_ms))
+            second, end = index // 2 * 20, index * 100 + 100
+            reports.append(batch_report(job_name, run_id, first_id + index, second, start, end, total_ms))
     kept = [report for report in reports if chance.random() > 0.05]
     steady = [batch_report("steady", "r", index, index, 0, index, 700) for index in range(3)]
     same_size = [batch_report("same-size", "r", index, index, 0, 5, index) for index in range(3)]
@@ -189,7 +194,7 @@ def _dashboard_series():
         {"namespace": "job", "metric": "cpu_all", "stat": "sum"},
         {"namespace": "stream", "metric": "read_bytes", "stat": "sum", "limit_per_s": 1000, "threshold": 0.0},
         {"namespace": "stream", "metric": "read_bytes", "stat": "p99", "threshold": 0.0},
-        {"namespace": "stream", "metric": "put_failed", "stat": "max", "divisor_metric": "put_total", "threshold": 50.0},
+        {"namespace": "stream", "metric": "put_failed", "stat": "max", "divisor_metric": "put_total", "threshold": 50},
         {"namespace": "stream", "metric": "put_total", "stat": "sum", "divisor_metric": "put_total"},
         {"namespace": "host", "metric": "read_bytes", "stat": "sum"},
     ]

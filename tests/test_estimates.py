@@ -22,7 +22,8 @@ def about(exact):
 def test_active_devices_per_hour_day_and_overall(spark, tables):
     def grain(name, period, grouping="GROUP BY 2"):
         counts = "count(*), count(DISTINCT udid), count(DISTINCT hhid)"
-        return f"SELECT '{name}', {period}, {counts} FROM device_events WHERE ingestiontimestamp {IN_CALENDAR} {grouping}"
+        source = f"device_events WHERE ingestiontimestamp {IN_CALENDAR}"
+        return f"SELECT '{name}', {period}, {counts} FROM {source} {grouping}"
 
     hours = grain("hour", "to_timestamp(ingestiontimestamp // 3600000 * 3600)")
     days = grain("day", "to_timestamp(ingestiontimestamp // 86400000 * 86400)")
@@ -32,7 +33,9 @@ def test_active_devices_per_hour_day_and_overall(spark, tables):
 
 
 def test_merged_sketches_count_many_devices(spark):
-    events = spark.range(600_000).selectExpr("id * 100 AS ingestiontimestamp", "string(id % 250000) AS udid", "id AS hhid")
+    events = spark.range(600_000).selectExpr(
+        "id * 100 AS ingestiontimestamp", "string(id % 250000) AS udid", "id AS hhid"
+    )
     overall = active_devices(events).where("grain = 'all'")
     assert rows_of(overall) == [("all", None, 600_000, about(250_000), about(600_000))]
 
@@ -59,7 +62,8 @@ def test_latency_percentiles_are_samples_of_nearly_the_right_rank(spark, tables)
 
 
 def test_hot_keys_of_each_hour(spark, tables):
-    sql = """SELECT date_trunc('hour', arrival_ts) AS hour, partition_key, sum(count(*)) OVER (PARTITION BY hour), count(*)
+    sql = """SELECT date_trunc('hour', arrival_ts) AS hour, partition_key,
+                    sum(count(*)) OVER (PARTITION BY hour), count(*)
              FROM stream_records GROUP BY 1, 2"""
     exact = {row[:2]: row[2:] for row in sql_rows(sql, tables)}
     reported = {row[:2]: row[2:] for row in rows_of(traffic.approx_hot_partition_keys(spark, tables))}

@@ -16,7 +16,8 @@ def structs(inner):
     return st.dictionaries(st.sampled_from(["a", "b", "c d", "e`f"]), inner, min_size=1).map(lambda f: struct(**f))
 
 
-TYPES = st.recursive(st.sampled_from([BIGINT, STRING]), lambda inner: structs(inner) | inner.map(ArrayType), max_leaves=5)
+SCALARS = st.sampled_from([BIGINT, STRING])
+TYPES = st.recursive(SCALARS, lambda inner: structs(inner) | inner.map(ArrayType), max_leaves=5)
 
 
 def values(data_type):
@@ -108,7 +109,13 @@ def test_nested_rows_can_be_rebuilt_from_their_tables(spark, schema, data):
 
 @pytest.mark.parametrize(
     ("listed", "expected"),
-    [("a,b", [(0, "a"), (1, "b")]), ("a,a", [(0, "a"), (1, "a")]), ("x, b", [(1, " b")]), ("", [(0, "")]), ("null", [])],
+    [
+        ("a,b", [(0, "a"), (1, "b")]),
+        ("a,a", [(0, "a"), (1, "a")]),
+        ("x, b", [(1, " b")]),
+        ("", [(0, "")]),
+        ("null", []),
+    ],
 )
 def test_type_lists_are_taken_literally(spark, listed, expected):
     events = frame(spark, "device_events", [{"eventtype": name} for name in ("a", "A", "b", " b", "", None)])

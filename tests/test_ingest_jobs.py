@@ -15,7 +15,7 @@ from millrace.sources import catalog
 from millrace.streaming.ingest import IngestOptions, start_copy, start_fan_out, start_flatten, start_route
 from millrace.streaming.job import read_quarantine
 from millrace.streaming.progress import progress_totals, read_progress
-from tests.builders import START_MS, Feed, data_files, records_of
+from tests.builders import START, START_MS, Feed, data_files, records_of
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.crashes import crash_before_move, forget_last_commit
 
@@ -169,3 +169,14 @@ def test_a_json_table_is_registered_once_and_read_by_name_as_batch_and_stream(sp
     assert catalog.read_by_name(spark, "landing.events").count() == 2
     start_flatten(spark, events.settings(table="landing.events")).awaitTermination()
     assert landed_ids(spark, events) == ["a", "b"]
+
+
+def test_messages_from_a_broker_are_read_as_raw_records(spark, stream, tmp_path):
+    columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    messages = [(b"k", b'{"eventId":"a"}', 0, 5, START), (None, None, 1, 5, START), (b"k", b"{", 0, 6, START)]
+    spark.createDataFrame(messages, columns).write.parquet(str(tmp_path / "topic"))
+    catalog.register_messages(spark.readStream.schema(columns).parquet(str(tmp_path / "topic")), "topic")
+    start_flatten(spark, stream.settings(table="topic", max_records_per_shard=1)).awaitTermination()
+    assert landed_ids(spark, stream) == ["a"]
+    quarantine = read_quarantine(spark, stream.output).select("seq_no", "shard", "verdict")
+    assert_rows(quarantine, [(5 * 65_536 + 1, 1, "blank"), (6 * 65_536, 0, "malformed")])

@@ -9,7 +9,7 @@ import pytest
 from millrace.archive import compact_csv
 from millrace.schema import BIGINT, FLOAT, STRING, struct
 from millrace.sinks.tables import Table
-from millrace.sources.landed_csv import read_landed_files
+from millrace.sources.text_files import read_text_files
 from tests.builders import frame, landed_file
 from tests.compare import assert_rows
 
@@ -69,6 +69,6 @@ def test_a_folder_of_files_is_compacted_into_one_file(spark, tmp_path):
         folder = tmp_path / "landed" / f"hour={number % 3}"
         folder.mkdir(parents=True, exist_ok=True)
         (folder / f"{number}.csv").write_text(f"id\n{number % 10}\n")
-    events = compact_csv(read_landed_files(spark, str(tmp_path / "landed")), str(tmp_path / "out"), SCHEMA)
+    events = compact_csv(read_text_files(spark, str(tmp_path / "landed")), str(tmp_path / "out"), SCHEMA)
     assert_rows(events.select("id"), [(str(number),) for number in range(10)])
     assert len(events.inputFiles()) == 1

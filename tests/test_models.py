@@ -33,7 +33,8 @@ def squared_error(points, labels):
 
 def test_every_later_minute_gets_its_outcome_and_a_probability(spark, tables):
     predicted = rows_of(health.predict_lag_breach(spark, tables))
-    assert_rows([row[:3] for row in predicted], [case for case in sql_rows(CASES, tables) if case[1] >= health.TRAIN_UNTIL])
+    later_cases = [case for case in sql_rows(CASES, tables) if case[1] >= health.TRAIN_UNTIL]
+    assert_rows([row[:3] for row in predicted], later_cases)
     assert all(0 <= row[3] <= 1 for row in predicted)
 
 
@@ -57,7 +58,8 @@ def test_without_a_breach_to_learn_from_the_probability_is_low(spark):
 
 def test_each_minute_is_nearest_its_own_regime_and_regimes_rise_in_load(spark, tables):
     means = ", ".join(f"{of('avg', metric)} AS {metric}" for metric in LOAD_METRICS)
-    minutes = sql_rows(f"WITH {JOB_SAMPLES} SELECT job_name, period_start, {means} FROM job_samples GROUP BY 1, 2", tables)
+    sql = f"WITH {JOB_SAMPLES} SELECT job_name, period_start, {means} FROM job_samples GROUP BY 1, 2"
+    minutes = sql_rows(sql, tables)
     result = rows_of(health.cluster_load_regimes(spark, tables))
     assert_rows([row[:-1] for row in result], [minute for minute in minutes if None not in minute])
     if result:

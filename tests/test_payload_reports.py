@@ -107,3 +107,9 @@ def test_half_a_surrogate_pair_does_not_fail_the_job(spark):
 def test_preview_shows_the_decoded_schema(spark, odd_tables, capsys):
     preview_events(spark, odd_tables)
     assert "wifiSignal: float" in capsys.readouterr().err
+
+
+def test_reports_follow_nesting_of_hundreds_of_levels(spark):
+    records = frame(spark, "stream_records", records_of(['{"a":' * 900 + "1" + "}" * 900]))
+    assert payloads.path_profile(records).count() == 900
+    assert_rows(payloads.undeclared_fields(records), [(0, "/a" * 900, "number", None, 1.0)])

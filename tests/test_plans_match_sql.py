@@ -76,6 +76,9 @@ QUERIES = [
     (trials.step_recovery_time, trials_sql.STEP_RECOVERY),
     (trials.worker_scaling_summary, trials_sql.WORKER_SCALING),
     (trials.fit_lag_growth, trials_sql.LAG_GROWTH),
+    (trials.step_batch_profile, trials_sql.STEP_BATCHES),
+    (trials.ramp_plan_audit, trials_sql.RAMP_AUDIT),
+    (trials.shard_sizing_report, trials_sql.SHARD_NEEDS),
     (trials.batch_overrun_report, trials_sql.BATCH_OVERRUNS),
     (trials.offset_continuity_audit, trials_sql.OFFSET_BREAKS),
     (trials.fit_batch_cost_model, trials_sql.BATCH_COST_MODEL),
