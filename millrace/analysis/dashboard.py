@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.analysis.metrics import period
 from millrace.functions.series import ALL_RUNS, STATISTICS, dim, has_dims, is_measured, percent
 from millrace.limits import PERIOD_S
+from millrace.session import FINE_SPLITS, session_settings
 from millrace.sinks.tables import Table
 
 MAX_BROADCAST_SERIES = 10_000
@@ -55,7 +56,8 @@ def publish_dashboard(
 ) -> DataFrame:
     """Replace the table at ``output`` by the lines of all widgets, and return it."""
     table = Table(samples.sparkSession, output)
-    table.replace(dashboard_lines(samples, series, job_names, stream_names))
+    with session_settings(samples.sparkSession, FINE_SPLITS):
+        table.replace(dashboard_lines(samples, series, job_names, stream_names))
     return table.read()
 
 

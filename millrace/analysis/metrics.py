@@ -24,6 +24,7 @@ from millrace.functions.series import (
     statistic,
 )
 from millrace.limits import PERIOD_S, RESOURCE_LINE, SHARD_LIMITS_PER_S
+from millrace.operators.spread import spread
 
 
 class Selector(NamedTuple):
@@ -65,10 +66,12 @@ def job_periods(samples: DataFrame, period_s: int = PERIOD_S, /, **stats: str) -
 
 def rollup(samples: DataFrame, period_s: int = PERIOD_S) -> DataFrame:
     """The count, sum, mean and maximum of every series in every period in which it has a measured value."""
+    measured = samples.where(is_measured()).select("namespace", "metric", "dims", period(period_s), "value")
     series = ("namespace", "metric", dims_text().alias("dims_text"))
+    # An input that is spread by part of the grouping key needs no second shuffle.
     return (
-        samples.where(is_measured())
-        .groupBy(*series, period(period_s))
+        spread(measured, "metric", "period_start")
+        .groupBy(*series, "period_start")
         .agg(
             F.count("*").alias("samples"),
             F.sum("value").alias("sum_value"),

@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Each task writes its own files, so a small batch on a large cluster must not go to every core.
+MAX_TASKS_PER_SPLIT = 8
+
 
 def spread(frame: DataFrame, *by: str) -> DataFrame:
-    """Give every core a share of an input that has too few splits, ahead of costly work on each row.
+    """Give idle cores a share of an input that has too few splits, ahead of costly work on each row.
 
     Large inputs have enough splits and are not shuffled. Rows are placed by the hash of ``by``, so a retried task
     places them the same way.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *by) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+    splits = frame.rdd.getNumPartitions()
+    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, splits * MAX_TASKS_PER_SPLIT)
+    return frame.repartition(tasks, *by) if tasks >= 2 * splits > 0 else frame
 
 
 def salted_join(

@@ -5,6 +5,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.support import replay
+from millrace.session import FINE_SPLITS, session_settings
 from millrace.sinks.files import FileSink
 from millrace.sinks.formats import PARQUET
 from millrace.sinks.tables import MergeTable
@@ -59,5 +60,6 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _streamed(spark: SparkSession, data_dir: str, source: str, summary: type[Summary]) -> Summary:
     settings = replay(spark, data_dir, source, summary.__name__)
     table = summary(spark, settings.output)
-    live.keep_current(settings, table).awaitTermination()
+    with session_settings(spark, FINE_SPLITS):
+        live.keep_current(settings, table).awaitTermination()
     return table

@@ -33,8 +33,8 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that can be won back from the records that the ingest jobs quarantine."""
     repaired = repair(rejected(decode(spread(_records(spark, data_dir), "seq_no"), EVENT)))
-    shown = (f"decoded.{name} AS {name}" for name in ("eventid", "eventtype", "udid", "timestamp", "userid", "hhid"))
-    return repaired.selectExpr("seq_no", "part", "verdict", "lost_fields", *shown)
+    shown = (f"decoded.{key}" for key in ("eventId", "eventType", "udid", "timestamp", "userId", "hhId"))
+    return lower_case_columns(repaired.select("seq_no", "part", "verdict", "lost_fields", *shown))
 
 
 def normalize_key_case(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,15 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # which then run interpreted, and a batch is cached too briefly to repay compressing it.
 WIDE_ROWS = {"spark.sql.codegen.maxFields": "40", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
+# For jobs that aggregate samples, which compress so well that the smallest default split holds over a million.
+FINE_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. Master, memory and the checkpoint folder come from ``spark-submit`` or ``settings``."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Noting the Python call site of every column expression takes longer than analysing the plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -53,7 +55,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="millrace-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -64,9 +65,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` now and keep it as a table in the shared folder, where it outlives any executor.
+
+    A written table tells the optimiser its true size. ``checkpoint()`` would hand on the estimate instead, and in a
+    loop of joins that number soon has millions of digits.
+    """
+    folder = work_folder(frame.sparkSession, "stage")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager

@@ -41,7 +41,7 @@ class FileSink:
 
         Batch numbers must rise, so the writer's newest receipt stands for all earlier ones.
         """
-        newest = max(map(int, self._folder.children(self._receipts)), default=-1)
+        newest = self._folder.newest(self._receipts)
         if batch_id < newest:
             return
         if batch_id == newest:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from millrace.functions.paths import literal, quoted
 from millrace.operators.flatten import lower_case_columns
 from millrace.schema import EVENT, STRING, TABLES
+from millrace.storage import Folder
 
 DECLARED_SCHEMA = "declared_schema"
 
@@ -85,4 +86,4 @@ def _register(spark: SparkSession, table: str, location: str, schema: StructType
     if database:
         create_database(spark, database)
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path=str(location), source=file_format, schema=schema)
+        spark.catalog.createTable(table, path=Folder(spark, location).path, source=file_format, schema=schema)

@@ -15,9 +15,10 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(given).toString()
         self._made: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
@@ -57,6 +58,13 @@ class Folder:
         finally:
             stream.close()
 
+    def newest(self, parent: str) -> int:
+        """The highest of the numbers that the files in ``parent`` are named by, or -1 if there are none."""
+        return max(map(int, self.children(parent)), default=-1)
+
+    def read_newest(self, parent: str) -> Any:
+        return self.read_note(f"{parent}/{self.newest(parent)}")
+
     def write_note(self, name: str, content: Any) -> None:
         """Create a small JSON file that appears whole or not at all. An existing file is an error."""
         if self.exists(name):

@@ -30,7 +30,8 @@ class ShardCap:
     """Passes micro-batches on to ``handle``, as several batches where a shard has more than ``cap`` records.
 
     How a micro-batch is cut and numbered is noted in the checkpoint before any of it is passed on. A replay follows
-    the note, so each number keeps its rows even if the job was restarted with another cap.
+    the note, so each number keeps its rows even if the job was restarted with another cap, and it goes on
+    with the first batch that was not finished.
     """
 
     def __init__(self, checkpoint: Folder, cap: int | None, handle: BatchHandler):
@@ -59,8 +60,12 @@ class ShardCap:
         """Write all parts in one pass, so that passing on a part does not scan the whole micro-batch again."""
         spool = self._checkpoint.new_name("spool")
         parted = with_part(records, cap).hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(self._checkpoint / spool)
         reader = records.sparkSession.read.schema(records.schema)
-        for part in range(parts):
-            self._handle(reader.parquet(self._checkpoint / f"{spool}/part={part}"), first_id + part)
-        self._checkpoint.discard(spool)
+        try:
+            parted.write.partitionBy("part").parquet(self._checkpoint / spool)
+            for batch_id in range(max(first_id, self._checkpoint.newest("handled") + 1), first_id + parts):
+                self._handle(reader.parquet(self._checkpoint / f"{spool}/part={batch_id - first_id}"), batch_id)
+                self._checkpoint.write_note(f"handled/{batch_id}", None)
+                self._checkpoint.discard(f"handled/{batch_id - 1}")
+        finally:
+            self._checkpoint.discard(spool)

@@ -13,6 +13,7 @@ from millrace.analysis.metrics import period, stream_samples
 from millrace.functions.clock import DAY_S, HOUR_S, floor_div, in_calendar, period_start, plus_seconds
 from millrace.functions.series import dims_text, is_measured, percent, value_of
 from millrace.limits import PERIOD_S
+from millrace.session import FINE_SPLITS, session_settings
 from millrace.sinks.tables import MergeTable, key_bucket, time_bucket
 from millrace.streaming.job import JobSettings, StreamJob
 
@@ -61,7 +62,8 @@ class DeliveredRollup(MergeTable):
 
     def submit(self, samples: DataFrame, load: int) -> None:
         """Insert the load's new periods and update the known ones. A number that was merged before is ignored."""
-        self.merge(self.prepare(samples.withColumn("load", F.lit(load))), writer=f"load-{load}")
+        with session_settings(self.spark, FINE_SPLITS):
+            self.merge(self.prepare(samples.withColumn("load", F.lit(load))), writer=f"load-{load}")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         loads = (F.col("load").alias("first_load"), F.col("load").alias("last_load"))

@@ -17,14 +17,13 @@ def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
     configured = spark.conf.get(CHECKPOINT_DIR)
     assert work_folder(spark, "job").startswith(configured)
     assert work_folder(spark, "job") != work_folder(spark, "job")
-    assert configured in spark.sparkContext.getCheckpointDir()
-    assert "ReliableCheckpointRDD" in cut_lineage(spark.range(3)).rdd.toDebugString().decode()
+    assert configured in cut_lineage(spark.range(3)).inputFiles()[0]
 
 
-def test_a_folder_that_is_named_after_start_up_is_used_too():
+def test_the_clusters_own_setting_is_left_as_it_is():
     session = session_on("yarn", "hdfs:///shared/")
     assert shared_folder(session) == "hdfs:///shared"
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+    session.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_only_a_local_session_falls_back_on_a_temporary_folder(tmp_path, monkeypatch):
