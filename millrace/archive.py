@@ -13,6 +13,12 @@ from millrace.session import WIDE_ROWS, cached, session_settings
 from millrace.sinks.tables import Table
 from millrace.sources.landed_csv import split_records, typed_rows
 
+# Size the tasks of a rebalanced write by their bytes alone, however many cores are idle.
+LARGE_FILES = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+}
+
 
 def backfill(events: DataFrame, output: str, separator: str = "_") -> DataFrame:
     """Flatten a table of any nesting into the table at ``output``, and return that."""
@@ -28,11 +34,13 @@ def compact_csv(files: DataFrame, output: str, schema: StructType = TABLES["devi
     Files with the same content are a batch that was written twice, and count once. Records that cannot be read go to
     the table ``quarantine`` with the path of their file.
     """
-    events, quarantine = (Table(files.sparkSession, f"{output}/{name}") for name in ("events", "quarantine"))
+    spark = files.sparkSession
+    events, quarantine = (Table(spark, f"{output}/{name}") for name in ("events", "quarantine"))
     header = flat_schema(schema)
     originals = files.groupBy("content").agg(F.min("file_path").alias("file_path"))
-    with session_settings(files.sparkSession, WIDE_ROWS), cached(split_records(originals, header)) as records:
-        rows = typed_rows(records, header).toDF(*flat_schema(schema, "_").names)
-        events.replace(lower_case_columns(rows).hint("rebalance"))
+    with session_settings(spark, WIDE_ROWS), cached(split_records(originals, header)) as records:
         quarantine.replace(records.where(F.isnotnull("problem")).select("file_path", "problem", "record"))
+        rows = typed_rows(records, header).toDF(*flat_schema(schema, "_").names)
+        with session_settings(spark, LARGE_FILES):
+            events.replace(lower_case_columns(rows).hint("rebalance"))
     return events.read()

@@ -96,7 +96,8 @@ class StreamJob:
         return consumer_id
 
     def _writer(self, stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-        writer = stream.writeStream.queryName(self.settings.name).foreachBatch(handle)
+        # A session refuses two queries of one name, and two consumers may well be the same kind of job.
+        writer = stream.writeStream.queryName(f"{self.settings.name}-{uuid4().hex[:8]}").foreachBatch(handle)
         return writer.option("checkpointLocation", self._checkpoint / "query")
 
 
