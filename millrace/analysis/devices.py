@@ -10,7 +10,7 @@ from millrace.functions.sketches import distinct_sketch
 from millrace.limits import BATCH_INTERVAL_MS
 from millrace.operators.components import connected_components
 from millrace.operators.quantiles import percentile, value_counts, with_ranks
-from millrace.operators.running import Total, with_running
+from millrace.operators.running import Total, with_group_totals, with_running
 from millrace.session import cut_lineage
 
 # A task puts at most 2**16 of one device's counter values in order.
@@ -97,10 +97,10 @@ def identity_groups(events: DataFrame) -> DataFrame:
     identities = F.explode(F.create_map(F.lit("user"), "userid", F.lit("household"), "hhid")).alias("kind", "id")
     uses = cut_lineage(events.where(F.isnotnull("udid")).select("udid", identities).distinct())
     # Linking each device to one other device of its user or household connects them all, without listing pairs.
-    hubs = uses.where(F.isnotnull("id")).groupBy("kind", "id").agg(F.min("udid").alias("b"))
-    components = connected_components(uses.join(hubs, ["kind", "id"]).select(F.col("udid").alias("a"), "b"))
+    linked = with_group_totals(uses.where(F.isnotnull("id")), ["kind", "id"], "udid", hub=Total(F.min, F.col("udid")))
+    components = connected_components(linked.selectExpr("udid AS a", "hub AS b"))
 
     devices = uses.select("udid").distinct().join(components.withColumnRenamed("node", "udid"), "udid", "left")
     members = cut_lineage(devices.withColumn("component", F.coalesce("component", "udid")))
-    groups = members.groupBy("component").agg(F.min("udid").alias("group_udid"), F.count("*").alias("group_devices"))
-    return members.join(groups, "component").drop("component")
+    totals = {"group_udid": Total(F.min, F.col("udid")), "group_devices": Total(F.sum, F.lit(1))}
+    return with_group_totals(members, ["component"], "udid", **totals).drop("component")

@@ -12,12 +12,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node moves to the neighbour, or itself, that comes first in a fresh pseudo-random order, and
     the edges follow their nodes. That shrinks every component by a constant factor on average, so even a long chain
     takes only logarithmically many passes, each on a smaller graph. No neighbour list is ever gathered: a hub is
-    reduced by a partial aggregate, and adaptive execution splits its share of the joins.
+    reduced by a partial aggregate, and adaptive execution splits its share of the joins. It can do that only
+    between two plain shuffles, which is one reason why the moves are stored before they are joined.
     """
     moves = []
     remaining = cut_lineage(_simplified(edges))
     while not remaining.isEmpty():
-        moves.append(_first_neighbours(remaining, seed=len(moves)))
+        moves.append(cut_lineage(_first_neighbours(remaining, seed=len(moves))))
         remaining = cut_lineage(_simplified(_moved(_moved(remaining, "a", moves[-1]), "b", moves[-1])))
 
     labels = moves.pop() if moves else remaining.toDF("node", "target")
@@ -28,17 +29,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"))
-    candidates = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("candidate"))
-    return candidates.groupBy("node").agg(F.min("candidate")["id"].alias("target"))
+    ranked_ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in "ab")
+    candidates = edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked_ends}) AS candidate")
+    return candidates.groupBy("node").agg(F.expr("min(candidate).id AS target"))
 
 
 def _moved(frame: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their targets; a node without one stays."""
-    joined = frame.join(moves.select(F.col("node").alias(column), F.col("target").alias("_to")), column, "left")
-    return joined.withColumn(column, F.coalesce("_to", column)).select(*frame.columns)
+    joined = frame.join(moves.toDF(column, "_to"), column, "left")
+    columns = (f"coalesce(_to, {name}) AS {name}" if name == column else name for name in frame.columns)
+    return joined.selectExpr(*columns)

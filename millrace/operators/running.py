@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SALTS = 1024
+
 
 class Total(NamedTuple):
     """An aggregate that can be applied to its own results (``F.sum``, ``F.max`` or ``F.min``), and its input."""
@@ -53,3 +55,8 @@ def with_running(
     }
     seeded = rows.unionByName(seeds, allowMissingColumns=True)
     return seeded.withColumns(results).where(~F.col("_seed")).drop("_block", "_seed")
+
+
+def with_group_totals(frame: DataFrame, keys: Sequence[str], by: str, **totals: Total) -> DataFrame:
+    """Add totals over each row's whole group, which is split over tasks by the hash of ``by``."""
+    return with_running(frame, keys, [], F.pmod(F.hash(by), F.lit(SALTS)), preceding={}, overall=totals)

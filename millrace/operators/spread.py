@@ -15,7 +15,7 @@ def spread(frame: DataFrame, *by: str) -> DataFrame:
     Large inputs have enough splits and are not shuffled. Rows are placed by the hash of ``by``, so a retried task
     places them the same way.
     """
-    splits = frame.rdd.getNumPartitions()
+    splits = 0 if frame.isStreaming else frame.rdd.getNumPartitions()
     tasks = min(frame.sparkSession.sparkContext.defaultParallelism, splits * MAX_TASKS_PER_SPLIT)
     return frame.repartition(tasks, *by) if tasks >= 2 * splits > 0 else frame
 
