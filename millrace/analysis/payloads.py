@@ -1,7 +1,9 @@
 """What raw payloads really hold, compared with what was declared."""
 
+from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -111,7 +113,7 @@ def undeclared_fields(records: DataFrame, schema: StructType = EVENT) -> DataFra
     return _walk(records, partial(json_walk.undeclared_leaves, declared=_declared_keys(schema)), json_walk.LEAVES)
 
 
-def _walk(records: DataFrame, step, result) -> DataFrame:
+def _walk(records: DataFrame, step: Callable, result: pa.Schema) -> DataFrame:
     return spread(records.select("seq_no", "payload"), "seq_no").mapInArrow(step, from_arrow_schema(result))
 
 

@@ -13,6 +13,7 @@ from millrace.analysis.dashboard import publish_dashboard
 from millrace.analysis.payloads import validate
 from millrace.plans import health, payloads, traffic, trials, widgets
 from millrace.plans.support import queries_in
+from millrace.schema import EVENT, TABLES
 from millrace.session import build_session
 from millrace.sinks.tables import Table
 from millrace.sources import catalog
@@ -32,7 +33,8 @@ SUMMARIES = {
 
 REPORTS = queries_in(health, payloads, traffic, trials, widgets)
 
-EVENT_FILES = "event_files"
+# Events as JSON lines: as clients spell them, and as the copy job writes them.
+JSON_LAYOUTS = {"sent_json": EVENT, "copied_json": TABLES["device_events"]}
 
 Settings = TypeVar("Settings")
 
@@ -48,8 +50,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _register(spark: SparkSession, args: Namespace) -> None:
-    if args.layout == EVENT_FILES:
-        catalog.register_events(spark, args.table, args.location)
+    if args.layout in JSON_LAYOUTS:
+        catalog.register_events(spark, args.table, args.location, JSON_LAYOUTS[args.layout])
     else:
         catalog.register_stored(spark, args.table, args.location, args.layout)
 
@@ -101,7 +103,7 @@ def _summarize(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Give each stored raw record a verdict, and quarantine the bad ones."""
-    schema = catalog.declared_payload_schema(spark, args.table)
+    schema = catalog.declared_payload_schema(spark, args.table) or EVENT
     validate(catalog.read_by_name(spark, args.table), args.output, schema).groupBy("verdict").count().show()
 
 
@@ -178,9 +180,9 @@ def _source_arguments() -> ArgumentParser:
     group.add_argument("--location", help="register the table over this folder first")
     group.add_argument(
         "--layout",
-        choices=["stream_records", "device_events", "metric_samples", EVENT_FILES],
+        choices=["stream_records", "device_events", "metric_samples", *JSON_LAYOUTS],
         default="stream_records",
-        help="what that folder holds: one of the Parquet tables, or events as JSON lines",
+        help="what that folder holds: one of the Parquet tables, or JSON lines as sent or as copied",
     )
     group.add_argument("--output", required=True)
     return group

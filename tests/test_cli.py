@@ -1,3 +1,5 @@
+"""The payloads here, damaged ones included, are made up for the tests."""
+
 import pytest
 
 from millrace import cli
@@ -47,6 +49,17 @@ def test_landed_csv_compacts_to_the_same_table_as_a_backfill(spark, tmp_path):
     assert (compacted.schema, rows_of(compacted)) == (backfilled.schema, rows_of(backfilled))
 
 
+def test_one_jobs_output_is_the_next_jobs_stream(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_records")
+    copied = f"--table copied_{feed.table} --location {tmp_path}/copy/events --layout copied_json"
+    for seq_no, event_id in enumerate("aab"):
+        feed.send(records_of([{"eventId": event_id}], first=seq_no))
+        for command, source in (("copy", f"--table {feed.table}"), ("dedup", copied)):
+            folders = f"--output {tmp_path}/{command} --checkpoint {tmp_path}/{command}-checkpoint"
+            cli.main(f"{command} {source} --name {command} {folders} --start earliest --once".split(), spark)
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/dedup/events").select("eventid"))) == [("a",), ("b",)]
+
+
 def test_validate_prints_the_count_of_each_verdict(spark, tmp_path, capsys):
     feed = Feed(spark, tmp_path, "stream_records")
     feed.send(records_of(["[]"]))

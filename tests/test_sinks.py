@@ -88,6 +88,8 @@ def test_a_replaced_table_changes_all_at_once(spark, tmp_path):
     assert table.read().count() == 3
     table.replace(spark.range(5))
     assert (Table(spark, tmp_path).read().count(), opened_before.count()) == (5, 3)
+    unused = [folder.rpartition("/")[2] for folder in table.unused_folders()]
+    assert len(unused) == 2 and not any(name in file for name in unused for file in table.read().inputFiles())
 
 
 @pytest.mark.parametrize("rewrite", [False, True])
