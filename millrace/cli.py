@@ -1,6 +1,6 @@
 """The command line: ``python -m millrace <command> --help``."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import TypeVar
@@ -168,7 +168,9 @@ def _parser() -> ArgumentParser:
     dashboard.add_argument("--jobs", nargs="*", metavar="NAME", help="default: all")
     dashboard.add_argument("--streams", nargs="*", metavar="NAME", help="default: all")
     report = command(_report)
-    report.add_argument("query", choices=sorted(REPORTS), metavar="query", help="one of %(choices)s")
+    report.formatter_class = RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in REPORTS.items())
+    report.add_argument("query", choices=REPORTS, metavar="query", help="one of those below")
     report.add_argument("data_dir")
     report.add_argument("--output")
     return parser

@@ -24,74 +24,96 @@ def health_dashboard(
     job_names: Collection[str] | None = None,
     stream_names: Collection[str] | None = None,
 ) -> DataFrame:
-    """The lines of all widgets as one stored table, for all jobs and streams unless some are named."""
+    """Store every chart line that ``dashboard_series`` defines in one table, and return that.
+
+    A front end needs only this table, and a new line needs only a new definition. All jobs and streams are included
+    unless some are named.
+    """
     series = read_table(spark, data_dir, "dashboard_series")
     output = work_folder(spark, "dashboard")
     return dashboard.publish_dashboard(_samples(spark, data_dir), series, output, job_names, stream_names)
 
 
 def metric_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw samples of every job's heap and completed stages, and of every stream's lag."""
+    """The single samples of every job's heap and completed stages and of every stream's lag.
+
+    They show what lies behind a suspicious point on a chart.
+    """
     return metrics.select_series(_samples(spark, data_dir), KEY_SERIES)
 
 
 def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count, sum, mean and maximum of every series per minute."""
+    """One row per series and minute with its count, sum, mean and maximum.
+
+    It is small enough to keep after the raw samples have expired.
+    """
     return metrics.rollup(_samples(spark, data_dir))
 
 
 def metric_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records read as a percentage of records arriving, per stream and minute."""
+    """Reads as a percentage of arrivals, per stream and minute. Under 100 a backlog builds, over 100 it drains."""
     return metrics.stream_ratio(_samples(spark, data_dir), "read_records", "incoming_records", "read_pct")
 
 
 def metric_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's traffic per minute against the limits of the shards that it has."""
+    """How much of its own shards' limits each stream used per minute; the widgets assume a single shard."""
     return metrics.capacity(_samples(spark, data_dir), read_table(spark, data_dir, "deployments"))
 
 
 def metric_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every heap and CPU series of each job per minute, against the 50% line."""
+    """The mean of every heap and CPU series per job and minute, flagged above 50%.
+
+    One overloaded executor shows here even when the average over all of them looks calm.
+    """
     return metrics.resource_breaches(_samples(spark, data_dir))
 
 
 def job_stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's resource use beside its stream's traffic and lag, per minute."""
+    """One row per deployment and minute, with the vital signs of both its stream and its job.
+
+    It answers whether lag rose because more came in or because the job slowed down.
+    """
     return health.job_stream_health(_samples(spark, data_dir), read_table(spark, data_dir, "deployments"))
 
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that wait unread in each stream after every minute."""
+    """Arrivals less reads, accumulated per stream and minute: lag as a number of records instead of an age."""
     return health.consumer_backlog(_samples(spark, data_dir))
 
 
 def lag_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch of minutes in which a job was more than two batches behind its stream."""
+    """One row per incident of excessive lag, with its length, its peak and whether it was seen to end."""
     return health.lag_breach_episodes(_samples(spark, data_dir))
 
 
 def metric_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch of minutes in which a job reported nothing."""
+    """One row per silence in a job's metrics. A crashed job sends no bad values, so no threshold catches it."""
     return health.metric_gaps(_samples(spark, data_dir))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of each stream's latencies and lag."""
+    """Estimated p50, p95 and p99 of latency and lag per stream, since a mean says nothing of the slowest calls."""
     return health.latency_percentiles(_samples(spark, data_dir))
 
 
 def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latency samples that lie far above what is normal for their stream."""
+    """The latency spikes of each stream, scored against that stream's own usual level and spread."""
     return health.latency_anomalies(_samples(spark, data_dir))
 
 
 def predict_lag_breach(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """The chance that each stream's job falls behind within three minutes, learnt from what came before."""
+    """The chance, per stream and minute, of excessive lag within three minutes, learnt from earlier minutes.
+
+    That is warning enough to add workers or to hold back a load step.
+    """
     return models.predict_lag_breach(_samples(spark, data_dir), train_until)
 
 
 def cluster_load_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's minutes, sorted into four operating states by their CPU and heap use."""
+    """Each job's minutes, sorted into four operating states by CPU and heap use.
+
+    The time that a job spends in the lowest and the highest state shows whether it is too large or too small.
+    """
     return models.load_regimes(_samples(spark, data_dir))
 
 

@@ -29,28 +29,40 @@ ROUTES = ("playback", "error", "testevent", "signup")
 
 
 def flatten_stream_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid event of the raw stream, flattened and landed as CSV."""
+    """Run the flatten job over the raw stream, and list the events in its CSV files.
+
+    Flat CSV is what warehouses and spreadsheets load without knowing anything about nesting.
+    """
     settings = replay(spark, data_dir, "stream_records", "flatten")
     ingest.start_flatten(spark, settings).awaitTermination()
     return event_listing(FileSink(spark, f"{settings.output}/{EVENTS}", CSV).read(FLAT_EVENTS))
 
 
 def route_stream_to_csv(spark: SparkSession, data_dir: str, event_types: str = TRIAL_TYPES) -> DataFrame:
-    """The raw stream's valid events of the listed types, flattened and landed as CSV."""
+    """Run the route job over the raw stream, and list the events in its CSV files.
+
+    By default it keeps the events that load trials send, so that they can be counted apart from real traffic.
+    """
     settings = replay(spark, data_dir, "stream_records", "route")
     ingest.start_route(spark, settings, event_types).awaitTermination()
     return event_listing(FileSink(spark, f"{settings.output}/{EVENTS}", CSV).read(FLAT_EVENTS))
 
 
 def copy_stream_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid event of the raw stream, landed as nested JSON under the declared schema."""
+    """Run the copy job over the raw stream, and list the events in its JSON files.
+
+    The stream forgets after a day; the copy is a checked archive for readers that want the nesting.
+    """
     settings = replay(spark, data_dir, "stream_records", "copy")
     ingest.start_copy(spark, settings).awaitTermination()
     return event_listing(flatten(FileSink(spark, f"{settings.output}/{EVENTS}", JSON).read(NESTED_EVENTS)))
 
 
 def copy_stream_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every JSON object of the raw stream, landed with all its keys; shown by some declared and undeclared ones."""
+    """Run the copy job without a declared schema, and show some declared and undeclared keys of each line.
+
+    New client versions send keys before anyone has declared them, and this copy keeps those too.
+    """
     settings = replay(spark, data_dir, "stream_records", "copy")
     ingest.start_copy(spark, settings, infer_schema=True).awaitTermination()
     shown = struct(
@@ -76,21 +88,30 @@ def copy_stream_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def relationalize_stream_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each flat table that the raw stream is split into when its arrays are found from the data."""
+    """Run the relationalize job over the raw stream, and give the size of each table that it made.
+
+    It makes JSON that nobody has described usable from plain SQL, arrays included.
+    """
     settings = replay(spark, data_dir, "stream_records", "relationalize")
     inferred.start_relationalize(spark, settings).awaitTermination()
     return inferred.relational_table_sizes(spark, settings.output)
 
 
 def bounded_batch_catchup(spark: SparkSession, data_dir: str, cap: int = CATCH_UP_RECORDS_PER_SHARD) -> DataFrame:
-    """What a job reads of each shard when it works off the whole stream, at most ``cap`` records a shard at a time."""
+    """Read the whole stream at most ``cap`` records a shard at a time, and total what each shard gave.
+
+    After an outage, the cap keeps the first batch from being the entire backlog.
+    """
     settings = replay(spark, data_dir, "stream_records", "catch-up", max_records_per_shard=cap)
     raw.start_shard_ledger(spark, settings).awaitTermination()
     return raw.read_shard_ledger(spark, settings.output)
 
 
 def hourly_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The content of each folder when events are landed as JSON by the year, month, day and hour of their clock."""
+    """Land the events in a folder per hour of device time, and give the count and time range of each folder.
+
+    A reader who wants one afternoon then opens a few folders instead of all files.
+    """
     settings = replay(spark, data_dir, "device_events", "copy")
     ingest.start_copy(spark, settings, options=ingest.IngestOptions(partition_keys=TIME_PARTS)).awaitTermination()
     layout = struct(timestamp=BIGINT, **dict.fromkeys(TIME_PARTS, INT))
@@ -103,7 +124,10 @@ def hourly_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fan_out_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's rows in its CSV folder beside its rows in the nested copy that the same job writes."""
+    """Run the fan-out job over the events, and count each route in both of its outputs.
+
+    The two counts must agree: different teams read the CSV folders and the nested copy.
+    """
     settings = replay(spark, data_dir, "device_events", "fan-out")
     ingest.start_fan_out(spark, settings, ROUTES).awaitTermination()
     flat = FileSink(spark, f"{settings.output}/{EVENTS}", CSV).read(StructType([*FLAT_EVENTS, *struct(route=STRING)]))
@@ -114,23 +138,35 @@ def fan_out_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and time that a routing job reports about itself, summed from the samples it stored."""
+    """Run the route job with progress reports on, and total the samples that it stored about itself.
+
+    They have the layout of ``metric_samples``, so a job can be charted without any outside monitoring.
+    """
     settings = replay(spark, data_dir, "device_events", "route")
     ingest.start_route(spark, settings, TRIAL_TYPES, ingest.IngestOptions(report_progress=True)).awaitTermination()
     return progress_totals(read_progress(spark, settings.output))
 
 
 def route_event_types(spark: SparkSession, data_dir: str, event_types: str = WATCHED_TYPES) -> DataFrame:
-    """The stored events that each entry of a type list selects."""
+    """The stored events that a type list selects, with the position of the entry that matched.
+
+    It shows what a route job would do with the list, including the effect of a stray space or a doubled entry.
+    """
     routed = routing.route_event_types(read_table(spark, data_dir, "device_events"), event_types)
     return routed.selectExpr("entry_index", "eventtype", "eventid", "udid", "timestamp", "event.action AS event_action")
 
 
 def flatten_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored events, flattened into a table in one batch run."""
+    """Flatten the stored events into a table, and list its rows.
+
+    History from before the stream job existed can then be queried in the same way as new data.
+    """
     return event_listing(backfill(read_table(spark, data_dir, "device_events"), work_folder(spark, "backfill")))
 
 
 def compact_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of all landed CSV files as one typed table, without the batches that were written twice."""
+    """Compact the landed CSV files into a table, and list its rows.
+
+    A batch every ten seconds leaves thousands of tiny files a day, some of them twice.
+    """
     return event_listing(compact_csv(read_table(spark, data_dir, "landed_files"), work_folder(spark, "compact")))

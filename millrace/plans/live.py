@@ -17,40 +17,43 @@ Summary = TypeVar("Summary", bound=MergeTable)
 
 
 def stream_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count, sum, mean and maximum of every series per minute, late samples included."""
+    """The per-minute statistics of every series as the streaming job stores them, for charts of a running trial."""
     return _streamed(spark, data_dir, "metric_samples", live.SeriesRollup).read()
 
 
 def stream_throttle_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding five-minute windows in which a stream throttled writes."""
+    """The overlapping five-minute windows with throttled writes, each with the deployment to look at.
+
+    Five minutes smooth over single bursts, and a new window every minute keeps the warning prompt.
+    """
     windows = _streamed(spark, data_dir, "metric_samples", live.ThrottleWindows)
     return windows.throttled(read_table(spark, data_dir, "deployments"))
 
 
 def stream_lag_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each time that a stream's lag alarm was raised or cleared."""
+    """Each raising and clearing of a lag alarm. Either takes two minutes in a row, so a blip wakes nobody."""
     settings = replay(spark, data_dir, "metric_samples", "lag-alarms")
     alarms.start_lag_alarms(spark, settings).awaitTermination()
     return alarms.alarm_table(spark, settings.output).read()
 
 
 def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per type and minute of device time, late ones included."""
+    """Event counts by device minute and type, with how many came too late for a reader who did not wait."""
     return _streamed(spark, data_dir, "device_events", live.EventCounts).read()
 
 
 def stream_device_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's latest known state."""
+    """The newest event of each device, to look up its firmware and user without searching the history."""
     return _streamed(spark, data_dir, "device_events", live.DeviceState).read()
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's sessions, parted by more than 30 minutes of silence."""
+    """Each device's spells of use, parted by more than 30 minutes of silence, with the errors in each."""
     return _streamed(spark, data_dir, "device_events", live.DeviceSessions).read()
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One copy of each event."""
+    """The events that the dedup job lets through, one per id, so that retries do not inflate any count."""
     settings = replay(spark, data_dir, "device_events", "dedup")
     dedup.start_dedup(spark, settings).awaitTermination()
     shown = "eventid string, eventtype string, udid string, timestamp bigint, ingestiontimestamp bigint"

@@ -26,58 +26,82 @@ SESSION_DETAILS = struct(
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw record's verdict against the declared schema. Those that are not 'ok' are also quarantined."""
+    """One verdict per raw record, naming the ill-typed fields. Bad records are also written to a quarantine.
+
+    It tells a client team exactly what to fix.
+    """
     return payloads.validate(_records(spark, data_dir), work_folder(spark, "validate"))
 
 
 def repair_rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that can be won back from the records that the ingest jobs quarantine."""
+    """One row per event that can be won back from a rejected record.
+
+    Most rejects are whole events with a small fault, such as a number in quotes.
+    """
     repaired = repair(rejected(decode(spread(_records(spark, data_dir), "seq_no"), EVENT)))
     shown = (f"decoded.{key}" for key in ("eventId", "eventType", "udid", "timestamp", "userId", "hhId"))
     return lower_case_columns(repaired.select("seq_no", "part", "verdict", "lost_fields", *shown))
 
 
 def normalize_key_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The identifying fields of each JSON object, whatever the letter case of its top-level keys."""
+    """The identifying fields of each JSON object, however its top-level keys are capitalised.
+
+    Strict decoding would accept ``EventId`` as an undeclared key and leave ``eventid`` null.
+    """
     return payloads.normalize_key_case(_records(spark, data_dir)).selectExpr(
         "seq_no", "eventid", "eventtype", "udid", "devicebrand", "appdata.name AS appdata_name", "userid", "respelled"
     )
 
 
 def preview_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first three valid events of the stream. Their full schema is printed."""
+    """The three valid events with the lowest sequence numbers. Their full schema is printed.
+
+    It is the quick check that a table and its declared schema belong together.
+    """
     events = preview.first_events(_records(spark, data_dir), EVENT)
     preview.show_schema("decoded events", events.schema)
     return events.selectExpr("seq_no", "eventid", "eventtype", "udid", "timestamp", "event.action AS event_action")
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path that occurs in the payloads, with its merged type and how often it is used."""
+    """One row per path found in any payload, with its merged type and its use.
+
+    This is the starting point for declaring or extending a schema.
+    """
     return payloads.path_profile(_records(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that clients send and the declared schema drops."""
+    """One row per undeclared key, with its first and last sighting and the number of devices behind it.
+
+    A key from many devices is a client release to catch up with; a key from one is that device's quirk.
+    """
     return payloads.schema_drift(_records(spark, data_dir))
 
 
 def rescue_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that the declared schema drops, one row per leaf."""
+    """One row per value that lies outside the declared schema, addressed by its JSON Pointer.
+
+    Stored beside the flat events, it lets a column that is declared later be filled for the past.
+    """
     return payloads.undeclared_fields(_records(spark, data_dir))
 
 
 def relationalize_root_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's session details, flat, with the number of its tags and tracks."""
+    """One flat row of session details per record, with the number of its tags and tracks.
+
+    The child tables join to it on ``seq_no``.
+    """
     return _session_table(spark, data_dir, ROOT)
 
 
 def relationalize_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per media track of each event."""
+    """One row per media track of a record, so that codecs can be counted with a plain ``GROUP BY``."""
     return _session_table(spark, data_dir, "event.tracks")
 
 
 def relationalize_nested_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per bitrate of each media track."""
+    """One row per bitrate on offer in a media track, placed by the track's position and its own."""
     return _session_table(spark, data_dir, "event.tracks[].bitrates").withColumnRenamed(ELEMENT, "bitrate")
 
 

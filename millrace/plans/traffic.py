@@ -7,40 +7,43 @@ from millrace.sources.tables import read_table
 
 
 def shard_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shard's share of the stream, its busiest key and its peak use."""
+    """One row per shard with its share, its busiest key and its fullest second.
+
+    Limits apply per shard, so a stream can throttle while most of it is idle.
+    """
     return shards.shard_load(read_table(spark, data_dir, "stream_records"))
 
 
 def approx_hot_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partition keys that send 2% or more of an hour's records."""
+    """The partition keys with 2% or more of an hour's records. One key has one shard, however many are added."""
     return shards.hot_partition_keys(read_table(spark, data_dir, "stream_records"))
 
 
 def field_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each event type fills each leaf."""
+    """The fill rate and longest text of every leaf per event type, for designing a narrower table for each type."""
     return fields.fill_profile(read_table(spark, data_dir, "device_events"))
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct values of each leaf."""
+    """An estimate of every leaf's distinct values. Only leaves with few of them make good folder keys."""
     return fields.field_cardinality(read_table(spark, data_dir, "device_events"))
 
 
 def ingest_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late events reach the service, by hour and device class."""
+    """The delay from device to server per hour and device class, which says how long an hour stays incomplete."""
     return devices.ingest_delays(read_table(spark, data_dir, "device_events"))
 
 
 def device_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's lost and repeated events."""
+    """The holes and repeats in each device's event counter: the only trace of events that never arrived."""
     return devices.sequence_audit(read_table(spark, data_dir, "device_events"))
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of active devices and households per hour, per day and overall."""
+    """Estimated devices and households per hour, per day and overall, as the basis for forecasting load."""
     return devices.active_devices(read_table(spark, data_dir, "device_events"))
 
 
 def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of devices that share users or households."""
+    """Each device with its customer: all devices connected to it through users or households."""
     return devices.identity_groups(read_table(spark, data_dir, "device_events"))

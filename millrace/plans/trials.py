@@ -7,66 +7,78 @@ from millrace.sources.tables import read_table, read_tables
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load step's offered rate beside what was read, the worst lag and the throttled share."""
+    """One row per load step: the load that was offered, and the throughput, lag and throttling that followed.
+
+    It takes the place of looking up each step's times in a log and reading the charts by eye.
+    """
     return trials.run_report(*read_tables(spark, data_dir, "load_runs", "metric_samples"))
 
 
 def sustained_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The highest offered rate that each stream's job kept up with."""
+    """One row per trial: the rate at which lag first got out of hand, and the best rate below that.
+
+    This is the figure that a trial is run for.
+    """
     return trials.sustained_rate(*read_tables(spark, data_dir, "load_runs", "metric_samples"))
 
 
 def step_resource_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each load step cost its job."""
+    """The job's CPU, heap, executor demand and output in each load step, to see which grows fastest with load."""
     return trials.step_resource_profile(*read_tables(spark, data_dir, "load_runs", "deployments", "metric_samples"))
 
 
 def step_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large and how slow the job's batches were in each load step."""
+    """The size and timing of the job's batches in each load step, to see whether fetching or writing gives way."""
     return trials.step_batch_profile(*read_tables(spark, data_dir, "load_runs", "deployments", "batch_progress"))
 
 
 def step_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast the job caught up in the pause after each load step."""
+    """The seconds that lag needed to settle once each load step had ended.
+
+    A step without recovery hands its backlog to the next, whose figures then look worse than they are.
+    """
     return trials.step_recovery_time(*read_tables(spark, data_dir, "load_runs", "metric_samples"))
 
 
 def worker_scaling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical sustained rate for each script and number of workers."""
+    """The spread of sustained rates per script and cluster size, which shows whether more workers still pay."""
     return trials.worker_scaling_summary(*read_tables(spark, data_dir, "load_runs", "deployments", "metric_samples"))
 
 
 def fit_lag_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast lag grew in each load step, and when records would have expired unread."""
+    """The trend of lag in each load step, and how many hours of that load it would take to lose data."""
     return trials.lag_growth(*read_tables(spark, data_dir, "load_runs", "metric_samples"))
 
 
 def diagnose_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What ended each trial's ramp, with the evidence."""
+    """One row per trial, naming what ended its ramp with the evidence, and so what to enlarge before the next."""
     tables = read_tables(spark, data_dir, "load_runs", "deployments", "metric_samples", "batch_progress")
     return bottlenecks.diagnose_bottlenecks(*tables)
 
 
 def ramp_plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each planned or logged load step: whether it ran as planned, and how much of its load arrived."""
+    """Each planned or logged load step with its outcome, to tell whether a trial's result can be trusted."""
     return sizing.audit_ramps(*read_tables(spark, data_dir, "load_runs", "deployments", "metric_samples"))
 
 
 def shard_sizing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shards that each stream's busiest minute called for, beside those that it has."""
+    """The shards that each stream's busiest minute called for, to find those with too few or too many."""
     return sizing.shard_needs(*read_tables(spark, data_dir, "deployments", "metric_samples"))
 
 
 def batch_overrun_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each job run's batches were, and how often they outlasted their interval."""
+    """One row per job run, counting the batches that took longer than their interval.
+
+    Single overruns are absorbed, but during a long streak the job only falls further behind.
+    """
     return batches.batch_overruns(read_table(spark, data_dir, "batch_progress"))
 
 
 def offset_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches at which a job skipped or repeated records."""
+    """One row per batch that did not begin where its job had left off, which means lost or doubled output."""
     return batches.offset_breaks(read_table(spark, data_dir, "batch_progress"))
 
 
 def fit_batch_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's fixed and per-row batch cost, and the rate that they allow."""
+    """A straight line per job from batch size to batch time, which predicts its top rate without a trial."""
     return batches.batch_cost_model(read_table(spark, data_dir, "batch_progress"))

@@ -8,7 +8,7 @@ from millrace.sources.tables import read_table
 
 
 def job_data_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes that each job read from and wrote to storage."""
+    """Storage bytes in and out of each job. Writes that stop while its stream is busy mean a stuck job."""
     return job_periods(_samples(spark, data_dir), storage_read_bytes="sum", storage_write_bytes="sum")
 
 
@@ -30,72 +30,72 @@ def job_executors(spark: SparkSession, data_dir: str, allocated: int = 1) -> Dat
 
 
 def read_bytes(spark: SparkSession, data_dir: str, shards: int = 1) -> DataFrame:
-    """Bytes read from each stream, against the read limit of ``shards`` shards."""
+    """The volume that consumers fetched, flagged where it is more than ``shards`` shards can serve."""
     return against_limit(_samples(spark, data_dir), "read_bytes", shards)
 
 
 def read_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The worst age of each stream's oldest unread record, in milliseconds."""
+    """The age of the oldest unread record at its worst, in milliseconds: the first sign of falling behind."""
     return stream_periods(_samples(spark, data_dir), read_lag_ms="max")
 
 
 def read_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean time that a read from each stream took, in milliseconds."""
+    """How long a fetch took on average, in milliseconds, which tells a slow stream from a slow job."""
     return stream_periods(_samples(spark, data_dir), read_latency_ms="avg")
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records read from each stream."""
+    """How many records consumers fetched, which is the throughput that a job achieves."""
     return stream_periods(_samples(spark, data_dir), read_records="sum")
 
 
 def read_success(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraction of reads from each stream that succeeded."""
+    """The fraction of fetches that succeeded, from 0 to 1."""
     return stream_periods(_samples(spark, data_dir), read_success="avg")
 
 
 def read_exceeded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraction of reads from each stream that ran into its throughput limit."""
+    """The fraction of fetches refused for asking too much, which more shards or fewer consumers would cure."""
     return stream_periods(_samples(spark, data_dir), read_exceeded="avg")
 
 
 def incoming_bytes(spark: SparkSession, data_dir: str, shards: int = 1) -> DataFrame:
-    """Bytes arriving on each stream, against the write limit of ``shards`` shards."""
+    """The volume that a stream accepted, flagged where it is more than ``shards`` shards can take."""
     return against_limit(_samples(spark, data_dir), "incoming_bytes", shards)
 
 
 def incoming_records(spark: SparkSession, data_dir: str, shards: int = 1) -> DataFrame:
-    """Records arriving on each stream, against the record limit of ``shards`` shards."""
+    """How many records a stream accepted, flagged where that is more than ``shards`` shards can take."""
     return against_limit(_samples(spark, data_dir), "incoming_records", shards)
 
 
 def put_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes that producers sent to each stream."""
+    """The volume that producers tried to write, whether or not it was accepted."""
     return stream_periods(_samples(spark, data_dir), put_bytes="sum")
 
 
 def put_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean time that a write to each stream took, in milliseconds."""
+    """How long a write took on average, in milliseconds. Slow writes keep producers below their rate."""
     return stream_periods(_samples(spark, data_dir), put_latency_ms="avg")
 
 
 def write_exceeded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean number of writes per sample that ran into each stream's throughput limit."""
+    """How many writes per sample were refused for exceeding a shard's limits, on average."""
     return stream_periods(_samples(spark, data_dir), write_exceeded="avg")
 
 
 def put_success_pct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Written records as a percentage of all that were sent to each stream."""
+    """The percentage of attempted records that a stream took. Below 100, a trial offers less than it claims."""
     return stream_ratio(_samples(spark, data_dir), "put_successful", "put_total", "put_success_pct")
 
 
 def put_failed_pct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed records as a percentage of all that were sent to each stream."""
+    """The percentage of attempted records that ended in an error."""
     return stream_ratio(_samples(spark, data_dir), "put_failed", "put_total", "put_failed_pct")
 
 
 def put_throttled_pct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throttled records as a percentage of all that were sent to each stream."""
+    """The percentage of attempted records held back by shard limits, which then cap the trial, not the job."""
     return stream_ratio(_samples(spark, data_dir), "put_throttled", "put_total", "put_throttled_pct")
 
 

@@ -1,4 +1,4 @@
-"""Land each event once, although devices and producers send some again."""
+"""Drop the second and later copies of an event, which any sender that misses an acknowledgement produces."""
 
 from collections.abc import Iterator
 
