@@ -1,10 +1,8 @@
 """Models learnt from the per-minute metrics with Spark's machine learning library."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.analysis.metrics import job_periods, stream_periods
 from millrace.functions.clock import period_index, plus_seconds
 from millrace.limits import LAG_LIMIT_MS, PERIOD_S, STEP_PAUSE_S
-from millrace.session import cut_lineage
+from millrace.session import cut_lineage, side_by_side
 
 HORIZON_PERIODS = 3
 LOAD_METRICS = ("cpu_all", "heap_all", "cpu_driver", "heap_driver")
@@ -52,13 +50,8 @@ def load_regimes(samples: DataFrame, regimes: int = 4, attempts: int = 3) -> Dat
     if groups < 2:
         return minutes.withColumn("regime", F.lit(0))
     points = VectorAssembler(inputCols=list(LOAD_METRICS), outputCol="features").transform(minutes)
-
-    @inheritable_thread_target(samples.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=groups, initSteps=groups, seed=seed, maxIter=100).fit(points)
-
-    with ThreadPoolExecutor(attempts) as pool:
-        models = list(pool.map(fit, range(attempts)))
+    estimators = [KMeans(k=groups, initSteps=groups, seed=seed, maxIter=100) for seed in range(attempts)]
+    models = side_by_side(samples.sparkSession, lambda estimator: estimator.fit(points), estimators)
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     centres = clustered.groupBy("prediction").agg(F.avg("cpu_all").alias("cpu_all")).collect()

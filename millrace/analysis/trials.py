@@ -1,4 +1,8 @@
-"""Read load trials: producers raise their rate step by step, and the metrics show where the job stops keeping up."""
+"""Read load trials: producers raise their rate step by step, and the metrics show where the job stops keeping up.
+
+Samples are joined to steps by time slot and reduced to one row per step. Only those rows, about a dozen per stream
+however many producers and samples it has, are ever brought together by stream.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -37,7 +37,8 @@ def compact_csv(files: DataFrame, output: str, schema: StructType = TABLES["devi
     spark = files.sparkSession
     events, quarantine = (Table(spark, f"{output}/{name}") for name in ("events", "quarantine"))
     header = flat_schema(schema)
-    originals = files.groupBy("content").agg(F.min("file_path").alias("file_path"))
+    # All files begin with the same long header, so a leading hash spares the sort from comparing their text.
+    originals = files.groupBy(F.xxhash64("content"), "content").agg(F.min("file_path").alias("file_path"))
     with session_settings(spark, WIDE_ROWS), cached(split_records(originals, header)) as records:
         quarantine.replace(records.where(F.isnotnull("problem")).select("file_path", "problem", "record"))
         rows = typed_rows(records, header).toDF(*flat_schema(schema, "_").names)

@@ -100,7 +100,7 @@ def typed(value: str, data_type: DataType, unquote: bool = False) -> Column:
     """Convert the variant that the SQL expression ``value`` yields; whatever is of another JSON type becomes null.
 
     Unlike a cast, this does not take ``1.5`` for an integer, nor ``"12"`` unless told to ``unquote`` numbers.
-    Strings take any value, as JSON text.
+    Strings take any value, as JSON text with sorted keys and no trailing zeros.
     """
     return F.expr(_typed(value, data_type, unquote))
 

@@ -1,10 +1,13 @@
 """Session set-up, and the shared folder in which jobs keep intermediate data."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -16,6 +19,11 @@ WIDE_ROWS = {"spark.sql.codegen.maxFields": "40", "spark.sql.inMemoryColumnarSto
 # For jobs that aggregate samples, which compress so well that the smallest default split holds over a million.
 FINE_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 
+CONCURRENT_ACTIONS = 4
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. Master, memory and the checkpoint folder come from ``spark-submit`` or ``settings``."""
@@ -83,3 +91,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run a Spark action for each item, several at a time, for actions too small to fill the cluster alone."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]
