@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from millrace.analysis import landing
 from millrace.archive import backfill, compact_csv
 from millrace.functions.clock import TIME_PARTS
 from millrace.limits import CATCH_UP_RECORDS_PER_SHARD
 from millrace.operators import routing
-from millrace.operators.decode import decode_leniently
+from millrace.operators.decode import decode, decode_leniently, decoded_events
 from millrace.operators.flatten import flat_schema, flatten
+from millrace.operators.spread import spread
 from millrace.plans.support import event_listing, replay
-from millrace.schema import BIGINT, INT, STRING, TABLES, struct
+from millrace.schema import BIGINT, EVENT, INT, STRING, TABLES, struct
 from millrace.session import work_folder
 from millrace.sinks.files import FileSink
-from millrace.sinks.formats import CSV, JSON
+from millrace.sinks.formats import CSV, JSON, Format
 from millrace.sources.tables import read_table
 from millrace.streaming import inferred, ingest, raw
-from millrace.streaming.job import EVENTS
+from millrace.streaming.job import EVENTS, JobSettings
 from millrace.streaming.progress import progress_totals, read_progress
 
 NESTED_EVENTS = TABLES["device_events"]
@@ -35,7 +37,18 @@ def flatten_stream_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     settings = replay(spark, data_dir, "stream_records", "flatten")
     ingest.start_flatten(spark, settings).awaitTermination()
-    return event_listing(FileSink(spark, f"{settings.output}/{EVENTS}", CSV).read(FLAT_EVENTS))
+    return event_listing(_landed(spark, settings, CSV, FLAT_EVENTS))
+
+
+def reconcile_flatten_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flatten job, and compare its CSV files with the stream's valid events, per event type.
+
+    A job that keeps up with its load has proved nothing until its output is known to be whole and unaltered.
+    """
+    settings = replay(spark, data_dir, "stream_records", "flatten")
+    ingest.start_flatten(spark, settings).awaitTermination()
+    sent = decoded_events(decode(spread(read_table(spark, data_dir, "stream_records"), "seq_no"), EVENT))
+    return landing.reconcile(flatten(sent), _landed(spark, settings, CSV, FLAT_EVENTS))
 
 
 def route_stream_to_csv(spark: SparkSession, data_dir: str, event_types: str = TRIAL_TYPES) -> DataFrame:
@@ -45,7 +58,7 @@ def route_stream_to_csv(spark: SparkSession, data_dir: str, event_types: str = T
     """
     settings = replay(spark, data_dir, "stream_records", "route")
     ingest.start_route(spark, settings, event_types).awaitTermination()
-    return event_listing(FileSink(spark, f"{settings.output}/{EVENTS}", CSV).read(FLAT_EVENTS))
+    return event_listing(_landed(spark, settings, CSV, FLAT_EVENTS))
 
 
 def copy_stream_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +68,7 @@ def copy_stream_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     settings = replay(spark, data_dir, "stream_records", "copy")
     ingest.start_copy(spark, settings).awaitTermination()
-    return event_listing(flatten(FileSink(spark, f"{settings.output}/{EVENTS}", JSON).read(NESTED_EVENTS)))
+    return event_listing(flatten(_landed(spark, settings, JSON, NESTED_EVENTS)))
 
 
 def copy_stream_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +128,7 @@ def hourly_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = replay(spark, data_dir, "device_events", "copy")
     ingest.start_copy(spark, settings, options=ingest.IngestOptions(partition_keys=TIME_PARTS)).awaitTermination()
     layout = struct(timestamp=BIGINT, **dict.fromkeys(TIME_PARTS, INT))
-    landed = FileSink(spark, f"{settings.output}/{EVENTS}", JSON).read(layout)
+    landed = _landed(spark, settings, JSON, layout)
     return landed.groupBy(*TIME_PARTS).agg(
         F.count("*").alias("events"),
         F.min("timestamp").alias("first_timestamp"),
@@ -130,7 +143,7 @@ def fan_out_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     settings = replay(spark, data_dir, "device_events", "fan-out")
     ingest.start_fan_out(spark, settings, ROUTES).awaitTermination()
-    flat = FileSink(spark, f"{settings.output}/{EVENTS}", CSV).read(StructType([*FLAT_EVENTS, *struct(route=STRING)]))
+    flat = _landed(spark, settings, CSV, StructType([*FLAT_EVENTS, *struct(route=STRING)]))
     nested = FileSink(spark, f"{settings.output}/{ingest.NESTED_COPY}", JSON).read(NESTED_EVENTS)
     in_csv = flat.groupBy("route").agg(F.count("*").alias("csv_rows"), F.count_distinct("eventid").alias("event_ids"))
     in_json = nested.groupBy(routing.route_of(ROUTES).alias("route")).agg(F.count("*").alias("json_rows"))
@@ -170,3 +183,12 @@ def compact_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     A batch every ten seconds leaves thousands of tiny files a day, some of them twice.
     """
     return event_listing(compact_csv(read_table(spark, data_dir, "landed_files"), work_folder(spark, "compact")))
+
+
+def landed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed CSV files per hour, with the empty and the replayed ones, to tell when compacting is worth it."""
+    return landing.file_report(read_table(spark, data_dir, "landed_files"))
+
+
+def _landed(spark: SparkSession, settings: JobSettings, file_format: Format, schema: StructType) -> DataFrame:
+    return FileSink(spark, f"{settings.output}/{EVENTS}", file_format).read(schema)

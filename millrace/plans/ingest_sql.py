@@ -9,6 +9,11 @@ VALID_EVENTS = f"WITH {VALID} SELECT {listing(payload_leaf)} FROM valid"
 
 TRIAL_EVENTS = f"{VALID_EVENTS} WHERE json_extract_string(payload, '$.eventType') = 'testevent'"
 
+RECONCILED_EVENTS = f"""
+SELECT eventtype, count(*) AS expected, count(*) AS landed, 0::BIGINT AS missing, 0::BIGINT AS surplus
+FROM ({VALID_EVENTS}) GROUP BY 1
+"""
+
 COPIED_OBJECTS = f"""
 WITH {OBJECTS}
 SELECT payload ->> '$.eventId' AS eventid, payload ->> '$.eventType' AS eventtype, payload ->> '$.userId' AS userid,
@@ -83,3 +88,15 @@ WITH files AS (
 records AS (SELECT lines[1] AS names, unnest(lines[2:]) AS fields FROM files)
 SELECT {listing(_csv_leaf)} FROM records WHERE len(fields) = len(names)
 """
+
+FILES_PER_HOUR = """
+WITH files AS (
+    SELECT *, split_part(content, chr(10), 1) AS header, rtrim(content, chr(10)) = header AS is_empty,
+           row_number() OVER (PARTITION BY content ORDER BY written_ts) > 1 AS seen_before
+    FROM landed_files
+)
+SELECT date_trunc('hour', written_ts) AS hour_start, count(*) AS files, sum(strlen(content))::BIGINT AS bytes,
+       count(DISTINCT header) AS layouts, count(*) FILTER (is_empty) AS empty_files,
+       count(*) FILTER (seen_before AND NOT is_empty) AS replayed_files
+FROM files GROUP BY 1
+"""

@@ -31,6 +31,8 @@ QUERIES = [
     (ingest.route_event_types, ingest_sql.WATCHED_EVENTS),
     (ingest.flatten_archive_backfill, ingest_sql.STORED_EVENTS),
     (ingest.compact_landed_csv, ingest_sql.LANDED_EVENTS),
+    (ingest.reconcile_flatten_output, ingest_sql.RECONCILED_EVENTS),
+    (ingest.landed_file_report, ingest_sql.FILES_PER_HOUR),
     (payloads.validate_payloads, payloads_sql.VERDICTS),
     (payloads.normalize_key_case, payloads_sql.RESPELLED_EVENTS),
     (payloads.preview_events, payloads_sql.FIRST_EVENTS),
