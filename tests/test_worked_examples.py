@@ -1,7 +1,7 @@
 """Reports on inputs small enough to work out by hand."""
 
 from millrace.analysis import batches, devices, health, landing, metrics, trials
-from tests.builders import at, batch_report, deployment, frame, job_sample, load_run, sample, stream_sample
+from tests.builders import START_MS, at, batch_report, deployment, frame, job_sample, load_run, sample, stream_sample
 from tests.compare import assert_rows
 
 
@@ -98,3 +98,27 @@ def test_reconciling_finds_lost_doubled_and_altered_rows(spark):
         landing.reconcile(spark.createDataFrame(sent, columns), spark.createDataFrame(landed, columns)),
         [("lost", 2, 1, 1, 0), ("doubled", 1, 2, 0, 1), ("altered", 1, 1, 1, 1), (None, 1, 1, 1, 1)],
     )
+
+
+def test_an_anomaly_is_strictly_more_than_ten_spreads_above_the_baseline(spark):
+    rows = series("put_latency_ms", 9, 9, 10, 10, 11, 20, 20.5)
+    assert_rows(health.latency_anomalies(frame(spark, "metric_samples", rows)).select("value", "score"), [(20.5, 10.5)])
+
+
+def test_lag_that_grows_by_a_millisecond_per_second_gives_no_forecast(spark):
+    runs = frame(spark, "load_runs", [load_run("s", 1000, 0, 120)])
+    lags = frame(spark, "metric_samples", series("read_lag_ms", 0, 60))
+    assert_rows(trials.lag_growth(runs, lags), [("s", 1000, 2, 1.0, 120.0, None)])
+
+
+def test_a_batch_that_exactly_fills_its_interval_is_no_overrun(spark):
+    runs = frame(spark, "load_runs", [load_run("s", 1000, 0, 20)])
+    reports = [batch_report("j", "r", n, n * 10, 0, 5, ms) for n, ms in enumerate([10_000, 10_001, 99_000])]
+    deployments = frame(spark, "deployments", [deployment("s", "j")])
+    profile = trials.step_batch_profile(runs, deployments, frame(spark, "batch_progress", reports))
+    assert_rows(profile.select("batches", "overruns", "avg_total_ms"), [(2, 1, 10_000.5)])
+
+
+def test_an_event_is_late_only_beyond_one_interval(spark):
+    rows = [{"timestamp": START_MS - delay, "ingestiontimestamp": START_MS} for delay in (-1, 0, 10_000, 10_001)]
+    assert_rows(devices.ingest_delays(frame(spark, "device_events", rows)), [(at(0), None, 4, 1, 1, 0, 10_001, 10_001)])
