@@ -43,7 +43,7 @@ def start_dedup(spark: SparkSession, settings: JobSettings, key: str = "eventid"
             unidentified.append(batch.where(F.isnull(key)), batch_id)
 
     with session_settings(spark, STATE_ON_DISK):
-        return job.start(land, first_copies)
+        return job.start(land, first_copies, stateful=True)
 
 
 def _thinned(rows: DataFrame, key: str) -> DataFrame:

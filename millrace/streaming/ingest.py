@@ -5,7 +5,7 @@ apply, ``quarantine`` (records that do not fit the declared schema) and ``metric
 """
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,13 +24,11 @@ from millrace.session import cached
 from millrace.sinks.formats import CSV, JSON, PARQUET, Format
 from millrace.sources.catalog import declared_payload_schema
 from millrace.streaming.inferred import start_inferred_copy
-from millrace.streaming.job import EVENTS, QUARANTINE, JobSettings, StreamJob
+from millrace.streaming.job import EVENTS, QUARANTINE, JobSettings, StreamJob, Transform
 from millrace.streaming.progress import METRICS, batch_samples
 
 NESTED_COPY = "nested"
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class IngestOptions:

@@ -24,6 +24,8 @@ LATEST = "latest"
 EVENTS = "events"
 QUARANTINE = "quarantine"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class JobSettings:
@@ -55,27 +57,32 @@ class JobSettings:
 
 
 class StreamJob:
-    """One consumer of a table. Creating it fixes its start position in the checkpoint, unless one is there."""
+    """One consumer of a table, identified across restarts by an id in its checkpoint."""
 
     def __init__(self, spark: SparkSession, settings: JobSettings):
         self.spark = spark
         self.settings = settings
         self._checkpoint = Folder(spark, settings.checkpoint)
-        self.consumer_id: str = self._checkpoint.read_note("consumer") or self._subscribe()
+        self.consumer_id: str = self._checkpoint.read_note("consumer") or uuid4().hex
 
     def sink(self, name: str, file_format: Format, partition_keys: Sequence[str] = ()) -> FileSink:
         """A folder below the job's output that takes each of its batches once."""
         return FileSink(self.spark, f"{self.settings.output}/{name}", file_format, partition_keys, self.consumer_id)
 
-    def start(self, handle: BatchHandler, prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    def start(self, handle: BatchHandler, prepare: Transform | None = None, stateful: bool = False) -> StreamingQuery:
         """Hand each batch and its number to ``handle``. After a crash the last batch comes again, unchanged.
 
         ``prepare`` transforms the stream before it is cut into batches. Filters and projections reach the scan only
-        from there, and only there can an operator keep state.
+        from there, and only there can an operator keep state, in which case the job must be started as ``stateful``.
         """
         settings = self.settings
         if prepare and settings.max_records_per_shard:
             raise ValueError("max_records_per_shard applies only to jobs that read raw records")
+        if not self._checkpoint.exists("consumer"):
+            if settings.start == LATEST:
+                self._skip_backlog(prepare if stateful else None)
+            self._checkpoint.write_note("consumer", self.consumer_id)
+
         if settings.max_bytes_per_batch:
             stream = stream_by_name(self.spark, settings.table, maxBytesPerTrigger=str(settings.max_bytes_per_batch))
         else:
@@ -86,14 +93,17 @@ class StreamJob:
         with session_settings(self.spark, WIDE_ROWS):
             return self._writer(prepare(stream) if prepare else stream, capped).trigger(**trigger).start()
 
-    def _subscribe(self) -> str:
-        if self.settings.start == LATEST:
-            # A batch that nobody reads costs one listing, and leaves the backlog marked as consumed.
-            skip = self._writer(stream_by_name(self.spark, self.settings.table), lambda batch, batch_id: None)
-            skip.trigger(availableNow=True).start().awaitTermination()
-        consumer_id = uuid4().hex
-        self._checkpoint.write_note("consumer", consumer_id)
-        return consumer_id
+    def _skip_backlog(self, with_state: Transform | None) -> None:
+        """Mark all that is waiting as consumed, by a batch that nobody reads. That costs one listing.
+
+        An operator with state must commit a version of it for every batch, so it is run on none of the files.
+        """
+        stream = stream_by_name(self.spark, self.settings.table)
+        if with_state:
+            skip = self._writer(with_state(stream.where("_metadata.file_size < 0")), lambda batch, _: batch.count())
+        else:
+            skip = self._writer(stream, lambda batch, _: None)
+        skip.trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self, stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
         # A session refuses two queries of one name, and two consumers may well be the same kind of job.

@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from uuid import uuid4
@@ -86,6 +87,7 @@ class Feed:
         self._name = name
         self._folder = Path(folder)
         self._files = 0
+        self._opened = time.time()
         self.location = self._folder / "input"
         self.output = self._folder / "output"
         self.table = f"feed_{uuid4().hex}"
@@ -96,7 +98,7 @@ class Feed:
         self._files += 1
         hidden = self.location / f".{self._files}"
         pq.write_table(arrow_table(self._name, rows), hidden)
-        os.utime(hidden, (at(self._files).timestamp(),) * 2)
+        os.utime(hidden, (self._opened + self._files,) * 2)
         hidden.rename(self.location / f"{self._files}.parquet")
 
     def settings(self, **overrides):

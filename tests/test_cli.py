@@ -4,11 +4,12 @@ import pytest
 
 from millrace import cli
 from millrace.sinks.tables import Table
-from tests.builders import START_MS, Feed, data_files, records_of, stream_sample
+from millrace.sources.tables import read_table
+from tests.builders import START, START_MS, Feed, data_files, records_of, stream_sample
 from tests.compare import rows_of
 
 INPUT = {
-    "stream_records": records_of([{"eventId": "a", "eventType": "error", "timestamp": START_MS, "tags": [1]}]),
+    "stream_records": records_of([{"eventId": "a", "eventType": "error", "timestamp": START_MS, "tags": [1]}] * 2),
     "device_events": [{"eventid": "a", "udid": "d", "timestamp": START_MS}],
     "metric_samples": [stream_sample("s", "read_lag_ms", second, 1e6) for second in (0, 60)],
 }
@@ -22,20 +23,23 @@ INPUT = {
         ("copy", "stream_records", "events"),
         ("copy --infer-schema", "stream_records", "events"),
         ("fan-out --routes error", "stream_records", "events/route=error"),
-        ("relationalize", "stream_records", "tables"),
+        ("fan-out --routes error --partition-keys day", "stream_records", "events/route=error/day=29"),
+        ("flatten --partition-keys appdata.name --show-batches --report-progress", "device_events", "events"),
+        ("relationalize --max-records-per-shard 1", "stream_records", "tables"),
         ("raw-copy", "stream_records", "records"),
-        ("dedup", "device_events", "events"),
+        ("dedup --max-bytes-per-batch 1", "device_events", "events"),
         ("summarize device-state", "device_events", "data"),
         ("lag-alarms", "metric_samples", "alarms"),
     ],
 )
-def test_each_streaming_command_registers_its_input_and_writes(spark, tmp_path, command, layout, written):
+def test_each_streaming_command_skips_the_backlog_and_lands_what_follows(spark, tmp_path, command, layout, written):
     feed = Feed(spark, tmp_path, layout)
-    feed.send(INPUT[layout])
     source = f"--table new_{feed.table} --location {feed.location} --layout {layout}"
-    job = f"--name job --output {feed.output} --checkpoint {tmp_path}/checkpoint --start earliest --once"
-    cli.main(f"{command} {source} {job}".split(), spark)
-    assert data_files(feed.output / written)
+    job = f"--name job --output {feed.output} --checkpoint {tmp_path}/checkpoint --once"
+    for is_backlog in (True, False):
+        feed.send(INPUT[layout])
+        cli.main(f"{command} {source} {job}".split(), spark)
+        assert bool(data_files(feed.output / written)) != is_backlog
 
 
 def test_landed_csv_compacts_to_the_same_table_as_a_backfill(spark, tmp_path):
@@ -60,6 +64,14 @@ def test_one_jobs_output_is_the_next_jobs_stream(spark, tmp_path):
     assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/dedup/events").select("eventid"))) == [("a",), ("b",)]
 
 
+def test_producer_logs_are_imported_as_a_table_of_load_runs(spark, tmp_path):
+    moment = "Thu Feb 29 12:00:00 UTC 2024"
+    (tmp_path / "log").write_text(f"Status: SUCCESS\nArgs: s here 60 5\nStart Time: {moment}\nEnd Time: {moment}\n")
+    cli.main(f"import-runs {tmp_path} --output {tmp_path}/load_runs.parquet".split(), spark)
+    runs = read_table(spark, str(tmp_path), "load_runs")
+    assert rows_of(runs.drop("producer")) == [("s", "here", 60, 5, "SUCCESS", START, START)]
+
+
 def test_validate_prints_the_count_of_each_verdict(spark, tmp_path, capsys):
     feed = Feed(spark, tmp_path, "stream_records")
     feed.send(records_of(["[]"]))

@@ -113,6 +113,13 @@ def test_a_merge_that_is_cut_short_can_be_run_again(spark, tmp_path):
     assert_rows(table.read(), [(0, 1), (1, 2), (2, 1)])
 
 
+def test_partial_summaries_are_not_passed_off_as_a_plain_table(spark, tmp_path):
+    for load in range(3):
+        Tally(spark, tmp_path).add(0, 1, load)
+    with pytest.raises(TypeError, match="partial summaries"):
+        Table(spark, tmp_path).read()
+
+
 def test_a_merge_leaves_untouched_buckets_alone(spark, tmp_path):
     table = Tally(spark, tmp_path, rewrite=True)
     table.add(0, 30, load=0)
