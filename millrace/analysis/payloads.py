@@ -1,5 +1,6 @@
 """What raw payloads really hold, compared with what was declared."""
 
+import json
 from collections.abc import Callable
 from functools import partial
 
@@ -10,9 +11,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.functions import json_walk
-from millrace.functions.paths import literal, quoted
-from millrace.functions.payloads import ascii_lower, member, object_keys, typed
-from millrace.operators.decode import accepted, decode, decode_schemaless, keep_rejected_payloads, rejected
+from millrace.functions.payloads import allow_repeated_keys, ascii_lower, member_texts, object_keys
+from millrace.operators.decode import as_variants, decode, find_objects, keep_rejected_payloads, rejected
 from millrace.operators.flatten import require_distinct
 from millrace.operators.spread import spread
 from millrace.schema import EVENT
@@ -36,27 +36,33 @@ def validate(records: DataFrame, output: str, schema: StructType = EVENT) -> Dat
     return verdicts.read()
 
 
-def normalize_key_case(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
-    """Decode each JSON object, matching its top-level keys to the declared ones in any ASCII letter case.
+def respell_keys(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
+    """Amend each payload so that decoding finds the top-level keys that were sent in another ASCII letter case.
 
-    Of several spellings the declared one wins, else the first in code point order. Columns get lower-case names,
-    ill-typed values become null, and ``respelled`` counts the keys that matched only by ignoring case.
+    Their values are repeated under the declared spelling at the front of the object. As the last of a repeated key
+    counts, a key that was also sent as declared wins, and otherwise the spelling that sorts first. The added column
+    ``respelled`` counts such keys; the many payloads without any are left as they are.
     """
     require_distinct(schema.names)
+    allow_repeated_keys(records.sparkSession)
     lowered = [name.lower() for name in schema.names]
-    objects = accepted(decode_schemaless(spread(records, "seq_no")))
-    other_keys = F.array_except(object_keys(F.col("decoded")), F.lit(schema.names))
-    spellings = F.sort_array(F.filter(other_keys, lambda key: ascii_lower(key).isin(lowered)))
-    respelled = objects.select("seq_no", "decoded", spellings.alias("spellings"))
+    declared = F.map_from_arrays(F.lit(lowered), F.lit([f"{json.dumps(name)}:" for name in schema.names]))
 
-    def value_for(name: str) -> str:
-        spelling = f"get(filter(spellings, key -> lower(key) = {literal(name.lower())}), 0)"
-        fallback = f"if(size(spellings) > 0, try_variant_get(decoded, concat('$[\"', {spelling}, '\"]')), null)"
-        return f"coalesce({member('decoded', name)}, {fallback}) AS {quoted(name.lower())}"
+    def is_respelled(key: Column) -> Column:
+        return ~key.isin(schema.names) & ascii_lower(key).isin(lowered)
 
-    values = respelled.selectExpr("seq_no", "size(spellings) AS respelled", *map(value_for, schema.names))
-    columns = (typed(quoted(name), field.dataType).alias(name) for name, field in zip(lowered, schema))
-    return values.select("seq_no", *columns, "respelled")
+    def as_declared(entry: Column) -> Column:
+        text = F.concat(declared[ascii_lower(entry.key)], entry.value, F.lit(","))
+        return F.struct(entry.key, text.alias("text"))
+
+    entries = F.map_entries(member_texts(F.col("payload")))
+    repeats = F.transform(F.filter(entries, lambda entry: is_respelled(entry.key)), as_declared)
+    front = F.array_join(F.sort_array(repeats, asc=False)["text"], "")
+    amended = F.overlay("payload", front, F.instr("payload", "{") + 1, 0)
+
+    respelled = F.array_size(F.array_distinct(F.filter(F.json_object_keys("payload"), is_respelled)))
+    counted = records.withColumn("respelled", respelled)
+    return counted.withColumn("payload", F.coalesce(F.when(F.col("respelled") > 0, amended), "payload"))
 
 
 def path_profile(records: DataFrame) -> DataFrame:
@@ -87,16 +93,18 @@ def schema_drift(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
 
     ``kind`` tells a 'new' key from a 'case_variant' of a declared one.
     """
-    places, case_variant = [], F.lit(False)
+    places, is_declared, case_variant = [], F.lit(False), F.lit(False)
     for path, keys in _declared_keys(schema).items():
-        parent = F.lit(".".join(path) or TOP_LEVEL)
-        places += [parent, F.array_except(object_keys(F.expr(member("decoded", *path))), F.lit(sorted(keys)))]
+        parent = ".".join(path) or TOP_LEVEL
+        places.append(F.struct(F.lit(parent).alias("parent"), object_keys("decoded", *path).alias("keys")))
+        is_declared |= (F.col("parent") == parent) & F.col("key_name").isin(keys)
         case_variant |= (F.col("parent") == parent) & ascii_lower(F.col("key_name")).isin([k.lower() for k in keys])
 
-    objects = accepted(decode_schemaless(spread(records, "seq_no")))
-    by_place = objects.select("partition_key", "arrival_ts", F.explode(F.create_map(*places)).alias("parent", "keys"))
+    objects = as_variants(find_objects(spread(records, "seq_no")))
     return (
-        by_place.withColumn("key_name", F.explode("keys"))
+        objects.select("partition_key", "arrival_ts", F.inline(F.array(*places)))
+        .withColumn("key_name", F.explode("keys"))
+        .where(~is_declared)
         .groupBy("parent", "key_name")
         .agg(
             F.when(case_variant, "case_variant").otherwise("new").alias("kind"),

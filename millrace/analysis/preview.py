@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.decode import accepted, decode, decode_schemaless
+from millrace.operators.decode import accepted, as_variants, decode, find_objects
 from millrace.operators.flatten import lower_case_columns
 from millrace.operators.inference import infer_schema
 
@@ -41,4 +41,4 @@ def show_batch(title: str, events: DataFrame, records: DataFrame | None = None)
     with redirect_stdout(sys.stderr):
         events.show(PREVIEW_ROWS)
     if records is not None:
-        show_schema(f"{title}: inferred schema", infer_schema(decode_schemaless(records)))
+        show_schema(f"{title}: inferred schema", infer_schema(as_variants(find_objects(records))))

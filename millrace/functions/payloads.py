@@ -37,11 +37,12 @@ def parse_framed(payload: Column, schema: StructType) -> Column:
     return F.from_json(text, frame, _STANDARD_JSON)
 
 
-def unframe(framed: Column) -> Column:
+def unframe(framed: Column, schema: StructType) -> Column:
     """The parsed struct if the payload was exactly one object and every value fitted, else null."""
     elements = framed[_MARKER]
-    intact = framed["error"].isNull() & F.get(elements, 1)[_MARKER]
-    return F.when(intact, F.get(elements, 0).dropFields(_MARKER))
+    value = F.get(elements, 0)
+    intact = framed["error"].isNull() & F.get(elements, 1)[_MARKER] & value.isNotNull()
+    return F.when(intact, value.dropFields(_MARKER) if schema.fields else F.struct())
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -80,9 +81,23 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<>").isNotNull()
 
 
-def object_keys(value: Column) -> Column:
-    """The keys of a variant object, null for any other value. The target type spares copying the members."""
-    return F.map_keys(value.try_cast("map<string, struct<>>"))
+def object_keys(value: str, *path: str) -> Column:
+    """The keys of the object below ``path`` in the variant ``value``, if there is one. Its members are not copied."""
+    return F.map_keys(F.expr(member(value, *path, as_type="map<string, struct<>>")))
+
+
+def member_texts(payload: Column) -> Column:
+    """A map from each top-level key to its value as JSON text; null unless the payload is exactly one object.
+
+    The variant parser quotes strings and takes the last of a repeated key, but prints ``7.0`` as ``7``. The wording of
+    the schema parser is therefore preferred wherever it says the same.
+    """
+
+    def text(key: Column, value: Column, wording: Column) -> Column:
+        return F.when(F.to_json(F.try_parse_json(wording)) == F.to_json(value), wording).otherwise(F.to_json(value))
+
+    values = single_value(parse_values(payload)).try_cast("map<string, variant>")
+    return F.map_zip_with(values, F.from_json(payload, "map<string, string>"), text)
 
 
 def ascii_lower(text: Column) -> Column:
@@ -90,10 +105,10 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def member(value: str, *path: str) -> str:
+def member(value: str, *path: str, as_type: str = "variant") -> str:
     """The SQL expression for what the variant ``value`` holds below the given keys; null where there is nothing."""
     steps = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in path)
-    return f"try_variant_get({value}, {literal('$' + steps)})" if path else value
+    return f"try_variant_get({value}, {literal('$' + steps)}, {literal(as_type)})"
 
 
 def typed(value: str, data_type: DataType, unquote: bool = False) -> Column:

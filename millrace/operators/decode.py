@@ -44,29 +44,26 @@ def decode_leniently(records: DataFrame, schema: StructType) -> DataFrame:
 
 def decode_inferred(records: DataFrame, schema: StructType) -> DataFrame:
     """Add ``decoded`` to records that hold JSON objects, under a schema that was inferred from those objects."""
-    if not schema.fields:
-        return records.withColumn("decoded", F.struct())
     decoded = F.coalesce("_fitted", F.col("_value").try_cast(schema))
     return _computed_once(_parse(records, schema), records.columns, decoded=decoded)
 
 
-def decode_schemaless(records: DataFrame) -> DataFrame:
-    """Like :func:`decode` without a schema: any single JSON object is 'ok', and ``decoded`` is a variant."""
-    value = F.col("_value")
-    return _computed_once(
-        _with_value(records, F.col("payload")),
-        records.columns,
-        verdict=_shape_verdict(value),
-        bad_fields=F.lit(None).cast("string"),
-        decoded=F.when(payloads.is_object(value), value),
-    )
+def find_objects(records: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """Like :func:`decode` without a schema, and so without ``decoded``: any single JSON object is 'ok'.
+
+    One that nests more than ``max_depth`` levels gets the verdict 'too_deep'.
+    """
+    judged = decode(records, StructType()).drop("decoded")
+    if max_depth is None:
+        return judged
+    too_deep = (F.col("verdict") == OK) & payloads.is_nested_deeper(F.col("payload"), max_depth)
+    return judged.withColumn("verdict", F.when(too_deep, "too_deep").otherwise(F.col("verdict")))
 
 
-def reject_deeper_than(judged: DataFrame, levels: int) -> DataFrame:
-    """Turn away accepted records that nest more than ``levels`` deep, with the verdict 'too_deep'."""
-    too_deep = (F.col("verdict") == OK) & payloads.is_nested_deeper(F.col("payload"), levels)
-    marked = judged.withColumn("verdict", F.when(too_deep, "too_deep").otherwise(F.col("verdict")))
-    return marked.withColumn("decoded", F.when(F.col("verdict") == OK, F.col("decoded")))
+def as_variants(judged: DataFrame) -> DataFrame:
+    """The accepted records, with all that their payload holds as the variant ``decoded``."""
+    payloads.allow_repeated_keys(judged.sparkSession)
+    return accepted(judged).withColumn("decoded", F.try_parse_json("payload"))
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -90,14 +87,10 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 def _parse(records: DataFrame, schema: StructType) -> DataFrame:
     """Add ``_fitted``, the payload under ``schema``, and where that is null ``_value``, the payload as a variant."""
-    framed = records.withColumn("_framed", payloads.parse_framed(F.col("payload"), schema))
-    fitted = framed.withColumn("_fitted", payloads.unframe(F.col("_framed")))
-    return _with_value(fitted, F.when(F.isnull("_fitted"), F.col("payload")))
-
-
-def _with_value(records: DataFrame, payload: Column) -> DataFrame:
     payloads.allow_repeated_keys(records.sparkSession)
-    values = records.withColumn("_values", payloads.parse_values(payload))
+    framed = records.withColumn("_framed", payloads.parse_framed(F.col("payload"), schema))
+    fitted = framed.withColumn("_fitted", payloads.unframe(F.col("_framed"), schema))
+    values = fitted.withColumn("_values", payloads.parse_values(F.when(F.isnull("_fitted"), F.col("payload"))))
     return values.withColumn("_value", payloads.single_value(F.col("_values")))
 
 

@@ -1,7 +1,7 @@
 """Queries that look into the raw payloads: their faults, their real schema, and the arrays that they carry."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from millrace.analysis import payloads, preview
 from millrace.analysis.repair import repair
@@ -13,6 +13,8 @@ from millrace.schema import BIGINT, DOUBLE, EVENT, STRING, struct
 from millrace.session import work_folder
 from millrace.sources.tables import read_table
 
+IDENTITY = StructType([EVENT[key] for key in ("eventId", "eventType", "udid", "deviceBrand", "appData", "userId")])
+
 # What version 3 clients tell about a viewing session, beyond the declared schema.
 SESSION_DETAILS = struct(
     eventId=STRING,
@@ -48,7 +50,9 @@ def normalize_key_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Strict decoding would accept ``EventId`` as an undeclared key and leave ``eventid`` null.
     """
-    return payloads.normalize_key_case(_records(spark, data_dir)).selectExpr(
+    respelled = payloads.respell_keys(spread(_records(spark, data_dir), "seq_no"))
+    events = lower_case_columns(decode_leniently(respelled, IDENTITY).select("seq_no", "respelled", "decoded.*"))
+    return events.selectExpr(
         "seq_no", "eventid", "eventtype", "udid", "devicebrand", "appdata.name AS appdata_name", "userid", "respelled"
     )
 

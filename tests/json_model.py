@@ -73,6 +73,10 @@ HAND_PICKED = [
     '{"external\u212aey":"kelvin","EXTERNALKEY":"ascii","udİd":"dotted"," udid":"padded"}',
     '{"UDID":"upper","Udid":"title","udiD":"last"}',
     '{"udid":null,"UDID":"loses to an explicit null"}',
+    '{"USERID":7.0,"Event":{"bitrate":2.0},"HHID":"12"}',
+    '{"UDID":{"z":1.0,"a":"12"}}',
+    '{"USERID":1,"USERID":2,"UDID":"\\"x\\""} ',
+    '{"UDID":"first"}{"UDID":"second"}',
     '{"a.b":1,"a":{"b":"same path"},"c[]":true,"c":[false]}',
     '{"":{"":[[],{}]},"~/":0}',
     '{"deep":' + "[" * 120 + "1" + "]" * 120 + "}",

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from millrace.analysis import payloads
+from millrace.operators.decode import decode_leniently
 from millrace.plans.payloads import preview_events
 from millrace.schema import EVENT
 from millrace.sinks.tables import Table
@@ -53,7 +54,8 @@ def test_top_level_keys_match_in_any_ascii_case(records):
             respelled += len(others)
         return *values, respelled
 
-    assert_rows(payloads.normalize_key_case(records), [(n, *expected(root)) for n, root in OBJECTS.items()])
+    decoded = decode_leniently(payloads.respell_keys(records), EVENT).select("seq_no", "decoded.*", "respelled")
+    assert_rows(decoded, [(n, *expected(root)) for n, root in OBJECTS.items()])
 
 
 def test_path_profile_lists_every_path_at_any_depth(records):
