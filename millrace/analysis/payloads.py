@@ -1,6 +1,5 @@
 """What raw payloads really hold, compared with what was declared."""
 
-import json
 from collections.abc import Callable
 from functools import partial
 
@@ -11,9 +10,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.functions import json_walk
-from millrace.functions.payloads import allow_repeated_keys, ascii_lower, member_texts, object_keys
+from millrace.functions.payloads import ascii_lower, object_keys
 from millrace.operators.decode import as_variants, decode, find_objects, keep_rejected_payloads, rejected
-from millrace.operators.flatten import require_distinct
 from millrace.operators.spread import spread
 from millrace.schema import EVENT
 from millrace.session import cached
@@ -36,35 +34,6 @@ def validate(records: DataFrame, output: str, schema: StructType = EVENT) -> Dat
     return verdicts.read()
 
 
-def respell_keys(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
-    """Amend each payload so that decoding finds the top-level keys that were sent in another ASCII letter case.
-
-    Their values are repeated under the declared spelling at the front of the object. As the last of a repeated key
-    counts, a key that was also sent as declared wins, and otherwise the spelling that sorts first. The added column
-    ``respelled`` counts such keys; the many payloads without any are left as they are.
-    """
-    require_distinct(schema.names)
-    allow_repeated_keys(records.sparkSession)
-    lowered = [name.lower() for name in schema.names]
-    declared = F.map_from_arrays(F.lit(lowered), F.lit([f"{json.dumps(name)}:" for name in schema.names]))
-
-    def is_respelled(key: Column) -> Column:
-        return ~key.isin(schema.names) & ascii_lower(key).isin(lowered)
-
-    def as_declared(entry: Column) -> Column:
-        text = F.concat(declared[ascii_lower(entry.key)], entry.value, F.lit(","))
-        return F.struct(entry.key, text.alias("text"))
-
-    entries = F.map_entries(member_texts(F.col("payload")))
-    repeats = F.transform(F.filter(entries, lambda entry: is_respelled(entry.key)), as_declared)
-    front = F.array_join(F.sort_array(repeats, asc=False)["text"], "")
-    amended = F.overlay("payload", front, F.instr("payload", "{") + 1, 0)
-
-    respelled = F.array_size(F.array_distinct(F.filter(F.json_object_keys("payload"), is_respelled)))
-    counted = records.withColumn("respelled", respelled)
-    return counted.withColumn("payload", F.coalesce(F.when(F.col("respelled") > 0, amended), "payload"))
-
-
 def path_profile(records: DataFrame) -> DataFrame:
     """One merged schema of all JSON objects: each path at any depth, its type, and how many records use it."""
     counts = _walk(records, json_walk.count_paths, json_walk.PATH_COUNTS)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace import archive
 from millrace.analysis.dashboard import publish_dashboard
 from millrace.analysis.payloads import validate
+from millrace.limits import LAG_LIMIT_MS
 from millrace.plans import health, payloads, traffic, trials, widgets
 from millrace.plans.support import queries_in
 from millrace.schema import EVENT, TABLES
@@ -93,7 +94,7 @@ def _dedup(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def _lag_alarms(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of raised and cleared lag alarms current."""
-    return alarms.start_lag_alarms(spark, _pick(JobSettings, args))
+    return alarms.start_lag_alarms(spark, _pick(JobSettings, args), args.lag_limit_ms)
 
 
 def _summarize(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -152,8 +153,9 @@ def _parser() -> ArgumentParser:
     command(_route, source, job, options).add_argument("--event-types", required=True, help="comma-separated")
     command(_copy, source, job, options).add_argument("--infer-schema", action="store_true")
     command(_fan_out, source, job, options).add_argument("--routes", nargs="+", required=True, metavar="TYPE")
-    for run in (_relationalize, _raw_copy, _dedup, _lag_alarms):
+    for run in (_relationalize, _raw_copy, _dedup):
         command(run, source, job)
+    command(_lag_alarms, source, job).add_argument("--lag-limit-ms", type=float, default=LAG_LIMIT_MS)
     command(_summarize, source, job).add_argument("summary", choices=SUMMARIES)
     command(_validate, source)
     command(_backfill, source).add_argument("--separator", default="_")
@@ -199,12 +201,14 @@ def _job_arguments() -> ArgumentParser:
     group.add_argument("--once", action="store_true", help="work off what is waiting, then stop")
     for cap in ("--max-files-per-batch", "--max-bytes-per-batch", "--max-records-per-shard"):
         group.add_argument(cap, type=int, metavar="N")
+    group.add_argument("--source-option", dest="source_options", action="append", nargs=2, metavar=("KEY", "VALUE"))
     return group
 
 
 def _ingest_arguments() -> ArgumentParser:
     group = ArgumentParser(add_help=False)
     group.add_argument("--partition-keys", nargs="+", metavar="KEY", help="columns, or year, month, day and hour")
+    group.add_argument("--any-key-case", action="store_true", help="match top-level keys in any letter case")
     group.add_argument("--report-progress", action="store_true", help="store each batch's rows and duration")
     group.add_argument("--show-batches", action="store_true", help="print each batch's schema and three rows")
     return group

@@ -8,6 +8,7 @@ from millrace.analysis.repair import repair
 from millrace.operators.decode import decode, decode_leniently, rejected
 from millrace.operators.flatten import lower_case_columns
 from millrace.operators.relationalize import ELEMENT, ROOT, relationalize
+from millrace.operators.respell import respell_keys
 from millrace.operators.spread import spread
 from millrace.schema import BIGINT, DOUBLE, EVENT, STRING, struct
 from millrace.session import work_folder
@@ -50,7 +51,7 @@ def normalize_key_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Strict decoding would accept ``EventId`` as an undeclared key and leave ``eventid`` null.
     """
-    respelled = payloads.respell_keys(spread(_records(spark, data_dir), "seq_no"))
+    respelled = respell_keys(spread(_records(spark, data_dir), "seq_no"), EVENT)
     events = lower_case_columns(decode_leniently(respelled, IDENTITY).select("seq_no", "respelled", "decoded.*"))
     return events.selectExpr(
         "seq_no", "eventid", "eventtype", "udid", "devicebrand", "appdata.name AS appdata_name", "userid", "respelled"

@@ -1,5 +1,7 @@
 """A consumer-lag alarm for each stream that neither flaps on single minutes nor is misled by late samples."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,22 +31,26 @@ class LagPeaks(MergeTable):
         return time_bucket("period_start", DAY_S)
 
 
-def start_lag_alarms(spark: SparkSession, settings: JobSettings) -> StreamingQuery:
+def start_lag_alarms(spark: SparkSession, settings: JobSettings, lag_limit_ms: float = LAG_LIMIT_MS) -> StreamingQuery:
     """Keep a table of each stream's changes between 'OK' and 'ALARM' current.
 
     A late sample can add or withdraw a change, and with it those that follow. To get that right without going through
     all history, the days that a batch touched are reduced to their decisive periods, and the changes are derived
     from the decisive periods of all days: two rows for a quiet day of a stream instead of 1,440.
+
+    Which periods are decisive depends on the limit, so the first batch of each run works them out for all days.
     """
     job = StreamJob(spark, settings)
     peaks = LagPeaks(spark, f"{settings.output}/peaks")
     decisive = Table(spark, f"{settings.output}/decisive")
     alarms = alarm_table(spark, settings.output)
+    batches = count()
 
     def update(batch: DataFrame, batch_id: int) -> None:
         peaks.merge(batch, job.consumer_id, batch_id)
-        decisive.replace_buckets(decisive_periods(peaks.read_changed()), peaks.bucket())
-        alarms.replace(state_changes(decisive.read()))
+        days = peaks.read() if next(batches) == 0 else peaks.read_changed()
+        decisive.replace_buckets(decisive_periods(days, lag_limit_ms), peaks.bucket())
+        alarms.replace(state_changes(decisive.read(), lag_limit_ms))
 
     return job.start(update, peaks.prepare)
 
@@ -53,24 +59,22 @@ def alarm_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/alarms", ALARMS_SCHEMA)
 
 
-def state_changes(peaks: DataFrame) -> DataFrame:
+def state_changes(peaks: DataFrame, lag_limit_ms: float) -> DataFrame:
     """The periods at which a stream's state changes: the second high, or the second low, in succession.
 
     Streams start as 'OK'. Periods without samples are skipped.
     """
+    high = F.col("read_lag_ms") > lag_limit_ms
     in_order = Window.partitionBy("stream_name").orderBy("period_start")
-    state = F.when(_is_high() == F.lag(_is_high()).over(in_order), F.when(_is_high(), "ALARM").otherwise("OK"))
+    state = F.when(high == F.lag(high).over(in_order), F.when(high, "ALARM").otherwise("OK"))
     confirmed = peaks.withColumn("state", state).where(F.isnotnull("state"))
     changed = confirmed.withColumn("changed", F.col("state") != F.lag("state", default="OK").over(in_order))
     return changed.where("changed").select("stream_name", "period_start", "state", "read_lag_ms")
 
 
-def decisive_periods(peaks: DataFrame) -> DataFrame:
+def decisive_periods(peaks: DataFrame, lag_limit_ms: float) -> DataFrame:
     """The first two periods of each run of high or low periods within a day. Later ones cannot change the state."""
+    high = F.col("read_lag_ms") > lag_limit_ms
     in_day = Window.partitionBy("stream_name", period_index("period_start", DAY_S)).orderBy("period_start")
-    like_previous = [_is_high().eqNullSafe(F.lag(_is_high(), back).over(in_day)) for back in (1, 2)]
+    like_previous = [high.eqNullSafe(F.lag(high, back).over(in_day)) for back in (1, 2)]
     return peaks.withColumn("settled", like_previous[0] & like_previous[1]).where(~F.col("settled")).drop("settled")
-
-
-def _is_high() -> Column:
-    return F.col("read_lag_ms") > LAG_LIMIT_MS

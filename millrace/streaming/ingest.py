@@ -18,6 +18,7 @@ from millrace.functions.clock import time_parts
 from millrace.functions.paths import quoted
 from millrace.operators.decode import decode, decoded_events, keep_rejected_payloads, rejected
 from millrace.operators.flatten import flatten
+from millrace.operators.respell import decode_in_any_case
 from millrace.operators.routing import route_event_types, route_of
 from millrace.operators.spread import spread
 from millrace.session import cached
@@ -36,11 +37,13 @@ class IngestOptions:
 
     ``partition_keys`` are output columns, or 'year', 'month', 'day' and 'hour' of the event's own timestamp, which
     unlike the wall clock sends a replayed event to the same folder. Without keys all files go to one folder.
+    ``any_key_case`` also reads top-level keys that differ from the declared ones in letter case.
     ``report_progress`` stores each batch's row counts and duration as metric samples.
     ``show_batches`` prints each batch's schema, three of its rows, and the schema that its payloads really have.
     """
 
     partition_keys: Sequence[str] = ()
+    any_key_case: bool = False
     report_progress: bool = False
     show_batches: bool = False
 
@@ -78,7 +81,7 @@ def start_copy(
     if not infer_schema:
         return _start(spark, settings, options, _unchanged, _Output(EVENTS, JSON, _unchanged, options.partition_keys))
     if options != DEFAULTS:
-        raise ValueError("partition keys, progress reports and previews need a declared schema")
+        raise ValueError("ingest options apply only under a declared schema")
     return start_inferred_copy(spark, settings)
 
 
@@ -105,13 +108,14 @@ def _start(
     job = StreamJob(spark, settings)
     payload_schema = declared_payload_schema(spark, settings.table)
     is_raw = payload_schema is not None
+    judge = decode_in_any_case if options.any_key_case else decode
     sinks = [job.sink(output.folder, output.file_format, output.partition_keys) for output in outputs]
     quarantine, metrics = job.sink(QUARANTINE, PARQUET), job.sink(METRICS, PARQUET)
     held = cached if is_raw or len(outputs) > 1 or options.report_progress or options.show_batches else nullcontext
 
     def land(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        rows = keep_rejected_payloads(decode(spread(batch, "seq_no"), payload_schema)) if is_raw else batch
+        rows = keep_rejected_payloads(judge(spread(batch, "seq_no"), payload_schema)) if is_raw else batch
         with held(rows):
             events = decoded_events(rows) if is_raw else rows
             if options.show_batches:

@@ -1,7 +1,7 @@
 """What every streaming job shares: its settings, where it starts, and how its batches are cut and numbered."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,7 @@ class JobSettings:
     ``start`` is where a job without a checkpoint begins: at the 'earliest' record, or after the 'latest'.
     With ``once`` the job works off what is waiting and stops; otherwise it starts a batch every ``interval``.
     ``max_bytes_per_batch`` takes the place of ``max_files_per_batch``. ``max_records_per_shard`` applies to raw
-    records, and holds even if a single file has more.
+    records, and holds even if a single file has more. ``source_options`` go to Spark's source as they are.
     """
 
     name: str
@@ -47,6 +47,7 @@ class JobSettings:
     max_files_per_batch: int = 1000
     max_bytes_per_batch: int | None = None
     max_records_per_shard: int | None = None
+    source_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.start not in (EARLIEST, LATEST):
@@ -84,9 +85,9 @@ class StreamJob:
             self._checkpoint.write_note("consumer", self.consumer_id)
 
         if settings.max_bytes_per_batch:
-            stream = stream_by_name(self.spark, settings.table, maxBytesPerTrigger=str(settings.max_bytes_per_batch))
+            stream = self._open(maxBytesPerTrigger=str(settings.max_bytes_per_batch))
         else:
-            stream = stream_by_name(self.spark, settings.table, maxFilesPerTrigger=str(settings.max_files_per_batch))
+            stream = self._open(maxFilesPerTrigger=str(settings.max_files_per_batch))
         capped = ShardCap(self._checkpoint, settings.max_records_per_shard, handle)
         trigger = {"availableNow": True} if settings.once else {"processingTime": settings.interval}
         # A query runs in its own copy of the session, which keeps these settings.
@@ -98,13 +99,16 @@ class StreamJob:
 
         An operator with state must commit a version of it for every batch, so it is run on none of the files.
         """
-        stream = stream_by_name(self.spark, self.settings.table)
+        stream = self._open()
         if with_state:
             skip = self._writer(with_state(stream.where("_metadata.file_size < 0")), lambda batch, _: batch.count())
         else:
             skip = self._writer(stream, lambda batch, _: None)
         skip.trigger(availableNow=True).start().awaitTermination()
 
+    def _open(self, **caps: str) -> DataFrame:
+        return stream_by_name(self.spark, self.settings.table, **dict(self.settings.source_options, **caps))
+
     def _writer(self, stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
         # A session refuses two queries of one name, and two consumers may well be the same kind of job.
         writer = stream.writeStream.queryName(f"{self.settings.name}-{uuid4().hex[:8]}").foreachBatch(handle)

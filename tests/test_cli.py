@@ -20,7 +20,7 @@ INPUT = {
     [
         ("flatten --partition-keys year month --max-records-per-shard 9", "stream_records", "events/year=2024/month=2"),
         ("route --event-types error,metric --report-progress", "stream_records", "metrics"),
-        ("copy", "stream_records", "events"),
+        ("copy --any-key-case --source-option maxFileAge 30d", "stream_records", "events"),
         ("copy --infer-schema", "stream_records", "events"),
         ("fan-out --routes error", "stream_records", "events/route=error"),
         ("fan-out --routes error --partition-keys day", "stream_records", "events/route=error/day=29"),
@@ -29,7 +29,7 @@ INPUT = {
         ("raw-copy", "stream_records", "records"),
         ("dedup --max-bytes-per-batch 1", "device_events", "events"),
         ("summarize device-state", "device_events", "data"),
-        ("lag-alarms", "metric_samples", "alarms"),
+        ("lag-alarms --lag-limit-ms 5", "metric_samples", "alarms"),
     ],
 )
 def test_each_streaming_command_skips_the_backlog_and_lands_what_follows(spark, tmp_path, command, layout, written):

@@ -93,6 +93,14 @@ def test_the_declared_schema_comes_from_the_catalog(spark, stream):
     assert [file.read_text() for file in data_files(stream.output / "events")] == ["reading.Volts\n230\n"]
 
 
+def test_keys_in_another_case_are_read_on_request_and_quarantined_as_sent(spark, stream):
+    stream.send(records_of(['{"EVENTID":"a"}', '{"UserID":"seven"}']))
+    start_flatten(spark, stream.settings(), IngestOptions(any_key_case=True)).awaitTermination()
+    assert landed_ids(spark, stream) == ["a"]
+    quarantine = read_quarantine(spark, stream.output)
+    assert_rows(quarantine.select("payload", "bad_fields"), [('{"UserID":"seven"}', "userId")])
+
+
 def test_route_writes_listed_types_once_per_entry_and_no_empty_files(spark, stream):
     stream.send(records_of([{"eventId": "dropped", "eventType": "other"}]))
     start_route(spark, stream.settings(), "error,metric,error,unseen").awaitTermination()

@@ -6,6 +6,7 @@ import pytest
 
 from millrace.analysis import payloads
 from millrace.operators.decode import decode_leniently
+from millrace.operators.respell import respell_keys
 from millrace.plans.payloads import preview_events
 from millrace.schema import EVENT
 from millrace.sinks.tables import Table
@@ -54,7 +55,7 @@ def test_top_level_keys_match_in_any_ascii_case(records):
             respelled += len(others)
         return *values, respelled
 
-    decoded = decode_leniently(payloads.respell_keys(records), EVENT).select("seq_no", "decoded.*", "respelled")
+    decoded = decode_leniently(respell_keys(records, EVENT), EVENT).select("seq_no", "decoded.*", "respelled")
     assert_rows(decoded, [(n, *expected(root)) for n, root in OBJECTS.items()])
 
 
