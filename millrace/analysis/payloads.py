@@ -11,13 +11,13 @@ from pyspark.sql.types import StructType
 
 from millrace.functions import json_walk
 from millrace.functions.payloads import ascii_lower, object_keys
-from millrace.operators.decode import as_variants, decode, find_objects, keep_rejected_payloads, rejected
+from millrace.operators.decode import OK, as_variants, decode, find_objects, rejected
 from millrace.operators.spread import spread
 from millrace.schema import EVENT
-from millrace.session import cached
 from millrace.sinks.tables import Table
 
 TOP_LEVEL = "$"
+REASON = ("verdict", "bad_fields")
 
 
 def validate(records: DataFrame, output: str, schema: StructType = EVENT) -> DataFrame:
@@ -28,10 +28,11 @@ def validate(records: DataFrame, output: str, schema: StructType = EVENT) -> Dat
     """
     verdicts, quarantine = (Table(records.sparkSession, f"{output}/{name}") for name in ("verdicts", "quarantine"))
     sized = spread(records, "seq_no").withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
-    with cached(keep_rejected_payloads(decode(sized, schema).drop("decoded"))) as judged:
-        verdicts.replace(judged.select("seq_no", "shard", "payload_bytes", "verdict", "bad_fields"))
-        quarantine.replace(rejected(judged))
-    return verdicts.read()
+    # Bad records ride along in the first table, so the payloads are parsed once and nothing has to be cached.
+    bad_record = F.when(F.col("verdict") != OK, F.struct(*records.columns)).alias("record")
+    verdicts.replace(decode(sized, schema).select("seq_no", "shard", "payload_bytes", *REASON, bad_record))
+    quarantine.replace(rejected(verdicts.read()).select("record.*", *REASON))
+    return verdicts.read().drop("record")
 
 
 def path_profile(records: DataFrame) -> DataFrame:

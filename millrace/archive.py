@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from millrace.operators.flatten import flat_schema, flatten_for_table, lower_case_columns
 from millrace.schema import TABLES
-from millrace.session import WIDE_ROWS, cached, session_settings
+from millrace.session import WIDE_ROWS, cut_lineage, session_settings
 from millrace.sinks.tables import Table
-from millrace.sources.landed_csv import split_records, typed_rows
+from millrace.sources.landed_csv import parse_records
 
 # Size the tasks of a rebalanced write by their bytes alone, however many cores are idle.
 LARGE_FILES = {
@@ -36,12 +36,12 @@ def compact_csv(files: DataFrame, output: str, schema: StructType = TABLES["devi
     """
     spark = files.sparkSession
     events, quarantine = (Table(spark, f"{output}/{name}") for name in ("events", "quarantine"))
-    header = flat_schema(schema)
     # All files begin with the same long header, so a leading hash spares the sort from comparing their text.
     originals = files.groupBy(F.xxhash64("content"), "content").agg(F.min("file_path").alias("file_path"))
-    with session_settings(spark, WIDE_ROWS), cached(split_records(originals, header)) as records:
-        quarantine.replace(records.where(F.isnotnull("problem")).select("file_path", "problem", "record"))
-        rows = typed_rows(records, header).toDF(*flat_schema(schema, "_").names)
-        with session_settings(spark, LARGE_FILES):
-            events.replace(lower_case_columns(rows).hint("rebalance"))
+    parsed = parse_records(originals, flat_schema(schema)).toDF(*flat_schema(schema, "_").names, "_damage")
+    with session_settings(spark, WIDE_ROWS):
+        records = cut_lineage(lower_case_columns(parsed))
+        quarantine.replace(records.where(F.isnotnull("_damage")).select("_damage.*"))
+    with session_settings(spark, WIDE_ROWS | LARGE_FILES):
+        events.replace(records.where(F.isnull("_damage")).drop("_damage").hint("rebalance"))
     return events.read()

@@ -20,8 +20,24 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def split_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """One row per non-empty ``record`` of each file, with its raw ``fields``, or else the ``problem`` that it has.
+def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
+    """One row per record of each file: the columns of the flat ``schema``, followed by ``damage``.
+
+    Missing columns, empty fields and unreadable numbers are null. ``damage`` is null for a sound record. For any
+    other it holds the ``file_path``, the ``problem`` and the ``record``, and the remaining columns mean nothing.
+    """
+    raw = (f"get(fields, positions[{index}]) AS {quoted(name)}" for index, name in enumerate(schema.names))
+    texts = (f"nullif({_unquoted(quoted(name))}, '') AS {quoted(name)}" for name in schema.names)
+    return (
+        _split(files, schema)
+        .selectExpr(*raw, "if(problem is null, null, struct(file_path, problem, record)) AS damage")
+        .selectExpr(*texts, "damage")
+        .selectExpr(*map(_converted, schema), "damage")
+    )
+
+
+def _split(files: DataFrame, schema: StructType) -> DataFrame:
+    """One row per non-empty ``record`` of each file, with its raw ``fields`` and any ``problem`` that it has.
 
     ``positions`` tells where the file's header puts each column of the flat ``schema``.
     """
@@ -38,13 +54,6 @@ def split_records(files: DataFrame, schema: StructType) -> DataFrame:
     return split.select("file_path", "record", "fields", "positions", problem.alias("problem"))
 
 
-def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
-    """The sound records under ``schema``. Missing columns, empty fields and unreadable numbers are null."""
-    raw = (f"get(fields, positions[{index}]) AS {quoted(name)}" for index, name in enumerate(schema.names))
-    texts = (f"nullif({_unquoted(quoted(name))}, '') AS {quoted(name)}" for name in schema.names)
-    return records.where(F.isnull("problem")).selectExpr(*raw).selectExpr(*texts).selectExpr(*map(_converted, schema))
-
-
 def _fields(record: str) -> str:
     return f"regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')})"
 
