@@ -122,3 +122,12 @@ def test_a_batch_that_exactly_fills_its_interval_is_no_overrun(spark):
 def test_an_event_is_late_only_beyond_one_interval(spark):
     rows = [{"timestamp": START_MS - delay, "ingestiontimestamp": START_MS} for delay in (-1, 0, 10_000, 10_001)]
     assert_rows(devices.ingest_delays(frame(spark, "device_events", rows)), [(at(0), None, 4, 1, 1, 0, 10_001, 10_001)])
+
+
+def test_totals_per_type_count_empty_text_but_not_null_structs(spark):
+    rows = [
+        {"udid": "a", "timestamp": 5, "event": {"action": "", "mediaId": 2}, "appdata": {"name": "app"}},
+        {"udid": "a", "timestamp": 9, "event": {"mediaId": 7}},
+        {},
+    ]
+    assert_rows(devices.event_type_totals(frame(spark, "device_events", rows)), [(None, 3, 1, 1, 1, 0, 7, 9)])
