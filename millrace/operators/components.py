@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import cut_lineage
+from millrace.session import Scratch, cut_lineage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,16 +15,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     reduced by a partial aggregate, and adaptive execution splits its share of the joins. It can do that only
     between two plain shuffles, which is one reason why the moves are stored before they are joined.
     """
-    moves = []
-    remaining = cut_lineage(_simplified(edges))
-    while not remaining.isEmpty():
-        moves.append(cut_lineage(_first_neighbours(remaining, seed=len(moves))))
-        remaining = cut_lineage(_simplified(_moved(_moved(remaining, "a", moves[-1]), "b", moves[-1])))
-
-    labels = moves.pop() if moves else remaining.toDF("node", "target")
-    for earlier in reversed(moves):
-        labels = _moved(earlier, "target", labels)
-    return labels.select("node", F.col("target").alias("component"))
+    with Scratch(edges.sparkSession) as scratch:
+        moves = []
+        remaining = scratch.store(_simplified(edges))
+        while not remaining.isEmpty():
+            moves.append(scratch.store(_first_neighbours(remaining, seed=len(moves))))
+            contracted = scratch.store(_simplified(_moved(_moved(remaining, "a", moves[-1]), "b", moves[-1])))
+            scratch.release(remaining)
+            remaining = contracted
+
+        labels = moves.pop() if moves else remaining.toDF("node", "target")
+        for earlier in reversed(moves):
+            labels = _moved(earlier, "target", labels)
+        return cut_lineage(labels.select("node", F.col("target").alias("component")))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.storage import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # For jobs that move whole events. Fusing operators over 64 columns gives methods too long for the JVM to compile,
@@ -19,6 +21,9 @@ WIDE_ROWS = {"spark.sql.codegen.maxFields": "40", "spark.sql.inMemoryColumnarSto
 # For jobs that aggregate samples, which compress so well that the smallest default split holds over a million.
 FINE_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 
+# Once a stage is written, nothing reads the shuffles that led to it, so they need not wait for garbage collection.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 CONCURRENT_ACTIONS = 4
 
 Item = TypeVar("Item")
@@ -78,8 +83,37 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     A written table tells the optimiser its true size. ``checkpoint()`` would hand on the estimate instead, and in a
     loop of joins that number soon has millions of digits.
     """
-    folder = work_folder(frame.sparkSession, "stage")
-    frame.write.parquet(folder)
+    return _written(frame, work_folder(frame.sparkSession, "stage"))
+
+
+class Scratch:
+    """Stages like those of :func:`cut_lineage` that are needed only within a ``with`` block, and deleted after it."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, shared_folder(spark))
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for stage in list(self._names):
+            self.release(stage)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        name = self._folder.new_name("scratch")
+        stage = _written(frame, self._folder / name)
+        self._names[stage] = name
+        return stage
+
+    def release(self, stage: DataFrame) -> None:
+        """Delete a stage ahead of the others."""
+        self._folder.discard(self._names.pop(stage))
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    with session_settings(frame.sparkSession, PROMPT_CLEANUP):
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
