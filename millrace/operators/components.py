@@ -5,21 +5,26 @@ from pyspark.sql import functions as F
 
 from millrace.session import Scratch, cut_lineage
 
+PASSES_PER_ORDER = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label, which is one of its nodes, for each ``node`` that an edge ``(a, b)`` links to another.
 
-    In each pass every node moves to the neighbour, or itself, that comes first in a fresh pseudo-random order, and
-    the edges follow their nodes. That shrinks every component by a constant factor on average, so even a long chain
+    In each pass every node moves to the neighbour, or itself, that comes first in a pseudo-random order, and the edges
+    follow their nodes. A fresh order shrinks every component by a constant factor on average, so even a long chain
     takes only logarithmically many passes, each on a smaller graph. No neighbour list is ever gathered: a hub is
     reduced by a partial aggregate, and adaptive execution splits its share of the joins. It can do that only
     between two plain shuffles, which is one reason why the moves are stored before they are joined.
+
+    An order is kept for a few passes. Its first node then takes in one ring of neighbours after another, which finishes
+    a star of any size in two passes.
     """
     with Scratch(edges.sparkSession) as scratch:
         moves = []
         remaining = scratch.store(_simplified(edges))
         while not remaining.isEmpty():
-            moves.append(scratch.store(_first_neighbours(remaining, seed=len(moves))))
+            moves.append(scratch.store(_first_neighbours(remaining, seed=len(moves) // PASSES_PER_ORDER)))
             contracted = scratch.store(_simplified(_moved(_moved(remaining, "a", moves[-1]), "b", moves[-1])))
             scratch.release(remaining)
             remaining = contracted
