@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millrace.storage import Folder
 
@@ -34,3 +35,25 @@ def forget_last_commit(settings):
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+@contextmanager
+def losing_executors(spark):
+    """Drop all cached blocks and shuffle output after every write in the block, which must write something."""
+    context, writes = spark.sparkContext._jsc, []
+    env = context.sc().env()
+
+    def then_lose(write):
+        def losing(writer, path, **options):
+            write(writer, path, **options)
+            writes.append(path)
+            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+            for rdd_id in list(context.getPersistentRDDs().keySet()):
+                env.blockManager().master().removeRdd(rdd_id, True)
+
+        return losing
+
+    losing_writes = {name: then_lose(getattr(DataFrameWriter, name)) for name in ("save", "parquet")}
+    with patch.multiple(DataFrameWriter, **losing_writes):
+        yield
+    assert writes

@@ -1,10 +1,10 @@
 """Jobs that take several steps give the same result when everything that executors hold vanishes between steps."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from millrace.plans import health, health_sql, ingest, ingest_sql, live, live_sql, traffic, traffic_sql
 from tests.compare import assert_matches_sql
+from tests.crashes import losing_executors
 
 QUERIES = [
     (ingest.flatten_stream_to_csv, ingest_sql.VALID_EVENTS),
@@ -17,28 +17,7 @@ QUERIES = [
 ]
 
 
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """Drop all cached blocks and shuffle output after every write, and list the writes."""
-    context, writes = spark.sparkContext._jsc, []
-    env = context.sc().env()
-
-    def then_lose(write):
-        def losing(writer, path, **options):
-            write(writer, path, **options)
-            writes.append(path)
-            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
-            for rdd_id in list(context.getPersistentRDDs().keySet()):
-                env.blockManager().master().removeRdd(rdd_id, True)
-
-        return losing
-
-    for name in ("save", "parquet"):
-        monkeypatch.setattr(DataFrameWriter, name, then_lose(getattr(DataFrameWriter, name)))
-    return writes
-
-
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_result_survives(spark, odd_tables, losses, query, sql):
-    assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
-    assert losses
+def test_result_survives(spark, odd_tables, query, sql):
+    with losing_executors(spark):
+        assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
