@@ -8,6 +8,7 @@ inflection of an insult is counted with its stem.
 
 import string
 from collections.abc import Iterator
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import frames
-from millrace.llm.arrays import distinct, run_starts
+from millrace.llm.arrays import run_starts
 from millrace.llm.kneser_ney import BigramModels, estimate
 from millrace.llm.text import sliced
 from millrace.session import Scratch
@@ -28,8 +29,10 @@ PUNCTUATION = string.punctuation + "¡«»¿‘’“”„…"
 STEM_LENGTHS = range(3, 8)
 READING_BYTES = 6 << 20
 
-# An expression needs this G statistic, which chance gives once in 10,000, and so many times the ordinary rate.
-MIN_EVIDENCE = 15.0
+# Of a spelling: the documents of each class that hold it, and those that hold it more than once.
+HOLDERS = (*CLASSES, "toxic_again", "ordinary_again")
+
+# An expression is in at least so many times the share of toxic documents as of ordinary ones.
 MIN_RATE_RATIO = 4.0
 
 # Added to a text's length before dividing by it, so that one word cannot decide a very short text.
@@ -106,20 +109,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 
 def _telling_expressions(examples: DataFrame, limit: int) -> pa.Array:
-    """Spellings are counted once per document, so a single ranting text proves nothing."""
+    """A G-test on how many documents of each class hold a spelling never, once or more often.
+
+    So a single ranting text proves nothing. The bar is that of the Bayesian information criterion, which rises with
+    the number of examples, as does the number of spellings that could pass by chance.
+    """
     n_toxic, n_ordinary = examples.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
     if not (n_toxic and n_ordinary):
         return pa.array([], pa.string())
-    counted = frames.map_batches(examples, "spelling string, toxic long, ordinary long", _count_spellings)
-    toxic, ordinary = F.col("toxic"), F.col("ordinary")
+    schema = ", ".join(["spelling string", *(f"{name} long" for name in HOLDERS)])
+    counted = _summed(frames.map_batches(examples, schema, _count_spellings), "spelling")
+    toxic, ordinary, toxic_again, ordinary_again = map(F.col, HOLDERS)
 
     def log_likelihood(some: Column, others: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(F.try_divide(n, some + others))).otherwise(0.0) for n in (some, others))
 
-    apart = log_likelihood(toxic, ordinary) + log_likelihood(n_toxic - toxic, n_ordinary - ordinary)
-    evidence = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_ordinary)))
-    frequent = _summed(counted, "spelling").where(toxic / n_toxic >= MIN_RATE_RATIO * ordinary / n_ordinary)
-    telling = frequent.select("spelling", evidence.alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE)
+    evidence = 2 * (
+        log_likelihood(n_toxic - toxic, n_ordinary - ordinary)
+        + log_likelihood(toxic - toxic_again, ordinary - ordinary_again)
+        + log_likelihood(toxic_again, ordinary_again)
+        - log_likelihood(F.lit(n_toxic), F.lit(n_ordinary))
+    )
+    frequent = counted.where(toxic / n_toxic >= MIN_RATE_RATIO * ordinary / n_ordinary)
+    telling = frequent.withColumn("evidence", evidence).where(F.col("evidence") >= 2 * log(n_toxic + n_ordinary))
     return pa.array([row.spelling for row in telling.orderBy(F.desc("evidence"), "spelling").take(limit)], pa.string())
 
 
@@ -147,7 +159,7 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
 
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in CLASSES))
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))
 
 
 def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
@@ -167,12 +179,13 @@ def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in sliced(batches, READING_BYTES):
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
         text, word, spellings = _read(batch["text"])
-        word, text = np.divmod(distinct(word * len(batch) + text), len(batch))
         for coded in map(pc.dictionary_encode, spellings):
             uses = coded.indices.fill_null(-1).to_numpy().astype(np.int64)[word] * len(batch) + text
-            spelling, holder = np.divmod(distinct(uses[uses >= 0]), len(batch))
-            counts = _by_class(spelling, is_toxic[holder], len(coded.dictionary))
-            yield pa.record_batch({"spelling": coded.dictionary, **counts})
+            held, times = np.unique(uses[uses >= 0], return_counts=True)
+            spelling, holder = np.divmod(held, len(batch))
+            ever = _by_class(spelling, is_toxic[holder], len(coded.dictionary))
+            again = _by_class(spelling[times > 1], is_toxic[holder[times > 1]], len(coded.dictionary))
+            yield pa.record_batch([coded.dictionary, *ever, *again], ["spelling", *HOLDERS])
 
 
 def _pairs(texts: pa.Array, expressions: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,12 +205,12 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], expressions: pa.Array) -> It
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[text]
         history, token = np.divmod(coded.dictionary.to_numpy(), n_tokens)
         counts = _by_class(coded.indices.to_numpy(), is_toxic, len(token))
-        yield pa.record_batch({"history": history, "token": token, **counts})
+        yield pa.record_batch([history, token, *counts], ["history", "token", *CLASSES])
 
 
-def _by_class(codes: np.ndarray, is_toxic: np.ndarray, n_codes: int) -> dict[str, np.ndarray]:
+def _by_class(codes: np.ndarray, is_toxic: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
     toxic = np.bincount(codes[is_toxic], minlength=n_codes)
-    return {"toxic": toxic, "ordinary": np.bincount(codes, minlength=n_codes) - toxic}
+    return toxic, np.bincount(codes, minlength=n_codes) - toxic
 
 
 def _log_ratios(texts: pa.Array, expressions: pa.Array, models: BigramModels) -> np.ndarray:
