@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from millrace.functions import json_walk
-from millrace.functions.payloads import ascii_lower, object_keys
-from millrace.operators.decode import OK, as_variants, decode, find_objects, rejected
+from millrace.functions.conform import OK, keys_at, read_closely
+from millrace.functions.payloads import ascii_lower, object_keys, parse_variant
+from millrace.operators.decode import decode, rejected
 from millrace.operators.spread import spread
-from millrace.schema import EVENT
+from millrace.schema import EVENT, STRING
 from millrace.sinks.tables import Table
 
 TOP_LEVEL = "$"
@@ -64,13 +65,18 @@ def schema_drift(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
     ``kind`` tells a 'new' key from a 'case_variant' of a declared one.
     """
     places, is_declared, case_variant = [], F.lit(False), F.lit(False)
-    for path, keys in _declared_keys(schema).items():
+    declared = _declared_keys(schema)
+    for number, (path, keys) in enumerate(declared.items()):
         parent = ".".join(path) or TOP_LEVEL
-        places.append(F.struct(F.lit(parent).alias("parent"), object_keys("decoded", *path).alias("keys")))
+        found = F.coalesce(object_keys("variant", *path), F.col("read_keys")[number])
+        places.append(F.struct(F.lit(parent).alias("parent"), found.alias("keys")))
         is_declared |= (F.col("parent") == parent) & F.col("key_name").isin(keys)
         case_variant |= (F.col("parent") == parent) & ascii_lower(F.col("key_name")).isin([k.lower() for k in keys])
 
-    objects = as_variants(find_objects(spread(records, "seq_no")))
+    parsed = spread(records, "seq_no").withColumn("variant", parse_variant(F.col("payload")))
+    refused = F.when(F.isnull("variant"), F.col("payload"))
+    read_keys = read_closely(refused, ArrayType(ArrayType(STRING)), partial(keys_at, paths=list(declared)))
+    objects = parsed.withColumn("read_keys", read_keys)
     return (
         objects.select("partition_key", "arrival_ts", F.inline(F.array(*places)))
         .withColumn("key_name", F.explode("keys"))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.decode import accepted, as_variants, decode, find_objects
+from millrace.analysis.payloads import path_profile
+from millrace.operators.decode import accepted, decode
 from millrace.operators.flatten import lower_case_columns
-from millrace.operators.inference import infer_schema
 
 PREVIEW_ROWS = 3
+PREVIEW_PATHS = 200
 CANDIDATES_PER_ROW = 100
 
 
@@ -36,9 +37,11 @@ def show_schema(title: str, schema: StructType) -> None:
 
 
 def show_batch(title: str, events: DataFrame, records: DataFrame | None = None) -> None:
-    """Print the schema and a few rows of ``events`` and, given their raw records, the schema that those really have."""
+    """Print the schema and a few rows of ``events`` and, given their raw records, the paths that those use most."""
     show_schema(f"{title}: declared schema", events.schema)
     with redirect_stdout(sys.stderr):
         events.show(PREVIEW_ROWS)
     if records is not None:
-        show_schema(f"{title}: inferred schema", infer_schema(as_variants(find_objects(records))))
+        paths = path_profile(records).orderBy(F.desc("records"), "path").take(PREVIEW_PATHS)
+        lines = sorted(f" |-- {row.path}: {row.merged_type}" for row in paths)
+        print(f"{title}: inferred schema", *lines, sep="\n", file=sys.stderr)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from millrace.functions.payloads import allow_repeated_keys, is_object, misfit_paths, parse_values, single_value, typed
-from millrace.schema import EVENT
+from millrace.functions.conform import conform, read_closely
+from millrace.functions.json_text import Parser
+from millrace.schema import EVENT, INT, STRING, struct
 
 # Everything up to a closing brace that lies outside any string and is directly followed by an opening one.
 _UP_TO_SEAM = r'\G((?:[^"}]++|"(?:[^"\\]++|\\.)*+"|\}(?!\s*+\{))*+\})'
@@ -17,10 +18,19 @@ def repair(rejected: DataFrame, schema: StructType = EVENT) -> DataFrame:
     Objects that were sent back to back or in an array are taken apart, and numbers in quotes are read. Any other
     ill-typed value becomes null and is listed in ``lost_fields``. Text that was cut off is not guessed at.
     """
-    allow_repeated_keys(rejected.sparkSession)
+
+    def events(parser: Parser, text: str) -> list[dict]:
+        try:
+            values = parser.parse(text)
+        except ValueError:
+            return []
+        return [
+            dict(zip(("decoded", "lost_fields"), conform(value, schema, unquote=True)), part=part)
+            for part, value in enumerate(values if type(values) is list else [])
+            if type(value) is dict
+        ]
+
     parted = F.concat(F.lit("["), F.regexp_replace("payload", _UP_TO_SEAM, "$1,"), F.lit("]"))
     as_array = F.when(F.col("verdict") == "not_object", F.col("payload")).otherwise(parted)
-    parts = F.posexplode(single_value(parse_values(as_array)).try_cast("array<variant>")).alias("part", "value")
-    objects = rejected.select("seq_no", "verdict", parts).where(is_object(F.col("value")))
-    lost = F.nullif(F.array_join(misfit_paths("value", schema, unquote=True), ","), F.lit("")).alias("lost_fields")
-    return objects.select("seq_no", "part", "verdict", lost, typed("value", schema, unquote=True).alias("decoded"))
+    found = read_closely(as_array, ArrayType(struct(part=INT, lost_fields=STRING, decoded=schema)), events)
+    return rejected.select("seq_no", "verdict", F.inline(found))

@@ -1 +1,8 @@
 """Column expressions and schema helpers. Nothing here starts a Spark job."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry these modules with them, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,13 +1,13 @@
-"""The two steps that follow JSON to any depth, which no fixed Spark expression can. Both are for ``mapInArrow``."""
+"""Reports that follow JSON to any depth, which no fixed Spark expression can. Both are for ``mapInArrow``."""
 
-import json
-import sys
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Set
+from collections.abc import Callable, Iterable, Iterator, Mapping, Set
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
+
+from millrace.functions.conform import member_at
+from millrace.functions.json_text import Parser, encodable
 
 PATH_COUNTS = pa.schema({"path": pa.string(), "kind": pa.string(), "values": pa.int64(), "records": pa.int64()})
 LEAVES = pa.schema(
@@ -22,9 +22,6 @@ LEAVES = pa.schema(
 
 _KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "number"}
 
-# Tasks carry this module with them, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce each batch to partial counts: the values of each path by kind, and the records that have the path."""
@@ -52,8 +49,8 @@ def undeclared_leaves(
         for seq_no, root in _objects(batch, parse_int=float):
             nodes = []
             for path, keys in declared.items():
-                place = _object_at(root, path)
-                nodes += [("".join(map(_step, (*path, key))), place[key]) for key in place.keys() - keys]
+                if type(place := member_at(root, path)) is dict:
+                    nodes += [("".join(map(_step, (*path, key))), place[key]) for key in place.keys() - keys]
             for pointer, value in nodes:
                 kind = type(value)
                 if kind is dict and value:
@@ -66,32 +63,18 @@ def undeclared_leaves(
         yield _as_batch(rows, LEAVES)
 
 
-def _objects(batch: pa.RecordBatch, **options: Any) -> Iterator[tuple[int, dict]]:
+def _objects(batch: pa.RecordBatch, parse_int: Callable[[str], Any]) -> Iterator[tuple[int, dict]]:
     """The ``seq_no`` and content of each payload that is exactly one standard JSON object."""
-    decoder = json.JSONDecoder(parse_constant=_refuse, **options)
+    parser = Parser(parse_int, float)
     for seq_no, payload in zip(batch["seq_no"].to_pylist(), batch["payload"].to_pylist()):
-        try:
-            root = decoder.decode(payload or "")
-        except (ValueError, RecursionError):
-            continue
-        if type(root) is dict:
+        if (root := parser.object_in(payload)) is not None:
             yield seq_no, root
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
 def _integer(digits: str) -> int | float:
     return int(digits) if len(digits) < 19 or (len(digits) < 21 and -(2**63) <= int(digits) < 2**63) else float(digits)
 
 
-def _object_at(value: Any, path: tuple[str, ...]) -> dict:
-    for key in path:
-        value = value.get(key) if type(value) is dict else None
-    return value if type(value) is dict else {}
-
-
 def _step(key: str) -> str:
     return "/" + key.replace("~", "~0").replace("/", "~1")
 
@@ -100,6 +83,5 @@ def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     try:
         return pa.record_batch([[row[index] for row in rows] for index in range(len(schema))], schema)
     except UnicodeEncodeError:
-        # An escape may name half a surrogate pair, which UTF-8 cannot hold. Spark's own parser also makes it '?'.
-        mended = [tuple(v.encode(errors="replace").decode() if type(v) is str else v for v in row) for row in rows]
+        mended = [tuple(encodable(value) if type(value) is str else value for value in row) for row in rows]
         return _as_batch(mended, schema)

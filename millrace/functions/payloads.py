@@ -1,32 +1,25 @@
-"""Strict JSON parsing.
+"""Strict JSON parsing in the JVM.
 
 Spark's parsers stop after the first value and ignore the rest, so ``{...}{...}`` would silently lose its second
 event. Each payload is therefore parsed as the first element of an array whose second is a marker: the marker is
 in its place only if the payload is exactly one value. It is random, so that no payload can imitate it.
 """
 
+import re
+from collections.abc import Iterator
 from uuid import uuid4
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    FractionalType,
-    IntegralType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
 
 from millrace.functions.paths import literal
 
 _MARKER = f"m{uuid4().hex[:16]}"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
-_VARIANT_KINDS = {IntegralType: "BIGINT", FractionalType: "BIGINT|DECIMAL|DOUBLE", BooleanType: "BOOLEAN"}
+
+# The end of a key, and the start of a value that is no string, literal or plain integer, nor an array of strings.
+_OTHER_VALUE = r'"\s*+:\s*+(?:\{|-0|-?\d++[.eE]|\[(?!(?:"(?:[^"\\]++|\\.)*+"|[\s,]|null)*+\]))'
 
 
 def parse_framed(payload: Column, schema: StructType) -> Column:
@@ -45,59 +38,26 @@ def unframe(framed: Column, schema: StructType) -> Column:
     return F.when(intact, value.dropFields(_MARKER) if schema.fields else F.struct())
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let :func:`parse_values` take the last value of a repeated key, as the schema parser does, and not fail."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def parse_values(payload: Column) -> Column:
-    """Parse ``payload`` without a schema. :func:`single_value` reads the outcome."""
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_MARKER}"]')))
-
-
-def single_value(values: Column) -> Column:
-    """The payload as a variant if it was exactly one JSON value, else null."""
-    intact = F.try_variant_get(values, "$[1]", "string") == _MARKER
-    return F.when(intact, F.try_variant_get(values, "$[0]", "variant"))
-
-
-def is_blank(payload: Column) -> Column:
-    return payload.rlike(r"\A[ \t\n\r]*+\z")
-
-
-def is_nested_deeper(payload: Column, levels: int) -> Column:
-    """Whether valid JSON text nests more than ``levels`` deep. Only text with that many brackets is gone through."""
-    brackets = F.regexp_replace(payload, r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++', "")
+def may_lose_digits(payload: Column, schema: StructType) -> Column:
+    """Whether a string field may hold a fraction, which Spark's parser would print by way of a double."""
+    keys = "|".join(sorted(set(map(re.escape, _text_keys(schema)))))
+    if not keys:
+        return F.lit(False)
+    declared_or_escaped = rf'(?:{keys})"|[^"\\]*+\\|(?<=\\")'
+    return payload.rlike(rf'"(?=[^"]*+{_OTHER_VALUE})(?:{declared_or_escaped})')
 
-    def deeper(depth: Column, bracket: Column) -> Column:
-        return F.when((depth > levels) | bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
 
-    has_enough = payload.rlike(rf"\A(?:[^\[{{]*+[\[{{]){{{levels + 1}}}")
-    return has_enough & (F.aggregate(F.split(brackets, ""), F.lit(0), deeper) > levels)
-
-
-def is_object(value: Column) -> Column:
-    """Whether a variant holds a JSON object."""
-    return value.try_cast("struct<>").isNotNull()
+def parse_variant(payload: Column) -> Column:
+    """The payload as a variant if it is exactly one JSON value; null also if it repeats a key or is very deep."""
+    values = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_MARKER}"]')))
+    intact = F.filter(F.array(values), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _MARKER)
+    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
 def object_keys(value: str, *path: str) -> Column:
     """The keys of the object below ``path`` in the variant ``value``, if there is one. Its members are not copied."""
-    return F.map_keys(F.expr(member(value, *path, as_type="map<string, struct<>>")))
-
-
-def member_texts(payload: Column) -> Column:
-    """A map from each top-level key to its value as JSON text; null unless the payload is exactly one object.
-
-    The variant parser quotes strings and takes the last of a repeated key, but prints ``7.0`` as ``7``. The wording of
-    the schema parser is therefore preferred wherever it says the same.
-    """
-
-    def text(key: Column, value: Column, wording: Column) -> Column:
-        return F.when(F.to_json(F.try_parse_json(wording)) == F.to_json(value), wording).otherwise(F.to_json(value))
-
-    values = single_value(parse_values(payload)).try_cast("map<string, variant>")
-    return F.map_zip_with(values, F.from_json(payload, "map<string, string>"), text)
+    steps = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in path)
+    return F.map_keys(F.expr(f"try_variant_get({value}, {literal('$' + steps)}, 'map<string, struct<>>')"))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -105,67 +65,13 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def member(value: str, *path: str, as_type: str = "variant") -> str:
-    """The SQL expression for what the variant ``value`` holds below the given keys; null where there is nothing."""
-    steps = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in path)
-    return f"try_variant_get({value}, {literal('$' + steps)}, {literal(as_type)})"
-
-
-def typed(value: str, data_type: DataType, unquote: bool = False) -> Column:
-    """Convert the variant that the SQL expression ``value`` yields; whatever is of another JSON type becomes null.
-
-    Unlike a cast, this does not take ``1.5`` for an integer, nor ``"12"`` unless told to ``unquote`` numbers.
-    Strings take any value, as JSON text with sorted keys and no trailing zeros.
-    """
-    return F.expr(_typed(value, data_type, unquote))
-
-
-def misfit_paths(value: str, schema: StructType, unquote: bool = False) -> Column:
-    """The sorted dotted paths of the values that :func:`typed` loses of the variant object ``value``."""
-    checks = ", ".join(f"if({wrong}, {literal(path)}, null)" for path, wrong in _misfits(value, schema, "", unquote))
-    return F.expr(f"sort_array(array_compact(array({checks})))")
-
-
-def _scalar(value: str, data_type: DataType, unquote: bool) -> str:
-    if unquote and isinstance(data_type, NumericType):
-        value = f"try_parse_json(regexp_substr(string({value}), {literal(_NUMBER)}))"
-    converted = f"try_cast({value} as {data_type.simpleString()})"
-    for family, kinds in _VARIANT_KINDS.items():
-        if isinstance(data_type, family):
-            return f"if(schema_of_variant({value}) rlike '^({kinds})', {converted}, null)"
-    return converted
-
-
-def _outermost(value: str, data_type: DataType, unquote: bool) -> str:
-    """``value`` converted no deeper than its first level; null if that is already of the wrong type."""
-    if isinstance(data_type, StructType):
-        return f"try_cast({value} as struct<>)"
-    if isinstance(data_type, ArrayType):
-        return f"try_cast({value} as array<variant>)"
-    return _scalar(value, data_type, unquote)
-
-
-def _typed(value: str, data_type: DataType, unquote: bool) -> str:
-    outer = _outermost(value, data_type, unquote)
-    if isinstance(data_type, ArrayType):
-        return f"transform({outer}, item -> {_typed('item', data_type.elementType, unquote)})"
-    if isinstance(data_type, StructType):
-        members = (f"{literal(f.name)}, {_typed(member(value, f.name), f.dataType, unquote)}" for f in data_type)
-        return f"if({outer} is null, null, named_struct({', '.join(members)}))"
-    return outer
-
-
-def _misfits(value: str, data_type: DataType, path: str, unquote: bool) -> list[tuple[str, str]]:
-    """Each path at or below ``value`` that can hold a wrong type, with the SQL condition that it does."""
-    if isinstance(data_type, StringType):
-        return []
-    outer = _outermost(value, data_type, unquote)
-    found = [(path, f"{value} is not null and not is_variant_null({value}) and {outer} is null")]
+def _text_keys(data_type: DataType, key: str = "") -> Iterator[str]:
     if isinstance(data_type, StructType):
         for field in data_type:
-            below = f"{path}.{field.name}".removeprefix(".")
-            found += _misfits(member(value, field.name), field.dataType, below, unquote)
+            yield from _text_keys(field.dataType, field.name)
     elif isinstance(data_type, ArrayType):
-        for below, wrong in _misfits("item", data_type.elementType, f"{path}[]", unquote):
-            found.append((below, f"exists({outer}, item -> {wrong})"))
-    return found
+        yield from _text_keys(data_type.elementType, key)
+    elif isinstance(data_type, MapType):
+        yield from _text_keys(data_type.valueType, key)
+    elif isinstance(data_type, StringType):
+        yield key

@@ -1,18 +1,19 @@
-"""From raw records with a JSON ``payload`` to typed, nested rows.
+"""From raw records with a JSON ``payload`` to typed, nested rows, without a shuffle.
 
-Nearly all payloads fit their schema and are parsed once, straight into a struct. Only the rest are parsed again,
-as variants, to tell what is wrong with them or to save what is right. All of it runs in the JVM without a shuffle.
-Text beyond the parser's own limits, such as 1,000 levels of nesting, counts as malformed.
+Nearly all payloads fit their schema and are parsed once, in the JVM, straight into a struct. Only the rest are read
+again, in Python and without any limit on depth or digits, to tell what is wrong with them or to save what is right.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions import payloads
+from millrace.functions.conform import OK, judge, read_closely
 from millrace.operators.flatten import lower_case_columns
-
-OK = "ok"
+from millrace.schema import STRING, struct
 
 
 def decode(records: DataFrame, schema: StructType) -> DataFrame:
@@ -21,49 +22,24 @@ def decode(records: DataFrame, schema: StructType) -> DataFrame:
     ``verdict`` is 'blank', 'malformed' (not exactly one standard JSON value), 'not_object', 'wrong_type' or 'ok'.
     ``bad_fields`` lists the paths that make it 'wrong_type'. ``decoded`` is the struct, for 'ok' only.
 
-    Keys are case-sensitive, the last of a repeated key counts, and undeclared keys are ignored.
+    Keys are case-sensitive, the last of a repeated key counts, and undeclared keys are ignored. A string field takes
+    any other value as JSON text, without white space but with its keys in order and its numbers as they were written.
     """
-    parsed = _parse(records, schema)
-    value = F.col("_value")
-    misfits = F.when(payloads.is_object(value), payloads.misfit_paths("_value", schema))
-    wrong = F.size("_misfits") > 0
-    return _computed_once(
-        parsed.withColumn("_misfits", misfits),
-        records.columns,
-        verdict=F.when(F.col("_fitted").isNotNull(), OK).when(wrong, "wrong_type").otherwise(_shape_verdict(value)),
-        bad_fields=F.when(wrong, F.array_join("_misfits", ",")),
-        decoded=F.coalesce("_fitted", F.when(F.size("_misfits") == 0, value.try_cast(schema))),
-    )
+    verdict = F.when(F.isnotnull("_fitted"), OK).otherwise(F.col("_read.verdict"))
+    decoded = F.coalesce("_fitted", F.when(verdict == OK, F.col("_read.decoded")))
+    added = {"verdict": verdict, "bad_fields": F.col("_read.bad_fields"), "decoded": decoded}
+    return _computed_once(_parse(records, schema), records.columns, **added)
 
 
 def decode_leniently(records: DataFrame, schema: StructType) -> DataFrame:
     """Keep the records that hold one JSON object and add it as ``decoded``, with null for each ill-typed value."""
-    decoded = F.coalesce("_fitted", payloads.typed("_value", schema))
+    decoded = F.coalesce("_fitted", "_read.decoded")
     return _computed_once(_parse(records, schema), records.columns, decoded=decoded).where(F.isnotnull("decoded"))
 
 
-def decode_inferred(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``decoded`` to records that hold JSON objects, under a schema that was inferred from those objects."""
-    decoded = F.coalesce("_fitted", F.col("_value").try_cast(schema))
-    return _computed_once(_parse(records, schema), records.columns, decoded=decoded)
-
-
-def find_objects(records: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """Like :func:`decode` without a schema, and so without ``decoded``: any single JSON object is 'ok'.
-
-    One that nests more than ``max_depth`` levels gets the verdict 'too_deep'.
-    """
-    judged = decode(records, StructType()).drop("decoded")
-    if max_depth is None:
-        return judged
-    too_deep = (F.col("verdict") == OK) & payloads.is_nested_deeper(F.col("payload"), max_depth)
-    return judged.withColumn("verdict", F.when(too_deep, "too_deep").otherwise(F.col("verdict")))
-
-
-def as_variants(judged: DataFrame) -> DataFrame:
-    """The accepted records, with all that their payload holds as the variant ``decoded``."""
-    payloads.allow_repeated_keys(judged.sparkSession)
-    return accepted(judged).withColumn("decoded", F.try_parse_json("payload"))
+def find_objects(records: DataFrame) -> DataFrame:
+    """Like :func:`decode` without a schema, and so without ``decoded``: any single JSON object is 'ok'."""
+    return decode(records, StructType()).drop("decoded")
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -86,21 +62,14 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 
 def _parse(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``_fitted``, the payload under ``schema``, and where that is null ``_value``, the payload as a variant."""
-    payloads.allow_repeated_keys(records.sparkSession)
-    framed = records.withColumn("_framed", payloads.parse_framed(F.col("payload"), schema))
+    """Add ``_fitted``, the payload under ``schema``, and where that is null ``_read``, its close reading."""
+    payload = F.col("payload")
+    plain = F.when(~payloads.may_lose_digits(payload, schema), payload)
+    framed = records.withColumn("_framed", payloads.parse_framed(plain, schema))
     fitted = framed.withColumn("_fitted", payloads.unframe(F.col("_framed"), schema))
-    values = fitted.withColumn("_values", payloads.parse_values(F.when(F.isnull("_fitted"), F.col("payload"))))
-    return values.withColumn("_value", payloads.single_value(F.col("_values")))
-
-
-def _shape_verdict(value: Column) -> Column:
-    return (
-        F.when(payloads.is_object(value), OK)
-        .when(value.isNotNull(), "not_object")
-        .when(F.isnull("payload") | payloads.is_blank(F.col("payload")), "blank")
-        .otherwise("malformed")
-    )
+    doubtful = F.when(F.isnull("_fitted"), F.coalesce(payload, F.lit("")))
+    reading = struct(verdict=STRING, bad_fields=STRING, decoded=schema)
+    return fitted.withColumn("_read", read_closely(doubtful, reading, partial(judge, schema=schema)))
 
 
 def _computed_once(frame: DataFrame, kept: list[str], **columns: Column) -> DataFrame:

@@ -1,43 +1,42 @@
 """Match top-level JSON keys to a declared schema in any letter case."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.payloads import allow_repeated_keys, ascii_lower, member_texts
+from millrace.functions.conform import read_closely
+from millrace.functions.json_text import Parser, dump
+from millrace.functions.payloads import ascii_lower
 from millrace.operators.decode import decode
 from millrace.operators.flatten import require_distinct
+from millrace.schema import INT, STRING, struct
 
 
 def respell_keys(records: DataFrame, schema: StructType) -> DataFrame:
     """Amend each payload so that decoding finds the top-level keys that were sent in another ASCII letter case.
 
-    Their values are repeated under the declared spelling at the front of the object. As the last of a repeated key
-    counts, a key that was also sent as declared wins, and otherwise the spelling that sorts first. The added column
-    ``respelled`` counts such keys; the many payloads without any are left as they are.
+    Their values are repeated under the declared spelling. A key that was also sent as declared wins, and otherwise the
+    spelling that sorts first. The added column ``respelled`` counts such keys; the many payloads without any are left
+    as they are, and never leave the JVM.
     """
     require_distinct(schema.names)
-    allow_repeated_keys(records.sparkSession)
-    lowered = [name.lower() for name in schema.names]
-    declared = F.map_from_arrays(F.lit(lowered), F.lit([f"{json.dumps(name)}:" for name in schema.names]))
+    declared = {name.lower(): name for name in schema.names}
 
     def is_respelled(key: Column) -> Column:
-        return ~key.isin(schema.names) & ascii_lower(key).isin(lowered)
-
-    def as_declared(entry: Column) -> Column:
-        text = F.concat(declared[ascii_lower(entry.key)], entry.value, F.lit(","))
-        return F.struct(entry.key, text.alias("text"))
-
-    entries = F.map_entries(member_texts(F.col("payload")))
-    repeats = F.transform(F.filter(entries, lambda entry: is_respelled(entry.key)), as_declared)
-    front = F.array_join(F.sort_array(repeats, asc=False)["text"], "")
-    amended = F.overlay("payload", front, F.instr("payload", "{") + 1, 0)
-
-    respelled = F.array_size(F.array_distinct(F.filter(F.json_object_keys("payload"), is_respelled)))
-    counted = records.withColumn("respelled", respelled)
-    return counted.withColumn("payload", F.coalesce(F.when(F.col("respelled") > 0, amended), "payload"))
+        return ~key.isin(schema.names) & ascii_lower(key).isin(*declared)
+
+    def amended(parser: Parser, payload: str) -> tuple[str, int]:
+        root = parser.object_in(payload) or {}
+        spellings = {key: declared.get(key.encode(errors="replace").lower().decode(), key) for key in root}
+        others = sorted(key for key in root if spellings[key] != key)
+        for key in others:
+            root.setdefault(spellings[key], root[key])
+        return dump(root) if others else payload, len(others)
+
+    suspect = F.coalesce(F.exists(F.json_object_keys("payload"), is_respelled), F.lit(True))
+    outcome = read_closely(F.when(suspect, F.col("payload")), struct(payload=STRING, respelled=INT), amended)
+    changes = {"payload": F.coalesce("_new.payload", "payload"), "respelled": F.coalesce("_new.respelled", F.lit(0))}
+    return records.withColumn("_new", outcome).withColumns(changes).drop("_new")
 
 
 def decode_in_any_case(records: DataFrame, schema: StructType) -> DataFrame:
