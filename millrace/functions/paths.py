@@ -34,15 +34,13 @@ def leaves(schema: StructType, parent: tuple[str, ...] = ()) -> list[Leaf]:
     return found
 
 
-def rebuilt(
-    data_type: DataType, rename: Callable[[str], str] = str, retype: Callable[[DataType], DataType] = lambda same: same
-) -> DataType:
-    """The same nesting of structs and arrays, with every field renamed and every other type replaced."""
+def rebuilt(data_type: DataType, rename: Callable[[str], str]) -> DataType:
+    """The same type with every field renamed. A cast to it renames by position."""
     if isinstance(data_type, StructType):
-        return StructType([StructField(rename(f.name), rebuilt(f.dataType, rename, retype)) for f in data_type])
+        return StructType([StructField(rename(f.name), rebuilt(f.dataType, rename)) for f in data_type])
     if isinstance(data_type, ArrayType):
-        return ArrayType(rebuilt(data_type.elementType, rename, retype))
-    return retype(data_type)
+        return ArrayType(rebuilt(data_type.elementType, rename))
+    return data_type
 
 
 def quoted(name: str) -> str:

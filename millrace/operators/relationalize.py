@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from millrace.functions.json_tables import ELEMENT, ROOT
 from millrace.functions.paths import Leaf, leaves, quoted
 from millrace.operators.flatten import require_distinct
 
-ROOT = "$"
-ELEMENT = "value"
-
 
 def relationalize(frame: DataFrame, keys: Sequence[str], separator: str = ".") -> dict[str, DataFrame]:
     """The flat tables of ``frame`` by path: ``$`` for the root, else an array's, like ``event.tracks[].bitrates``.
