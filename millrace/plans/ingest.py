@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from millrace.analysis import landing
+from millrace.analysis.metrics import stream_periods
 from millrace.archive import backfill, compact_csv
 from millrace.functions.clock import TIME_PARTS
 from millrace.limits import CATCH_UP_RECORDS_PER_SHARD
@@ -86,7 +87,7 @@ def copy_stream_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame
         geo=struct(zone=STRING),
         rollout=struct(arm=STRING),
         tags=ArrayType(STRING),
-        event=struct(tracks=ArrayType(STRING)),
+        event=struct(tracks=ArrayType(struct())),
     )
     return decode_leniently(inferred.read_copied_lines(spark, settings.output), shown).selectExpr(
         "decoded.eventId AS eventid",
@@ -126,7 +127,8 @@ def hourly_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     A reader who wants one afternoon then opens a few folders instead of all files.
     """
     settings = replay(spark, data_dir, "device_events", "copy")
-    ingest.start_copy(spark, settings, options=ingest.IngestOptions(partition_keys=TIME_PARTS)).awaitTermination()
+    options = ingest.IngestOptions(partition_keys=TIME_PARTS, commit_log=True)
+    ingest.start_copy(spark, settings, options=options).awaitTermination()
     layout = struct(timestamp=BIGINT, **dict.fromkeys(TIME_PARTS, INT))
     landed = _landed(spark, settings, JSON, layout)
     return landed.groupBy(*TIME_PARTS).agg(
@@ -160,6 +162,17 @@ def live_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress_totals(read_progress(spark, settings.output))
 
 
+def self_reported_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flatten job with progress reports on, and chart its reads per minute from the samples that it stored.
+
+    These are the series that the read widgets and the trial reports use, so a trial needs no outside monitoring.
+    """
+    settings = replay(spark, data_dir, "stream_records", "flatten")
+    ingest.start_flatten(spark, settings, ingest.IngestOptions(report_progress=True)).awaitTermination()
+    samples = read_progress(spark, settings.output)
+    return stream_periods(samples, read_records="sum", read_bytes="sum", read_lag_ms="max")
+
+
 def route_event_types(spark: SparkSession, data_dir: str, event_types: str = WATCHED_TYPES) -> DataFrame:
     """The stored events that a type list selects, with the position of the entry that matched.
 

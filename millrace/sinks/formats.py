@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from millrace.functions.paths import quoted
@@ -21,14 +22,20 @@ class Format:
     nested: bool = True
 
     def writer(self, frame: DataFrame) -> DataFrameWriter:
-        if not self.nested:
-            names = [f.name for f in frame.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
-            frame = frame.withColumns({name: F.to_json(quoted(name)) for name in names})
-        return frame.write.format(self.name).options(**self.options)
+        return self._fitted(frame).write.format(self.name).options(**self.options)
+
+    def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._fitted(stream).writeStream.format(self.name).options(**self.options)
 
     def reader(self, spark: SparkSession, schema: StructType | str) -> DataFrameReader:
         return spark.read.format(self.name).schema(schema).options(**self.options, **self.read_options)
 
+    def _fitted(self, frame: DataFrame) -> DataFrame:
+        if self.nested:
+            return frame
+        names = [f.name for f in frame.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+        return frame.withColumns({name: F.to_json(quoted(name)) for name in names})
+
 
 # RFC 4180 with a header. Spark's defaults would trim text and escape quotes with a backslash. Null is written as
 # an empty field and empty text as "". The reader keeps the two apart only if it has a null token that no field holds.

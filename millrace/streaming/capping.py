@@ -51,8 +51,8 @@ class ShardCap:
         previous = self._checkpoint.read_note(f"cuts/{micro_batch - 1}")
         cut = {"first_id": previous["first_id"] + previous["parts"] if previous else 0, "parts": 1, "cap": self._cap}
         if self._cap:
-            busiest = records.groupBy("shard").count().agg(F.max("count")).first()[0]
-            cut["parts"] = ceil((busiest or 1) / self._cap)
+            busiest = records.groupBy("shard").count().orderBy(F.desc("count")).first()
+            cut["parts"] = ceil(busiest["count"] / self._cap) if busiest else 1
         self._checkpoint.write_note(f"cuts/{micro_batch}", cut)
         return cut
 

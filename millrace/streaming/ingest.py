@@ -1,21 +1,22 @@
 """The ingest jobs: land a stream of events as flat CSV or nested JSON.
 
 Each reads a catalog table of raw records or of events. Below its output folder it writes ``events`` and, where they
-apply, ``quarantine`` (records that do not fit the declared schema) and ``metrics`` (its own progress).
+apply, ``quarantine`` (records that do not fit the declared schema) and its progress in ``metrics`` and ``batches``.
 """
 
-import time
 from collections.abc import Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.analysis.preview import show_batch
 from millrace.functions.clock import time_parts
 from millrace.functions.paths import quoted
+from millrace.limits import CATCH_UP_RECORDS_PER_SHARD
 from millrace.operators.decode import decode, decoded_events, keep_rejected_payloads, rejected
 from millrace.operators.flatten import flatten
 from millrace.operators.respell import decode_in_any_case
@@ -26,7 +27,7 @@ from millrace.sinks.formats import CSV, JSON, PARQUET, Format
 from millrace.sources.catalog import declared_payload_schema
 from millrace.streaming.inferred import start_inferred_copy
 from millrace.streaming.job import EVENTS, QUARANTINE, JobSettings, StreamJob, Transform
-from millrace.streaming.progress import METRICS, batch_samples
+from millrace.streaming.progress import ProgressReporter
 
 NESTED_COPY = "nested"
 
@@ -38,14 +39,17 @@ class IngestOptions:
     ``partition_keys`` are output columns, or 'year', 'month', 'day' and 'hour' of the event's own timestamp, which
     unlike the wall clock sends a replayed event to the same folder. Without keys all files go to one folder.
     ``any_key_case`` also reads top-level keys that differ from the declared ones in letter case.
-    ``report_progress`` stores each batch's row counts and duration as metric samples.
+    ``report_progress`` stores what each batch read and wrote, and how long it took, for the health queries.
     ``show_batches`` prints each batch's schema, three of its rows, and the schema that its payloads really have.
+    ``commit_log`` lists finished files in a log that Spark's readers follow, instead of moving them into view. That
+    suits many partition folders on an object store. It needs a table of events, one output, and no other reports.
     """
 
     partition_keys: Sequence[str] = ()
     any_key_case: bool = False
     report_progress: bool = False
     show_batches: bool = False
+    commit_log: bool = False
 
 
 DEFAULTS = IngestOptions()
@@ -59,19 +63,21 @@ class _Output(NamedTuple):
 
 
 def start_flatten(spark: SparkSession, settings: JobSettings, options: IngestOptions = DEFAULTS) -> StreamingQuery:
-    """Flatten every event and append it as CSV, under a header of dotted paths."""
-    return _start(spark, settings, options, _unchanged, _Output(EVENTS, CSV, flatten, options.partition_keys))
+    """Flatten every event and append it as CSV, under a header of dotted paths.
+
+    Unless the settings give another cap, a batch of raw records has at most 200,000 of any one shard.
+    """
+    if not settings.max_records_per_shard and declared_payload_schema(spark, settings.table) is not None:
+        settings = replace(settings, max_records_per_shard=CATCH_UP_RECORDS_PER_SHARD)
+    return _start(spark, settings, options, _Output(EVENTS, CSV, flatten, options.partition_keys))
 
 
 def start_route(
     spark: SparkSession, settings: JobSettings, event_types: str, options: IngestOptions = DEFAULTS
 ) -> StreamingQuery:
     """Flatten the events whose type is in a comma-separated list, and append them all as CSV to one folder."""
-
-    def listed(events: DataFrame) -> DataFrame:
-        return route_event_types(events, event_types).drop("entry_index")
-
-    return _start(spark, settings, options, listed, _Output(EVENTS, CSV, flatten, options.partition_keys))
+    output = _Output(EVENTS, CSV, flatten, options.partition_keys)
+    return _start(spark, settings, options, output, event_types=event_types)
 
 
 def start_copy(
@@ -79,10 +85,10 @@ def start_copy(
 ) -> StreamingQuery:
     """Append every event as a line of nested JSON: its declared keys or, with ``infer_schema``, all that it has."""
     if not infer_schema:
-        return _start(spark, settings, options, _unchanged, _Output(EVENTS, JSON, _unchanged, options.partition_keys))
-    if options != DEFAULTS:
-        raise ValueError("ingest options apply only under a declared schema")
-    return start_inferred_copy(spark, settings)
+        return _start(spark, settings, options, _Output(EVENTS, JSON, _unchanged, options.partition_keys))
+    if options.any_key_case or options.show_batches or options.commit_log:
+        raise ValueError("without a declared schema, only partition keys and progress reports apply")
+    return start_inferred_copy(spark, settings, options.partition_keys, options.report_progress)
 
 
 def start_fan_out(
@@ -98,37 +104,49 @@ def start_fan_out(
 
     by_route = _Output(EVENTS, CSV, routed, ("route", *options.partition_keys))
     nested = _Output(NESTED_COPY, JSON, _unchanged, options.partition_keys)
-    return _start(spark, settings, options, _unchanged, by_route, nested)
+    return _start(spark, settings, options, by_route, nested)
 
 
 def _start(
-    spark: SparkSession, settings: JobSettings, options: IngestOptions, select: Transform, *outputs: _Output
+    spark: SparkSession,
+    settings: JobSettings,
+    options: IngestOptions,
+    *outputs: _Output,
+    event_types: str | None = None,
 ) -> StreamingQuery:
-    """Decode each batch once, and write the events that ``select`` keeps to every output."""
+    """Decode each batch once, and write its events, or those of the listed ``event_types``, to every output."""
     job = StreamJob(spark, settings)
     payload_schema = declared_payload_schema(spark, settings.table)
     is_raw = payload_schema is not None
+    is_reread = is_raw or len(outputs) > 1 or options.report_progress or options.show_batches
+
+    def selected(events: DataFrame) -> DataFrame:
+        return events if event_types is None else route_event_types(events, event_types).drop("entry_index")
+
+    if options.commit_log:
+        if is_reread:
+            raise ValueError("a commit log needs a table of events, one output, and no other reports")
+        folder, file_format, _, keys = outputs[0]
+        return job.start_logged(folder, file_format, keys, lambda events: _laid_out(selected(events), outputs[0], keys))
+
     judge = decode_in_any_case if options.any_key_case else decode
     sinks = [job.sink(output.folder, output.file_format, output.partition_keys) for output in outputs]
-    quarantine, metrics = job.sink(QUARANTINE, PARQUET), job.sink(METRICS, PARQUET)
-    held = cached if is_raw or len(outputs) > 1 or options.report_progress or options.show_batches else nullcontext
+    quarantine, progress = job.sink(QUARANTINE, PARQUET), ProgressReporter(job, options.report_progress)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
         rows = keep_rejected_payloads(judge(spread(batch, "seq_no"), payload_schema)) if is_raw else batch
-        with held(rows):
-            events = decoded_events(rows) if is_raw else rows
-            if options.show_batches:
-                show_batch(f"{settings.name}, batch {batch_id}", events, batch if is_raw else None)
-            kept = select(events)
+        if options.show_batches:
+            shown = (decoded_events(rows), batch) if is_raw else (batch,)
+            show_batch(f"{settings.name}, batch {batch_id}", *shown)
+        if is_raw and event_types is not None:
+            rows = rows.where(F.isnull("decoded") | F.col("decoded.eventtype").isin(event_types.split(",")))
+        kept = selected(decoded_events(rows) if is_raw else rows)
+        held = cached(rows if is_raw else kept) if is_reread else nullcontext()
+        with held, progress.measuring(batch, kept, batch_id):
             for output, sink in zip(outputs, sinks):
                 sink.append(_laid_out(kept, output, options.partition_keys), batch_id)
             if is_raw:
                 quarantine.append(rejected(rows), batch_id)
-            if options.report_progress:
-                values = {"input_rows": rows.count(), "output_rows": kept.count()}
-                values["batch_ms"] = int((time.monotonic() - started) * 1000)
-                metrics.append(batch_samples(spark, settings.name, values), batch_id)
 
     return job.start(land)
 

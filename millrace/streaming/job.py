@@ -24,7 +24,14 @@ LATEST = "latest"
 EVENTS = "events"
 QUARANTINE = "quarantine"
 
+# Spark passes over files that are a week older than the newest one read, such as those of a restore. Setting the source
+# option maxFileAge trades that risk for a shorter list of known files.
+NO_FILE_EXPIRY = {"maxFileAge": "3650000d"}
+
+NO_FILES = "_metadata.file_size < 0"
+
 Transform = Callable[[DataFrame], DataFrame]
+Route = Callable[[DataFrame], DataStreamWriter]
 
 
 @dataclass(frozen=True)
@@ -76,43 +83,67 @@ class StreamJob:
         ``prepare`` transforms the stream before it is cut into batches. Filters and projections reach the scan only
         from there, and only there can an operator keep state, in which case the job must be started as ``stateful``.
         """
+        if prepare:
+            self._refuse_shard_cap()
+        capped = ShardCap(self._checkpoint, self.settings.max_records_per_shard, handle)
+        mode = "update" if stateful else "append"
+
+        def skipping(stream: DataFrame) -> DataStreamWriter:
+            if not stateful:
+                return stream.writeStream.foreachBatch(lambda batch, _: None)
+            # An operator with state must commit a version of it for every batch, so it is run on none of the files.
+            return prepare(stream.where(NO_FILES)).writeStream.outputMode(mode).format("noop")
+
+        def handling(stream: DataFrame) -> DataStreamWriter:
+            return (prepare(stream) if prepare else stream).writeStream.outputMode(mode).foreachBatch(capped)
+
+        return self._run(handling, skipping)
+
+    def start_logged(
+        self, name: str, file_format: Format, partition_keys: Sequence[str], shape: Transform
+    ) -> StreamingQuery:
+        """Have tasks write the shaped stream straight into the folder ``name``, through Spark's own file sink.
+
+        No file is moved, however many folders a batch touches. A log in the folder lists the files of finished batches.
+        Spark's readers follow it; other readers may also see the files of an attempt that failed.
+        """
+        self._refuse_shard_cap()
+
+        def writing(stream: DataFrame) -> DataStreamWriter:
+            writer = file_format.stream_writer(shape(stream)).partitionBy(*partition_keys)
+            return writer.option("path", f"{self.settings.output}/{name}")
+
+        return self._run(writing, lambda stream: writing(stream.where(NO_FILES)))
+
+    def _run(self, writing: Route, skipping: Route) -> StreamingQuery:
+        """A new consumer that starts at the latest record first consumes all that waits, in a batch that reads none."""
         settings = self.settings
-        if prepare and settings.max_records_per_shard:
-            raise ValueError("max_records_per_shard applies only to jobs that read raw records")
         if not self._checkpoint.exists("consumer"):
             if settings.start == LATEST:
-                self._skip_backlog(prepare if stateful else None)
+                self._named(skipping(self._open())).trigger(availableNow=True).start().awaitTermination()
             self._checkpoint.write_note("consumer", self.consumer_id)
 
         if settings.max_bytes_per_batch:
             stream = self._open(maxBytesPerTrigger=str(settings.max_bytes_per_batch))
         else:
             stream = self._open(maxFilesPerTrigger=str(settings.max_files_per_batch))
-        capped = ShardCap(self._checkpoint, settings.max_records_per_shard, handle)
         trigger = {"availableNow": True} if settings.once else {"processingTime": settings.interval}
         # A query runs in its own copy of the session, which keeps these settings.
         with session_settings(self.spark, WIDE_ROWS):
-            return self._writer(prepare(stream) if prepare else stream, capped).trigger(**trigger).start()
+            return self._named(writing(stream)).trigger(**trigger).start()
 
-    def _skip_backlog(self, with_state: Transform | None) -> None:
-        """Mark all that is waiting as consumed, by a batch that nobody reads. That costs one listing.
-
-        An operator with state must commit a version of it for every batch, so it is run on none of the files.
-        """
-        stream = self._open()
-        if with_state:
-            skip = self._writer(with_state(stream.where("_metadata.file_size < 0")), lambda batch, _: batch.count())
-        else:
-            skip = self._writer(stream, lambda batch, _: None)
-        skip.trigger(availableNow=True).start().awaitTermination()
+    def _refuse_shard_cap(self) -> None:
+        if self.settings.max_records_per_shard:
+            raise ValueError("max_records_per_shard applies only to jobs that read raw records")
 
     def _open(self, **caps: str) -> DataFrame:
-        return stream_by_name(self.spark, self.settings.table, **dict(self.settings.source_options, **caps))
+        options = NO_FILE_EXPIRY | dict(self.settings.source_options) | caps
+        return stream_by_name(self.spark, self.settings.table, **options)
 
-    def _writer(self, stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+    def _named(self, writer: DataStreamWriter) -> DataStreamWriter:
         # A session refuses two queries of one name, and two consumers may well be the same kind of job.
-        writer = stream.writeStream.queryName(f"{self.settings.name}-{uuid4().hex[:8]}").foreachBatch(handle)
-        return writer.option("checkpointLocation", self._checkpoint / "query")
+        named = writer.queryName(f"{self.settings.name}-{uuid4().hex[:8]}")
+        return named.option("checkpointLocation", self._checkpoint / "query")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:

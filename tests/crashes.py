@@ -31,10 +31,13 @@ def crash_before_move(matching, after=0):
 
 def forget_last_commit(settings):
     """Leave the checkpoint as it is when a job dies after writing a batch but before Spark notes that."""
-    commits = Path(settings.checkpoint, "query", "commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
+    forget_last_entry(Path(settings.checkpoint, "query", "commits"))
+
+
+def forget_last_entry(log):
+    last = max(int(path.name) for path in log.iterdir() if path.name.isdigit())
+    (log / str(last)).unlink()
+    (log / f".{last}.crc").unlink(missing_ok=True)
 
 
 @contextmanager

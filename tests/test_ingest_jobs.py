@@ -5,19 +5,19 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.analysis.metrics import job_periods
+from millrace.analysis.metrics import job_periods, stream_periods
 from millrace.operators.flatten import flat_schema
-from millrace.plans.ingest import live_progress_metrics
+from millrace.plans.ingest import live_progress_metrics, self_reported_reads
 from millrace.schema import BIGINT, EVENT, TABLES, struct
 from millrace.sinks.files import FileSink
 from millrace.sinks.formats import CSV
 from millrace.sources import catalog
 from millrace.streaming.ingest import IngestOptions, start_copy, start_fan_out, start_flatten, start_route
 from millrace.streaming.job import read_quarantine
-from millrace.streaming.progress import progress_totals, read_progress
+from millrace.streaming.progress import progress_totals, read_batch_reports, read_progress
 from tests.builders import START, START_MS, Feed, data_files, records_of
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.crashes import crash_before_move, forget_last_commit
+from tests.crashes import crash_before_move, forget_last_commit, forget_last_entry
 
 FLAT = flat_schema(TABLES["device_events"])
 
@@ -154,6 +154,41 @@ def test_a_replayed_batch_is_reported_once_and_the_health_queries_can_read_it(sp
     samples = read_progress(spark, stream.output)
     assert rows_of(progress_totals(samples).drop("busy_ms")) == [("test-job", 4, 2, 2)]
     assert rows_of(job_periods(samples, input_rows="sum").agg(F.sum("input_rows"))) == [(4.0,)]
+    assert rows_of(stream_periods(samples, read_records="sum").agg(F.sum("read_records"))) == [(4.0,)]
+    reports = read_batch_reports(spark, stream.output).select("batch_id", "start_offset", "end_offset", "output_rows")
+    assert_rows(reports, [(0, 0, 3, 1), (1, 3, 4, 1)])
+
+
+def test_the_reads_that_a_job_reports_add_up_to_the_stream(spark, tables):
+    totals = self_reported_reads(spark, tables).agg(F.sum("read_records"), F.sum("read_bytes"))
+    assert_rows(totals, sql_rows("SELECT count(*), sum(strlen(payload)) FROM stream_records", tables))
+
+
+def test_the_flatten_job_caps_its_batches_by_default(spark, stream, monkeypatch):
+    monkeypatch.setattr("millrace.streaming.ingest.CATCH_UP_RECORDS_PER_SHARD", 2)
+    stream.send(records_of([{}] * 3))
+    start_flatten(spark, stream.settings(), IngestOptions(report_progress=True)).awaitTermination()
+    assert_rows(read_batch_reports(spark, stream.output).select("input_rows"), [(2,), (1,)])
+
+
+@pytest.mark.parametrize(("start", "expected"), [("earliest", "abc"), ("latest", "bc")])
+def test_with_a_commit_log_no_file_is_moved_and_a_crash_doubles_nothing(spark, events, start, expected):
+    def run():
+        options = IngestOptions(["hour"], commit_log=True)
+        start_copy(spark, events.settings(start=start), options=options).awaitTermination()
+
+    for number, name in enumerate("abc"):
+        events.send([{"eventid": name, "timestamp": START_MS + number * 3_600_000}])
+        run()
+        if number:
+            forget_last_commit(events.settings())
+            if name == "c":
+                # As if the job had died with the batch's files written but not yet logged.
+                forget_last_entry(events.output / "events" / "_spark_metadata")
+            run()
+    landed = spark.read.json(str(events.output / "events")).select("eventid", "hour")
+    assert_rows(landed, [(name, 12 + "abc".index(name)) for name in expected])
+    assert not (events.output / "events" / "_staging").exists()
 
 
 def test_reported_progress_adds_up_to_the_table(spark, tables):
