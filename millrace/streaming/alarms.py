@@ -1,19 +1,21 @@
 """A consumer-lag alarm for each stream that neither flaps on single minutes nor is misled by late samples."""
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.analysis.metrics import period, stream_samples
-from millrace.functions.clock import DAY_S, period_index
+from millrace.functions.clock import HOUR_S, plus_seconds
 from millrace.limits import LAG_LIMIT_MS
-from millrace.sinks.tables import MergeTable, Table, time_bucket
+from millrace.session import cached
+from millrace.sinks.tables import TIME_BUCKETS, MergeTable, Table, time_bucket, time_buckets_between
 from millrace.streaming.job import JobSettings, StreamJob
 
 ALARMS_SCHEMA = "stream_name string, period_start timestamp, state string, read_lag_ms double"
 
+# A stream that reports at all confirms its state well within this time.
+LOOK_BACK_S = 900
+
 
 class LagPeaks(MergeTable):
     """Each stream's worst lag per period."""
@@ -28,29 +30,34 @@ class LagPeaks(MergeTable):
         return rows.groupBy("stream_name", "period_start").agg(F.max("read_lag_ms").alias("read_lag_ms"))
 
     def bucket(self) -> Column:
-        return time_bucket("period_start", DAY_S)
+        return time_bucket("period_start", HOUR_S)
 
 
 def start_lag_alarms(spark: SparkSession, settings: JobSettings, lag_limit_ms: float = LAG_LIMIT_MS) -> StreamingQuery:
     """Keep a table of each stream's changes between 'OK' and 'ALARM' current.
 
-    A late sample can add or withdraw a change, and with it those that follow. To get that right without going through
-    all history, the days that a batch touched are reduced to their decisive periods, and the changes are derived
-    from the decisive periods of all days: two rows for a quiet day of a stream instead of 1,440.
-
-    Which periods are decisive depends on the limit, so the first batch of each run works them out for all days.
+    A late sample can add or withdraw a change, and with it those that follow. So the changes of each stream in a batch
+    are worked out anew from the earliest period that the batch touched, and only the hours since then are read and
+    rewritten. The limit is stored with the table; a batch under another limit works out all changes again.
     """
     job = StreamJob(spark, settings)
     peaks = LagPeaks(spark, f"{settings.output}/peaks")
-    decisive = Table(spark, f"{settings.output}/decisive")
     alarms = alarm_table(spark, settings.output)
-    batches = count()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        peaks.merge(batch, job.consumer_id, batch_id)
-        days = peaks.read() if next(batches) == 0 else peaks.read_changed()
-        decisive.replace_buckets(decisive_periods(days, lag_limit_ms), peaks.bucket())
-        alarms.replace(state_changes(decisive.read(), lag_limit_ms))
+        with cached(peaks.combine(batch)) as fresh:
+            peaks.merge(fresh, job.consumer_id, batch_id)
+            earliest_s, newest_s = fresh.agg(*(F.unix_seconds(end("period_start")) for end in (F.min, F.max))).first()
+            if newest_s is None:
+                return
+            stored = alarms.properties()
+            newest_s = max(newest_s, stored.get("newest_s", newest_s))
+            if stored.get("lag_limit_ms") == lag_limit_ms:
+                hours = time_buckets_between(earliest_s - LOOK_BACK_S, newest_s, HOUR_S)
+                changes = _revised(alarms.read_buckets(hours), fresh, peaks, hours, lag_limit_ms)
+            else:
+                hours, changes = set(map(str, range(TIME_BUCKETS))), state_changes(peaks.read(), lag_limit_ms)
+            alarms.replace_buckets(changes, peaks.bucket(), hours, lag_limit_ms=lag_limit_ms, newest_s=newest_s)
 
     return job.start(update, peaks.prepare)
 
@@ -64,17 +71,35 @@ def state_changes(peaks: DataFrame, lag_limit_ms: float) -> DataFrame:
 
     Streams start as 'OK'. Periods without samples are skipped.
     """
-    high = F.col("read_lag_ms") > lag_limit_ms
-    in_order = Window.partitionBy("stream_name").orderBy("period_start")
-    state = F.when(high == F.lag(high).over(in_order), F.when(high, "ALARM").otherwise("OK"))
-    confirmed = peaks.withColumn("state", state).where(F.isnotnull("state"))
-    changed = confirmed.withColumn("changed", F.col("state") != F.lag("state", default="OK").over(in_order))
+    before = F.lag("state", default="OK").over(_in_order())
+    changed = _confirmed(peaks, lag_limit_ms).withColumn("changed", F.col("state") != before)
     return changed.where("changed").select("stream_name", "period_start", "state", "read_lag_ms")
 
 
-def decisive_periods(peaks: DataFrame, lag_limit_ms: float) -> DataFrame:
-    """The first two periods of each run of high or low periods within a day. Later ones cannot change the state."""
+def _confirmed(peaks: DataFrame, lag_limit_ms: float) -> DataFrame:
+    """The periods that are on the same side of the limit as the one before, with the ``state`` that this settles."""
     high = F.col("read_lag_ms") > lag_limit_ms
-    in_day = Window.partitionBy("stream_name", period_index("period_start", DAY_S)).orderBy("period_start")
-    like_previous = [high.eqNullSafe(F.lag(high, back).over(in_day)) for back in (1, 2)]
-    return peaks.withColumn("settled", like_previous[0] & like_previous[1]).where(~F.col("settled")).drop("settled")
+    state = F.when(high == F.lag(high).over(_in_order()), F.when(high, "ALARM").otherwise("OK"))
+    return peaks.withColumn("state", state).where(F.isnotnull("state"))
+
+
+def _revised(changes: DataFrame, fresh: DataFrame, peaks: LagPeaks, hours: set[str], lag_limit_ms: float) -> DataFrame:
+    """The stored ``changes`` of some hours, revised for the streams and periods from those of ``fresh`` onwards.
+
+    One confirmed period shortly before tells a stream's state, whatever came earlier. Older peaks are read only for
+    streams without one: those that are new, were silent, or crossed the limit in every period.
+    """
+    period_start, since, recently = F.col("period_start"), F.col("since"), plus_seconds("since", -LOOK_BACK_S)
+    touched = fresh.groupBy("stream_name").agg(F.min("period_start").alias("since"))
+    context = peaks.read_buckets(hours).join(touched, "stream_name").where(period_start >= recently)
+    unsettled = touched.join(_confirmed(context.where(period_start < since), lag_limit_ms), "stream_name", "left_anti")
+    if not unsettled.isEmpty():
+        context = context.unionByName(peaks.read().join(unsettled, "stream_name").where(period_start < recently))
+
+    standing = changes.join(touched, "stream_name", "left").where(since.isNull() | (period_start < since))
+    renewed = state_changes(context, lag_limit_ms).join(touched, "stream_name").where(period_start >= since)
+    return standing.unionByName(renewed).drop("since")
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("stream_name").orderBy("period_start")

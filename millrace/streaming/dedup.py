@@ -1,7 +1,5 @@
 """Drop the second and later copies of an event, which any sender that misses an acknowledgement produces."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,36 +22,32 @@ STATE_ON_DISK = {
 def start_dedup(spark: SparkSession, settings: JobSettings, key: str = "eventid") -> StreamingQuery:
     """Append the first copy of each event, flattened, to ``events``, and rows without a ``key`` to ``unidentified``.
 
-    A copy may come any time later, so no watermark ever lets an id be forgotten. The ids, and nothing else, are kept
-    in RocksDB, where a batch costs one lookup per event however long the job has run.
+    A copy may come any time later, so no watermark ever lets an id be forgotten. A count per id, and nothing else, is
+    kept in RocksDB, where a batch costs one lookup per id however long the job has run. An id is new if all its copies
+    so far are in the batch at hand. Both counts are partial aggregates, so a hot id is reduced before any shuffle.
     """
     job = StreamJob(spark, settings)
     events, unidentified = job.sink(EVENTS, PARQUET), job.sink(UNIDENTIFIED, PARQUET)
 
-    def first_copies(stream: DataFrame) -> DataFrame:
+    def with_counts(stream: DataFrame) -> DataFrame:
         flat = flatten_for_table(stream)
-        identified = _thinned(flat.where(F.isnotnull(key)), key).dropDuplicates([key])
-        return identified.unionByName(flat.where(F.isnull(key)))
+        counts = flat.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("_copies"))
+        return flat.unionByName(counts, allowMissingColumns=True)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # The state is committed only if the batch is read, and on a replay both sinks may skip it.
             batch.count()
-            events.append(batch.where(F.isnotnull(key)), batch_id)
-            unidentified.append(batch.where(F.isnull(key)), batch_id)
+            events.append(_first_copies(batch, key), batch_id)
+            unidentified.append(batch.where(F.isnull(key)).drop("_copies"), batch_id)
 
     with session_settings(spark, STATE_ON_DISK):
-        return job.start(land, first_copies, stateful=True)
-
-
-def _thinned(rows: DataFrame, key: str) -> DataFrame:
-    """Drop the copies within each Arrow batch, so that an event sent millions of times is not shuffled to one task.
-
-    Streaming deduplication has no such step of its own.
-    """
+        return job.start(land, with_counts, stateful=True)
 
-    def first_of_each(batches: Iterator) -> Iterator:
-        for batch in batches:
-            yield batch.filter(~batch[key].to_pandas().duplicated().to_numpy())
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+def _first_copies(batch: DataFrame, key: str) -> DataFrame:
+    """One event for each new key. Among the events, ``batch`` has a row per key that counts its ``_copies`` ever."""
+    event = F.when(F.isnull("_copies"), F.struct(*batch.drop("_copies").columns))
+    is_new = F.count_if(F.isnull("_copies")) == F.max("_copies")
+    reduced = batch.where(F.isnotnull(key)).groupBy(key).agg(F.first(event, True).alias("_event"), is_new.alias("_new"))
+    return reduced.where("_new").select("_event.*")

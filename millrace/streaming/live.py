@@ -14,7 +14,7 @@ from millrace.functions.clock import DAY_S, HOUR_S, floor_div, in_calendar, peri
 from millrace.functions.series import dims_text, is_measured, percent, value_of
 from millrace.limits import PERIOD_S
 from millrace.session import FINE_SPLITS, session_settings
-from millrace.sinks.tables import MergeTable, key_bucket, time_bucket
+from millrace.sinks.tables import MergeTable, time_bucket
 from millrace.streaming.job import JobSettings, StreamJob
 
 THROTTLE_WINDOW_PERIODS = 5
@@ -139,7 +139,7 @@ class DeviceState(MergeTable):
         return rows.groupBy("udid").agg(F.max(F.struct(*self._STATE)).alias("state")).select("udid", "state.*")
 
     def bucket(self) -> Column:
-        return key_bucket("udid")
+        return self.key_bucket("udid")
 
 
 class DeviceSessions(MergeTable):
@@ -167,7 +167,7 @@ class DeviceSessions(MergeTable):
         return self._joined(numbered, F.col("session"))
 
     def bucket(self) -> Column:
-        return key_bucket("udid")
+        return self.key_bucket("udid")
 
     @staticmethod
     def _joined(stretches: DataFrame, group: Column) -> DataFrame:

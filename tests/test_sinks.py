@@ -1,6 +1,7 @@
 import csv
 import itertools
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,6 +137,20 @@ def test_small_loads_are_folded_into_few_segments(spark, tmp_path):
         assert len(table.read().inputFiles()) == (load + 1).bit_count()
 
 
+def test_buckets_take_turns_so_that_no_load_rewrites_most_of_a_table(spark, tmp_path):
+    class Keyed(Tally):
+        def bucket(self):
+            return self.key_bucket("key")
+
+    for load in range(32):
+        before = set(data_files(tmp_path))
+        Keyed(spark, tmp_path, key_buckets=8 + load).add(200 * load, 200 * load + 200, load)
+        written = set(data_files(tmp_path)) - before
+        assert len({file.parent.name for file in written}) == 8
+        assert sum(pq.read_metadata(file).num_rows for file in written) < 200 * (3 + load / 8)
+    assert_rows(Keyed(spark, tmp_path).read(), [(key, 1) for key in range(6400)])
+
+
 def test_a_writer_clears_away_only_its_own_superseded_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "RETAINED_VERSIONS", 1)
     Tally(spark, tmp_path).add(0, 20, load=0)
