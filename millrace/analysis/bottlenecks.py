@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.analysis.metrics import job_samples
+from millrace.analysis.sizing import planned_steps
 from millrace.analysis.trials import measure_steps, run_report
 from millrace.functions.clock import plus_seconds
 from millrace.functions.series import statistic
 from millrace.limits import LAG_LIMIT_MS, RESOURCE_LINE, STEP_PAUSE_S
 from millrace.session import cut_lineage
 
-PLANNED_STEPS = 12
 THROTTLE_LIMIT_PCT = 1.0
 
 # A resource this busy explains the lag even if the job was also restarted.
@@ -25,7 +25,7 @@ def diagnose_bottlenecks(
     samples: DataFrame,
     progress: DataFrame,
     lag_limit_ms: float = LAG_LIMIT_MS,
-    planned_steps: int = PLANNED_STEPS,
+    plan: DataFrame | None = None,
 ) -> DataFrame:
     """One row per stream in the run log: its last healthy rate, the limiting step after it, and the ``bottleneck``.
 
@@ -38,8 +38,12 @@ def diagnose_bottlenecks(
     * 'executor_cpu', 'memory' or 'driver' (CPU or heap), whichever was busiest above the 50% line, if it lagged;
     * 'producers' if they failed or stopped early while the job kept up;
     * 'none' if the job kept up with the whole ramp, and 'undetermined' if the measurements do not tell.
+
+    The whole ramp is a stream's steps in ``plan``, by default those that its deployment's workers call for. Without
+    any, a ramp that ends in a healthy step counts as whole.
     """
-    ramps = _limiting_steps(run_report(runs, samples), lag_limit_ms)
+    lengths = (plan or planned_steps(deployments)).groupBy("stream_name").agg(F.count("*").alias("planned"))
+    ramps = _limiting_steps(run_report(runs, samples), lag_limit_ms).join(lengths, "stream_name", "left")
     trials = cut_lineage(ramps.join(deployments.select("stream_name", "job_name"), "stream_name", "left"))
     resources = (statistic("avg", metric) for metric in RESOURCES)
     loaded = measure_steps(trials, job_samples(samples, *RESOURCES), "job_name", *resources)
@@ -50,7 +54,7 @@ def diagnose_bottlenecks(
     return evidence.select(
         "stream_name",
         "job_name",
-        _bottleneck(lag_limit_ms, planned_steps).alias("bottleneck"),
+        _bottleneck(lag_limit_ms).alias("bottleneck"),
         "steps",
         "last_healthy_rate",
         F.col("offered_rate").alias("limiting_rate"),
@@ -89,12 +93,12 @@ def _restart_marks(progress: DataFrame) -> DataFrame:
     return restarts.select("job_name", F.explode(F.array("went_down", "up")).alias("ts"))
 
 
-def _bottleneck(lag_limit_ms: float, planned_steps: int) -> Column:
+def _bottleneck(lag_limit_ms: float) -> Column:
     busiest = F.coalesce(F.greatest(*RESOURCES), F.lit(0.0))
     resource = F.when(busiest == F.col("cpu_all"), "executor_cpu").when(busiest == F.col("heap_all"), "memory")
     lagged = F.col("worst_lag_ms") > lag_limit_ms
     return (
-        F.when(F.isnull("rate"), F.when(F.col("steps") < planned_steps, "producers").otherwise("none"))
+        F.when(F.isnull("rate"), F.when(F.col("steps") < F.col("planned"), "producers").otherwise("none"))
         .when(F.col("throttled_pct") > THROTTLE_LIMIT_PCT, "shard_limits")
         .when(F.col("restarted") & (busiest < SATURATED), "restart")
         .when(lagged & (busiest > RESOURCE_LINE), resource.otherwise("driver"))

@@ -29,9 +29,11 @@ def planned_steps(deployments: DataFrame) -> DataFrame:
     return deployments.select("stream_name", rates.alias("rate"), producers.alias("planned_producers"))
 
 
-def audit_ramps(runs: DataFrame, deployments: DataFrame, samples: DataFrame) -> DataFrame:
+def audit_ramps(runs: DataFrame, plan: DataFrame, samples: DataFrame) -> DataFrame:
     """Every planned or logged step with its ``outcome``, and the share of its offered records that really arrived.
 
+    ``plan`` comes from :func:`planned_steps`, or from the headers of the producers' logs.
+
     The outcome is 'not_run', 'unplanned', 'failed', 'short_of_producers' or 'as_planned'. A job can look as if it kept
     up with a rate that never reached it, which ``arrived_pct`` shows.
     """
@@ -45,7 +47,7 @@ def audit_ramps(runs: DataFrame, deployments: DataFrame, samples: DataFrame) ->
         .otherwise("as_planned")
     )
     offered = F.when(F.col("rate") > 0, F.col("offered_rate") * seconds_between("start_ts", "end_ts"))
-    return logged.join(planned_steps(deployments), STEP, "full").select(
+    return logged.join(plan, STEP, "full").select(
         *STEP,
         outcome.alias("outcome"),
         "planned_producers",

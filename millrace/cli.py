@@ -16,9 +16,9 @@ from millrace.plans import health, payloads, traffic, trials, widgets
 from millrace.plans.support import queries_in
 from millrace.schema import EVENT, TABLES
 from millrace.session import build_session
-from millrace.sinks.tables import Table
+from millrace.sinks.tables import KEY_BUCKETS, Table
 from millrace.sources import catalog
-from millrace.sources.producer_logs import parse_runs
+from millrace.sources.producer_logs import logged_steps, parse_entries, sound_runs
 from millrace.sources.tables import read_tables
 from millrace.sources.text_files import read_text_files
 from millrace.streaming import alarms, dedup, inferred, ingest, live, raw
@@ -99,7 +99,8 @@ def _lag_alarms(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def _summarize(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a summary of samples or events current."""
-    return live.keep_current(_pick(JobSettings, args), SUMMARIES[args.summary](spark, args.output))
+    table = SUMMARIES[args.summary](spark, args.output, key_buckets=args.key_buckets)
+    return live.keep_current(_pick(JobSettings, args), table)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -119,8 +120,15 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _import_runs(spark: SparkSession, args: Namespace) -> None:
-    """Turn a folder of producer logs, one per host, into a new Parquet table of load runs."""
-    parse_runs(read_text_files(spark, args.folder)).write.parquet(args.output)
+    """Turn a folder of producer logs, one per host, into a new Parquet table of load runs.
+
+    Entries that cannot be read go, with the reason, to its subfolder _unreadable, and the announced ramps to _plan.
+    """
+    logs = read_text_files(spark, args.folder)
+    entries = parse_entries(logs)
+    sound_runs(entries).write.parquet(args.output)
+    entries.select("producer", "problem", "entry").dropna().write.parquet(f"{args.output}/_unreadable/entries")
+    logged_steps(logs).write.parquet(f"{args.output}/_plan/steps")
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -144,7 +152,7 @@ def _parser() -> ArgumentParser:
 
     def command(run: Callable, *parents: ArgumentParser) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(name, parents=parents, help=run.__doc__.splitlines()[0], description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
@@ -156,7 +164,9 @@ def _parser() -> ArgumentParser:
     for run in (_relationalize, _raw_copy, _dedup):
         command(run, source, job)
     command(_lag_alarms, source, job).add_argument("--lag-limit-ms", type=float, default=LAG_LIMIT_MS)
-    command(_summarize, source, job).add_argument("summary", choices=SUMMARIES)
+    summarize = command(_summarize, source, job)
+    summarize.add_argument("summary", choices=SUMMARIES)
+    summarize.add_argument("--key-buckets", type=int, default=KEY_BUCKETS, metavar="N", help="of a new device summary")
     command(_validate, source)
     command(_backfill, source).add_argument("--separator", default="_")
 
@@ -209,7 +219,8 @@ def _ingest_arguments() -> ArgumentParser:
     group = ArgumentParser(add_help=False)
     group.add_argument("--partition-keys", nargs="+", metavar="KEY", help="columns, or year, month, day and hour")
     group.add_argument("--any-key-case", action="store_true", help="match top-level keys in any letter case")
-    group.add_argument("--report-progress", action="store_true", help="store each batch's rows and duration")
+    group.add_argument("--report-progress", action="store_true", help="store each batch's reads, writes and duration")
+    group.add_argument("--commit-log", action="store_true", help="list finished files in a log instead of moving them")
     group.add_argument("--show-batches", action="store_true", help="print each batch's schema and three rows")
     return group
 

@@ -58,7 +58,8 @@ def diagnose_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ramp_plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned or logged load step with its outcome, to tell whether a trial's result can be trusted."""
-    return sizing.audit_ramps(*read_tables(spark, data_dir, "load_runs", "deployments", "metric_samples"))
+    runs, deployments, samples = read_tables(spark, data_dir, "load_runs", "deployments", "metric_samples")
+    return sizing.audit_ramps(runs, sizing.planned_steps(deployments), samples)
 
 
 def shard_sizing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,93 @@
-"""Read the text logs in which producer hosts note each step of a load trial."""
+"""Read the text logs in which producer hosts note their ramp and each step of a load trial."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One logged run. Its arguments are the stream, the region, the planned seconds and the records per second.
-_RUN = r"(?m)^Status: (\S+)\s+Args: (\S+) (\S+) (-?\d+) (-?\d+)\s+Start Time: (.*)\s+End Time: (.*)$"
+from millrace.schema import TABLES
 
-# What the date command prints after the weekday, as in "Fri Mar  1 09:05:00 UTC 2024".
-_DATE = "MMM d HH:mm:ss z yyyy"
+# An entry runs from its status line to the next one. Its arguments are the stream, the region, the planned seconds and
+# the records per second.
+_BEFORE_ENTRY = r"(?m)^(?=Status:)"
+_ARGUMENTS = r"(?m)^Args: +(\S+) +(\S+) +(-?\d+) +(-?\d+)\s*$"
+_RAMP_SETTINGS = ("PRODUCER_RPS_MIN", "PRODUCER_RPS_MAX", "PRODUCER_RPS_STEP")
 
+# What the date command prints in the C, American and British locales, without the weekday and the zone.
+_CLOCK_FORMATS = (
+    "MMM d HH:mm:ss yyyy",
+    "MMM d hh:mm:ss a yyyy",
+    "d MMM yyyy hh:mm:ss a",
+    "d MMM HH:mm:ss yyyy",
+    "d MMM yyyy HH:mm:ss",
+)
+_ZONE = r" ([A-Z]{3,5}|[+-]\d\d(?::?\d\d)?)(?= \d{4}$|$)"
 
-def parse_runs(logs: DataFrame) -> DataFrame:
-    """The runs in each log's ``content``, in the layout of ``load_runs``. All other text is passed over.
 
-    Without a ``producer`` column, each ``file_path`` stands for one producer. An entry whose times cannot be read,
-    such as the last of a log that was cut off, is no run.
+def parse_entries(logs: DataFrame) -> DataFrame:
+    """Every entry in each log's ``content``: the columns of ``load_runs``, and a ``problem`` if one cannot be read.
+
+    The problem names the first part that is missing or unreadable, as in the last entry of a log that was cut off, and
+    ``entry`` then holds the text. Without a ``producer`` column, each ``file_path`` stands for one producer.
     """
 
-    def part(group: int) -> Column:
-        return F.regexp_extract("entry", _RUN, group)
+    def argument(number: int) -> Column:
+        return _found(F.col("entry"), _ARGUMENTS, number)
 
-    def moment(group: int) -> Column:
-        return F.try_to_timestamp(F.regexp_replace(part(group), r"^\S+ +|(?<= ) +| +$", ""), F.lit(_DATE))
+    def line(label: str) -> Column:
+        return _found(F.col("entry"), rf"(?m)^{label}: *(.*\S)")
 
-    producer = F.col("producer") if "producer" in logs.columns else F.xxhash64("file_path")
-    entries = F.explode(F.regexp_extract_all("content", F.lit(_RUN), 0))
-    runs = logs.select(producer.alias("producer"), entries.alias("entry")).select(
+    entries = _by_producer(logs).select("producer", F.explode(F.split("content", _BEFORE_ENTRY)).alias("entry"))
+    runs = entries.where(F.col("entry").rlike(r"(?m)^(?:Status|Args|Start Time|End Time):")).select(
         "producer",
-        part(2).alias("stream_name"),
-        part(3).alias("region"),
-        part(4).try_cast("int").alias("duration_s"),
-        part(5).try_cast("int").alias("rate"),
-        part(1).alias("status"),
-        moment(6).alias("start_ts"),
-        moment(7).alias("end_ts"),
+        argument(1).alias("stream_name"),
+        argument(2).alias("region"),
+        argument(3).try_cast("int").alias("duration_s"),
+        argument(4).try_cast("int").alias("rate"),
+        line("Status").alias("status"),
+        _moment(line("Start Time")).alias("start_ts"),
+        _moment(line("End Time")).alias("end_ts"),
+        "entry",
+    )
+    problem = (
+        F.when(F.isnull("status") | (F.regexp_count("entry", F.lit("(?m)^Args:")) > 1), "status")
+        .when(F.isnull("duration_s") | F.isnull("rate"), "arguments")
+        .when(F.isnull("start_ts"), "start_time")
+        .when(F.isnull("end_ts"), "end_time")
     )
-    return runs.dropna()
+    return runs.withColumns({"problem": problem, "entry": F.when(problem.isNotNull(), F.col("entry"))})
+
+
+def sound_runs(entries: DataFrame) -> DataFrame:
+    """The entries without a problem, in the layout of ``load_runs``."""
+    return entries.where(F.isnull("problem")).select(TABLES["load_runs"].names)
+
+
+def logged_steps(logs: DataFrame) -> DataFrame:
+    """The ramps that the logs' headers announce: each stream's steps, with ``rate`` and ``planned_producers``.
+
+    A header applies to the stream of the entry after it. One that no entry follows, or that does not rise, is no ramp.
+    """
+    trial = F.col("trial")
+    trials = _by_producer(logs).withColumn("trial", F.explode(F.split("content", f"(?m)^(?={_RAMP_SETTINGS[0]}=)")))
+    low, high, step = (_found(trial, rf"(?m)^{name}=(-?\d+)").try_cast("int") for name in _RAMP_SETTINGS)
+    rates = F.explode(F.when((low <= high) & (step > 0), F.sequence(low, high, step)))
+    steps = trials.select("producer", _found(trial, _ARGUMENTS).alias("stream_name"), rates.alias("rate")).dropna()
+    return steps.groupBy("stream_name", "rate").agg(F.count_distinct("producer").alias("planned_producers"))
+
+
+def _by_producer(logs: DataFrame) -> DataFrame:
+    return logs if "producer" in logs.columns else logs.withColumn("producer", F.xxhash64("file_path"))
+
+
+def _found(text: Column, pattern: str, group: int = 1) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
+def _moment(printed: Column) -> Column:
+    """The zone, a name or an offset, is moved to the end, where one pattern for each kind can read it."""
+
+    def parsed(text: Column) -> Column:
+        formats = (f"{clock} {zone}" for clock in _CLOCK_FORMATS for zone in ("X", "z"))
+        return F.coalesce(*(F.try_to_timestamp(text, F.lit(form)) for form in formats))
+
+    tidy = F.regexp_replace(printed, r"^\p{L}+,? +|(?<= ) +", "")
+    return F.transform(F.array(F.regexp_replace(tidy, f"{_ZONE}(.*)", "$2 $1")), parsed)[0]
