@@ -13,6 +13,8 @@ from pyspark.sql.types import StringType
 from millrace.functions.paths import Leaf, leaves, literal
 from millrace.functions.sketches import distinct_sketch
 
+MERGE_GROUPS = 1024
+
 
 def fill_profile(frame: DataFrame, by: str = "eventtype") -> DataFrame:
     """How often each leaf is filled for each value of ``by``, and the length of its longest text."""
@@ -27,12 +29,22 @@ def fill_profile(frame: DataFrame, by: str = "eventtype") -> DataFrame:
 
 
 def field_cardinality(frame: DataFrame) -> DataFrame:
-    """How often each leaf is filled, and an estimate of its number of distinct values."""
+    """How often each leaf is filled, and an estimate of its number of distinct values.
 
-    def measures(leaf: Leaf) -> str:
-        return f"count({leaf.sql}) AS filled, hll_sketch_estimate({distinct_sketch(leaf.sql)}) AS distinct_values"
+    The sketches of the scan tasks are merged in two steps, first in ``MERGE_GROUPS`` groups and then per leaf, so that
+    no task receives them all.
+    """
 
-    return frame.agg(_per_leaf(frame, measures)).select(F.inline("leaves"))
+    def measures(leaf: Leaf) -> str:
+        return f"count({leaf.sql}) AS filled, {distinct_sketch(leaf.sql)} AS sketch"
+
+    grouped = frame.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+    sketches = grouped.agg(_per_leaf(frame, measures)).select(F.inline("leaves"))
+    names = F.explode(F.lit([leaf.dotted for leaf in leaves(frame.schema)])).alias("leaf")
+    unfilled = frame.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("filled"))
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).alias("distinct_values")
+    per_leaf = sketches.unionByName(unfilled, allowMissingColumns=True).groupBy("leaf")
+    return per_leaf.agg(F.sum("filled").alias("filled"), estimate)
 
 
 def _per_leaf(frame: DataFrame, measures: Callable[[Leaf], str]) -> Column:

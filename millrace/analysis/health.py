@@ -4,8 +4,12 @@ The windows here run over rows that are already one per name and minute, so thei
 (1,440 a day) and not the number of samples.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from millrace.analysis.metrics import period, stream_periods, stream_samples
 from millrace.functions.clock import floor_div, plus_seconds
@@ -13,6 +17,7 @@ from millrace.functions.series import dim, is_job_total, is_measured, is_stream_
 from millrace.limits import LAG_LIMIT_MS, PERIOD_S
 from millrace.operators.quantiles import median, value_counts, with_ranks
 from millrace.operators.spread import salted_join
+from millrace.schema import DOUBLE
 from millrace.session import cut_lineage
 
 STREAM_VITALS = {"incoming_records": "sum", "read_records": "sum", "read_lag_ms": "max"}
@@ -43,13 +48,22 @@ def job_stream_health(samples: DataFrame, deployments: DataFrame) -> DataFrame:
 def consumer_backlog(samples: DataFrame) -> DataFrame:
     """The records that wait unread in each stream after every minute.
 
-    A queue cannot go below zero, so the backlog is the running balance less the lowest it has been so far.
+    A queue cannot go below zero. Taking the running balance less its lowest point would say the same, but one huge
+    surplus of reads would then swallow all later arrivals in rounding, so the minutes are folded one by one.
     """
+
+    def with_backlog(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous, waiting = None, 0.0
+        for batch in batches:
+            backlog = []
+            for stream, arrived, read in zip(*(column.to_pylist() for column in batch.drop_columns("period_start"))):
+                previous, waiting = stream, max((waiting if stream == previous else 0.0) + (arrived - read), 0.0)
+                backlog.append(waiting)
+            yield batch.append_column("backlog", pa.array(backlog, pa.float64()))
+
     flows = stream_periods(samples, incoming_records="sum", read_records="sum").fillna(0.0)
-    so_far = Window.partitionBy("stream_name").orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
-    balanced = flows.withColumn("balance", F.sum(F.col("incoming_records") - F.col("read_records")).over(so_far))
-    backlog = F.col("balance") - F.least(F.min("balance").over(so_far), F.lit(0.0))
-    return balanced.withColumn("backlog", backlog).drop("balance")
+    in_order = flows.repartition("stream_name").sortWithinPartitions("stream_name", "period_start")
+    return in_order.mapInArrow(with_backlog, StructType([*flows.schema, StructField("backlog", DOUBLE)]))
 
 
 def lag_breach_episodes(samples: DataFrame, lag_limit_ms: float = LAG_LIMIT_MS) -> DataFrame:

@@ -32,6 +32,12 @@ def test_a_surplus_of_reads_is_not_carried_forward(spark):
     assert_rows(backlog.select("period_start", "backlog"), [(at(0), 6.0), (at(60), 0.0), (at(180), 5.0)])
 
 
+def test_a_huge_surplus_does_not_swallow_later_arrivals(spark):
+    rows = series("incoming_records", None, 5, 7, None, 1) + series("read_records", 1e300, None, None, 1e18)
+    backlog = health.consumer_backlog(frame(spark, "metric_samples", rows)).orderBy("period_start")
+    assert [row.backlog for row in backlog.collect()] == [0, 5, 12, 0, 1]
+
+
 def test_an_episode_ends_with_recovery_or_with_silence(spark):
     rows = series("read_lag_ms", 20_000, 30_000, 30_000, 5, 25_000, None, 21_000)
     assert_rows(
@@ -131,3 +137,10 @@ def test_totals_per_type_count_empty_text_but_not_null_structs(spark):
         {},
     ]
     assert_rows(devices.event_type_totals(frame(spark, "device_events", rows)), [(None, 3, 1, 1, 1, 0, 7, 9)])
+
+
+def test_landed_files_are_counted_as_new_empty_or_replayed(spark):
+    contents = [(0, "a\n1\n"), (1, "a\n1\n"), (2, "a\n"), (3, "a\n"), (3599, "b\né\n"), (3600, "a\n1\n")]
+    files = [{"file_path": str(second), "written_ts": at(second), "content": text} for second, text in contents]
+    report = landing.file_report(frame(spark, "landed_files", files))
+    assert_rows(report, [(at(0), 5, 17, 2, 2, 1), (at(3600), 1, 4, 1, 0, 1)])
