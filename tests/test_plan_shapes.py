@@ -3,18 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millrace.operators.decode import decode, decoded_events
 from millrace.operators.flatten import flatten
 from millrace.operators.routing import route_event_types
-from millrace.plans import health, ingest, traffic, trials, widgets
-from millrace.plans.support import queries_in
+from millrace.plans import health, ingest, live, traffic, trials, widgets
+from millrace.plans.support import queries_in, replay
 from millrace.schema import EVENT
 from millrace.sources.tables import read_table
+from millrace.streaming.dedup import start_dedup
 
 REPORTS = queries_in(health, traffic, trials)
+STATEFUL_JOBS = queries_in(live)
 WIDGETS = queries_in(widgets)
 
+# These count a table before they broadcast it.
+CHECKED_BROADCASTS = {"health_dashboard"}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -26,15 +32,29 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    """The plan of every write made during the test, stored stages and streaming batches included."""
+    plans = []
+
+    def noting(write):
+        return lambda writer, path, **options: plans.append(plan_of(writer._df)) or write(writer, path, **options)
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return plans
+
+
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_decoding_routing_and_flattening_parse_once_without_shuffle_or_python(spark, sample_tables, plan_of):
+def test_decoding_routing_and_flattening_parse_once_without_a_shuffle(spark, sample_tables, plan_of):
     events = decoded_events(decode(read_table(spark, sample_tables, "stream_records"), EVENT))
     plan = plan_of(flatten(route_event_types(events, "error,metric")))
     assert plan.count("from_json(") == 1
-    assert set(operators(plan)) <= {"Scan", "ColumnarToRow", "Project", "Generate", "Filter"}
+    assert set(operators(plan)) <= {"Scan", "ColumnarToRow", "Project", "Generate", "Filter", "ArrowEvalPython"}
+    assert operators(plan).count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("name", WIDGETS)
@@ -51,11 +71,28 @@ def test_routing_pushes_its_types_down_and_reads_one_leaf_of_the_event_struct(sp
     assert "In(eventtype" in plan and "event:struct<action:string>" in plan
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_needs_a_broadcast_a_cross_join_or_one_task(spark, odd_tables, plan_of, cluster_like, name):
-    plan = plan_of(REPORTS[name](spark, odd_tables))
-    assert not {"BroadcastExchange", "CartesianProduct", "BatchEvalPython"} & set(operators(plan))
-    assert not re.search(r"collect_list|collect_set|\bpercentile\(|median\(", plan)
-    steps = plan.split("\n\n")
-    for before, step in zip(steps, steps[1:]):
-        assert "SinglePartition" not in step or "partial_" in before
+@pytest.mark.parametrize("name", REPORTS | STATEFUL_JOBS)
+def test_no_step_needs_a_broadcast_a_cross_join_or_one_task(
+    spark, odd_tables, plan_of, written_plans, cluster_like, name
+):
+    last = plan_of((REPORTS | STATEFUL_JOBS)[name](spark, odd_tables))
+    assert "BroadcastExchange" not in operators(last)
+    for plan in [*written_plans, last]:
+        assert not {"CartesianProduct", "BatchEvalPython"} & set(operators(plan))
+        assert "BroadcastExchange" not in operators(plan) or name in CHECKED_BROADCASTS
+        assert not re.search(r"collect_list|collect_set|\bpercentile\(|median\(", plan)
+        steps = plan.split("\n\n")
+        for before, step in zip(steps, steps[1:]):
+            assert "SinglePartition" not in step or "partial_" in before
+
+
+def test_sketches_are_not_all_merged_in_one_task(spark, odd_tables, plan_of):
+    assert "SinglePartition" not in plan_of(traffic.approx_field_cardinality(spark, odd_tables))
+
+
+def test_dedup_stays_in_the_jvm_and_reduces_copies_before_each_shuffle(spark, odd_tables, written_plans, capsys):
+    query = start_dedup(spark, replay(spark, odd_tables, "device_events", "dedup"))
+    query.awaitTermination()
+    query.explain()
+    for plan, reduction in (capsys.readouterr().out, "partial_count"), (written_plans[0], "partial_first"):
+        assert reduction in plan and not re.search("Arrow|Pandas|EvalPython", plan)

@@ -1,8 +1,9 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from millrace.session import CHECKPOINT_DIR, cached, cut_lineage, session_settings, shared_folder, work_folder
+from millrace.session import CHECKPOINT_DIR, Scratch, cached, cut_lineage, session_settings, shared_folder, work_folder
 
 
 def session_on(master, configured=None):
@@ -40,3 +41,14 @@ def test_settings_and_caches_are_released_after_a_failure(spark):
         raise ZeroDivisionError
     assert [spark.conf.get(key, None) for key in changed] == ["8", None]
     assert not numbers.is_cached
+
+
+def test_scratch_stages_are_deleted_after_their_block_and_nothing_else_is(spark):
+    kept = cut_lineage(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+    with Scratch(spark) as scratch:
+        first = scratch.store(kept)
+        second = scratch.store(first)
+        scratch.release(first)
+        assert second.count() == 3
+    assert set(Path(shared_folder(spark)).iterdir()) == before and kept.count() == 3
