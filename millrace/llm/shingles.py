@@ -28,7 +28,7 @@ class Shingler(NamedTuple):
     """Shingles are runs of ``width`` words with A-Z in lower case. A text with fewer words is one shingle."""
 
     width: int
-    levels: "Broadcast | None" = None
+    levels: Broadcast | None = None
 
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of each text in ascending order, and their number per text."""
