@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A Bloom filter of 64-bit words. It stays selective up to tens of millions of keys, and harmless beyond.
+FILTER_WORDS = 1 << 20
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -38,6 +41,15 @@ def hash_sample(by: Column, wanted: int, available: Column | int) -> Column:
     return F.pmod(F.xxhash64(by), F.greatest(F.lit(available), F.lit(1))) < wanted
 
 
+def sparse_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Inner-join on ``key``. A filter of fixed size keeps most ``rows`` without a partner out of the shuffle."""
+    word = F.pmod(F.xxhash64("key"), FILTER_WORDS).alias("word")
+    bit = F.expr("shiftleft(1L, pmod(hash(key), 64))")
+    words = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    likely = rows.select("*", word).join(F.broadcast(words), "word").where(bit.bitwiseAND(F.col("bits")) != 0)
+    return likely.drop("word", "bits").join(wanted, "key")
+
+
 def pick_rows(docs: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     """For each row ``(key, times)`` of ``picks``, one row of ``docs`` with that key, that many times."""
     joined = docs.select(key, F.struct("*").alias("row")).join(picks.where("times > 0"), "key")

@@ -29,8 +29,9 @@ GROUPS = 128
 CROWDED_CELL = 16
 BLOCK_POINTS = 1024
 
-SKETCHES = "key struct<doc_id: long, digest: long>, text_id binary, size long, prefix array<long>"
-POINTS = "set_id long, counts binary, shingles array<long>"
+SKETCHES = "key struct<doc_id: long, digest: long>, text_id binary, size long, counts binary, prefix array<long>"
+SETS = "set_id long, shingles array<long>"
+PAIRS = "a long, b long"
 
 
 class JaccardJoin(NamedTuple):
@@ -90,7 +91,7 @@ def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         search = _Search(docs, width, threshold, scratch)
         crowded = F.col("members") > CROWDED_CELL
         spokes = search.entries.where(crowded).selectExpr("set_id AS a", "hub AS b").where("a != b").distinct()
-        joined = connected_components(search.verified(spokes).select("a", "b"))
+        joined = connected_components(search.verified(search.bounded(spokes)).select("a", "b"))
 
         entries = _with_component(_with_component(search.entries, "set_id", "component", joined), "hub", "core", joined)
         entries = scratch.store(entries.withColumn("settled", crowded & (F.col("component") == F.col("core"))))
@@ -108,24 +109,21 @@ def _with_component(frame: DataFrame, node: str, name: str, components: DataFram
 
 
 class _Search:
-    """The stored index of one corpus: a sketch per row, the entries of all cells, and the points of their sets."""
+    """The stored index of one corpus: a sketch per row, with its point, and the entries of all cells."""
 
     def __init__(self, docs: DataFrame, width: int, threshold: float, scratch: Scratch):
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         self.threshold = Fraction(threshold).limit_denominator(1_000_000)
         self.scratch = scratch
-        texts = docs.select(frames.document_key(), frames.text())
-        shingler = rare_first(texts, width)
+        self.docs = docs.select(frames.document_key(), frames.text())
+        self.shingler = rare_first(self.docs, width)
 
-        named = texts.withColumn("text_id", F.unhex(F.md5("text")))
-        sketches = frames.map_batches(named, SKETCHES, _sketch, shingler, self.threshold)
+        named = self.docs.withColumn("text_id", F.unhex(F.md5("text")))
+        sketches = frames.map_batches(named, SKETCHES, _sketch, self.shingler, self.threshold)
         self.sketches = scratch.store(sketches.withColumn("set_id", F.monotonically_increasing_id()))
         self.entries = scratch.store(self._cell_entries())
 
-        wanted = self.sketches.select("key", "set_id").join(self.entries, "set_id", "left_semi")
-        self.points = scratch.store(frames.map_batches(texts.join(wanted, "key"), POINTS, _place, shingler))
-
     def texts(self) -> DataFrame:
         """A row per distinct text that has words, with the ``first`` of its rows: by id, and those without last."""
         first = F.expr("min(struct(isnull(key.doc_id) AS nameless, key)) AS first")
@@ -139,7 +137,7 @@ class _Search:
         """
         loose = entries.where("NOT settled").groupBy("shingle").agg(F.count("*").alias("loose"))
         blocks = self.scratch.store(loose.selectExpr("shingle", "loose", f"ceil(loose / {BLOCK_POINTS}) AS open"))
-        dealt = entries.join(blocks, "shingle").join(self.points.select("set_id", "counts"), "set_id")
+        dealt = entries.join(blocks, "shingle").join(self.sketches.select("set_id", "counts"), "set_id")
         dealt = dealt.withColumn("closed", F.ceil((F.col("members") - F.col("loose")) / BLOCK_POINTS)).selectExpr(
             "*",
             "if(settled, open + pmod(hash(set_id), closed), pmod(hash(set_id), open)) AS block",
@@ -151,12 +149,23 @@ class _Search:
             *("block", "set_id", "component", "size", "rest", "counts"),
         )
         packed = tiles.repartition("tile").sortWithinPartitions("tile", "block", "size", "rest")
-        return frames.map_batches(packed, "a long, b long", _search_trees, self.threshold).distinct()
+        return frames.map_batches(packed, PAIRS, _search_trees, self.threshold).distinct()
+
+    def bounded(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs ``(a, b)`` that their points cannot rule out."""
+        for end in "ab":
+            pairs = pairs.join(self.sketches.selectExpr(f"set_id AS {end}", f"counts AS counts_{end}"), end)
+        return frames.map_batches(pairs, PAIRS, _bound_pairs, self.threshold)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``(a, b)`` that link, with their ``similarity``."""
+        """Those of the pairs ``(a, b)`` that link, with their ``similarity``. Only their sets are ever stored whole."""
+        pairs = self.scratch.store(pairs)
+        ends = pairs.selectExpr("explode(array(a, b)) AS set_id")
+        wanted = self.scratch.store(self.sketches.select("key", "set_id").join(ends, "set_id", "left_semi"))
+        texts = frames.sparse_join(self.docs, wanted).dropDuplicates(["key"])
+        sets = self.scratch.store(frames.map_batches(texts, SETS, _expand, self.shingler))
         for end in "ab":
-            pairs = pairs.join(self.points.selectExpr(f"set_id AS {end}", f"shingles AS set_{end}"), end)
+            pairs = pairs.join(sets.selectExpr(f"set_id AS {end}", f"shingles AS set_{end}"), end)
         overlap = F.size(F.array_intersect("set_a", "set_b")).cast("long")
         both_sizes = F.size("set_a").cast("long") + F.size("set_b")
         linked = pairs.where(_suffices(self.threshold, overlap, both_sizes))
@@ -200,22 +209,33 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingler: Shingler, threshold: Fr
         spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
         lengths = np.minimum(spare + 1, sizes)
         prefix = as_lists(shingles[ranges(bounds_of(sizes)[:-1], lengths)], lengths)
-        yield pa.record_batch({"key": batch["key"], "text_id": batch["text_id"], "size": sizes, "prefix": prefix})
+        counts = np.bincount(owners(sizes) * GROUPS + shingles % GROUPS, minlength=len(batch) * GROUPS)
+        points = as_binaries(counts.astype("<i4"), np.full(len(batch), GROUPS))
+        yield pa.record_batch(
+            {"key": batch["key"], "text_id": batch["text_id"], "size": sizes, "counts": points, "prefix": prefix}
+        )
 
 
-def _place(batches: Iterator[pa.RecordBatch], shingler: Shingler) -> Iterator[pa.RecordBatch]:
+def _expand(batches: Iterator[pa.RecordBatch], shingler: Shingler) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        shingles, sizes = shingler.sets(batch["text"])
-        counts = np.bincount(owners(sizes) * GROUPS + shingles % GROUPS, minlength=len(batch) * GROUPS)
-        counts = as_binaries(counts.astype("<i4"), np.full(len(batch), GROUPS))
-        yield pa.record_batch({"set_id": batch["set_id"], "counts": counts, "shingles": as_lists(shingles, sizes)})
+        yield pa.record_batch({"set_id": batch["set_id"], "shingles": as_lists(*shingler.sets(batch["text"]))})
+
+
+def _points(counts: pa.Array) -> np.ndarray:
+    return flat_bytes(counts)[0].view("<i4").reshape(-1, GROUPS)
+
+
+def _bound_pairs(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b = _points(batch["counts_a"]), _points(batch["counts_b"])
+        yield batch.select(["a", "b"]).filter(_suffices(threshold, np.minimum(a, b).sum(axis=1), (a + b).sum(axis=1)))
 
 
 def _search_trees(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """The tile is one more coordinate, so that a single tree serves all the small tiles of a batch."""
     for batch in _whole_tiles(batches):
         points = {name: batch[name].to_numpy() for name in ("tile", "side", "component", "size", "rest")}
-        points["counts"] = flat_bytes(batch["counts"])[0].view("<i4").reshape(-1, GROUPS)
+        points["counts"] = _points(batch["counts"])
         ids = batch["set_id"].to_numpy()
         for a, b in rtree.self_join(points, partial(_may_link, threshold)):
             yield pa.record_batch({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
