@@ -51,9 +51,9 @@ class Cipher(NamedTuple):
 
 
 def email(written: str, cipher: Cipher) -> str | None:
-    """The letters and digits of the mailbox change; their case, the punctuation and the domain stay."""
+    """The ASCII letters and digits of the mailbox change; their case, all other signs and the domain stay."""
     mailbox, domain = written.split("@")
-    symbols = [symbol for symbol in mailbox.lower() if symbol.isalnum()]
+    symbols = [symbol.lower() for symbol in re.findall("[A-Za-z0-9]", mailbox)]
     if not symbols:
         return None
     alphabets = [digits if symbol.isdigit() else ascii_lowercase for symbol in symbols]
@@ -86,12 +86,23 @@ def card(written: str, cipher: Cipher) -> str | None:
 
 
 def phone(written: str, cipher: Cipher) -> str | None:
-    """The country code stays. A number without one is read as North American."""
+    """The country code stays. A number without one is read as North American.
+
+    One that breaks the numbering plan but is plainly written as a phone number may be a slip of a real one. It is
+    exchanged for another such number.
+    """
     number = _digits(written)
     country = CALLING_CODE.match(number)[0] if written.startswith("+") else "1"
-    if country == "1":
-        return cipher.exchange_digits("phone 1", written, len(number) - 10, NORTH_AMERICAN_NUMBER.fullmatch)
-    return cipher.exchange_digits(f"phone {country}", written, len(country), str.isdigit)
+    if country != "1":
+        return cipher.exchange_digits(f"phone {country}", written, len(country), str.isdigit)
+
+    def in_plan(national: str) -> bool:
+        return bool(NORTH_AMERICAN_NUMBER.fullmatch(national))
+
+    planned = in_plan(number[-10:])
+    if not (planned or written.startswith("+") or "(" in written):
+        return None
+    return cipher.exchange_digits("phone 1", written, len(number) - 10, lambda other: in_plan(other) == planned)
 
 
 def social_security(written: str, cipher: Cipher) -> str | None:
@@ -132,7 +143,7 @@ def _number(pattern: str) -> str:
 
 
 FORMATS = {
-    "email": Format(r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,63}", email),
+    "email": Format(r"(?<![\wÀ-ɏ.%+-])[\wÀ-ɏ.%+-]{1,64}+@(?:[\wÀ-ɏ-]{1,63}+\.){1,8}[A-Za-z]{2,63}", email),
     "iban": Format(_number(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"), iban),
     "card": Format(_number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), card),
     "phone": Format(
