@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, through R-trees of count vectors.
 
-Shingles are hashed into ``GROUPS`` groups, and a set becomes the point that counts its shingles per group. Two sets
-cannot share more than the sum of their coordinates' minima, and the upper corners of two boxes bound that sum for all
+Shingles are hashed into groups, and a set becomes the point that counts its shingles per group. Two sets cannot
+share more than the sum of their coordinates' minima, and the upper corners of two boxes bound that sum for all
 points in them. So an R-tree of the points discards whole subtrees, and only the surviving pairs are intersected.
 
 One tree cannot hold a corpus. Sets that link share a shingle among the rarest few of each, so every such shingle opens
@@ -18,18 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm import frames, rtree
-from millrace.llm.arrays import as_binaries, as_lists, bounds_of, flat_bytes, owners, ranges
+from millrace.llm import count_vectors, frames, rtree
+from millrace.llm.arrays import as_lists, bounds_of, ranges
 from millrace.llm.shingles import HASH_BITS, Shingler, rare_first
 from millrace.llm.text import sliced
 from millrace.operators.components import connected_components
 from millrace.session import Scratch, cut_lineage
 
-GROUPS = 128
 CROWDED_CELL = 16
 BLOCK_POINTS = 1024
 
-SKETCHES = "key struct<doc_id: long, digest: long>, text_id binary, size long, counts binary, prefix array<long>"
+SKETCHES = (
+    "key struct<doc_id: long, digest: long>, text_id binary, size long, prefix array<long>, counts binary, "
+    "fine_counts binary"
+)
 SETS = "set_id long, shingles array<long>"
 PAIRS = "a long, b long"
 
@@ -91,7 +93,7 @@ def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         search = _Search(docs, width, threshold, scratch)
         crowded = F.col("members") > CROWDED_CELL
         spokes = search.entries.where(crowded).selectExpr("set_id AS a", "hub AS b").where("a != b").distinct()
-        joined = connected_components(search.verified(search.bounded(spokes)).select("a", "b"))
+        joined = connected_components(search.verified(spokes).select("a", "b"))
 
         entries = _with_component(_with_component(search.entries, "set_id", "component", joined), "hub", "core", joined)
         entries = scratch.store(entries.withColumn("settled", crowded & (F.col("component") == F.col("core"))))
@@ -151,15 +153,9 @@ class _Search:
         packed = tiles.repartition("tile").sortWithinPartitions("tile", "block", "size", "rest")
         return frames.map_batches(packed, PAIRS, _search_trees, self.threshold).distinct()
 
-    def bounded(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``(a, b)`` that their points cannot rule out."""
-        for end in "ab":
-            pairs = pairs.join(self.sketches.selectExpr(f"set_id AS {end}", f"counts AS counts_{end}"), end)
-        return frames.map_batches(pairs, PAIRS, _bound_pairs, self.threshold)
-
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``(a, b)`` that link, with their ``similarity``. Only their sets are ever stored whole."""
-        pairs = self.scratch.store(pairs)
+        pairs = self.scratch.store(self._bounded(pairs))
         ends = pairs.selectExpr("explode(array(a, b)) AS set_id")
         wanted = self.scratch.store(self.sketches.select("key", "set_id").join(ends, "set_id", "left_semi"))
         texts = frames.sparse_join(self.docs, wanted).dropDuplicates(["key"])
@@ -171,6 +167,13 @@ class _Search:
         linked = pairs.where(_suffices(self.threshold, overlap, both_sizes))
         return linked.select("a", "b", (overlap / (both_sizes - overlap)).alias("similarity"))
 
+    def _bounded(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs ``(a, b)`` that their finest count vectors cannot rule out."""
+        for end in "ab":
+            points = self.sketches.selectExpr(f"set_id AS {end}", f"fine_counts AS fine_{end}", f"size AS size_{end}")
+            pairs = pairs.join(points, end)
+        return frames.map_batches(pairs, PAIRS, _bound_pairs, self.threshold)
+
     def _cell_entries(self) -> DataFrame:
         """A row per set and cell. ``rest`` counts the set's shingles from the cell's own onwards.
 
@@ -181,10 +184,12 @@ class _Search:
             F.min("set_id").alias("set_id"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
         )
         postings = sets.selectExpr("set_id", "size", "posexplode(prefix) AS (position, shingle)")
-        # Most shingles are in one set, and go here. Those known to be common are spread out instead of counted.
-        common = F.shiftright("shingle", HASH_BITS) > 0
-        holders = F.count("*").over(Window.partitionBy("shingle", F.when(common, F.col("set_id"))))
-        shared = postings.withColumn("shared", common | (holders > 1)).where("shared")
+        # Most postings go here, for want of another set of like size. Common shingles are spread out and all stay.
+        common, size = F.shiftright("shingle", HASH_BITS) > 0, F.col("size")
+        by_size = Window.partitionBy("shingle", F.when(common, F.col("set_id"))).orderBy("size")
+        smaller, larger = F.lag(size).over(by_size), F.lead(size).over(by_size)
+        matched = _suffices(self.threshold, smaller, smaller + size) | _suffices(self.threshold, size, size + larger)
+        shared = postings.withColumn("shared", common | matched).where("shared")
         shared = self.scratch.store(shared.selectExpr("shingle", "set_id", "size", "size - position AS rest"))
 
         cells = shared.groupBy("shingle").agg(
@@ -208,11 +213,15 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingler: Shingler, threshold: Fr
         shingles, sizes = shingler.sets(batch["text"])
         spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
         lengths = np.minimum(spare + 1, sizes)
-        prefix = as_lists(shingles[ranges(bounds_of(sizes)[:-1], lengths)], lengths)
-        counts = np.bincount(owners(sizes) * GROUPS + shingles % GROUPS, minlength=len(batch) * GROUPS)
-        points = as_binaries(counts.astype("<i4"), np.full(len(batch), GROUPS))
         yield pa.record_batch(
-            {"key": batch["key"], "text_id": batch["text_id"], "size": sizes, "counts": points, "prefix": prefix}
+            {
+                "key": batch["key"],
+                "text_id": batch["text_id"],
+                "size": sizes,
+                "prefix": as_lists(shingles[ranges(bounds_of(sizes)[:-1], lengths)], lengths),
+                "counts": count_vectors.coarse(shingles, sizes),
+                "fine_counts": count_vectors.fine(shingles, sizes),
+            }
         )
 
 
@@ -221,21 +230,18 @@ def _expand(batches: Iterator[pa.RecordBatch], shingler: Shingler) -> Iterator[p
         yield pa.record_batch({"set_id": batch["set_id"], "shingles": as_lists(*shingler.sets(batch["text"]))})
 
 
-def _points(counts: pa.Array) -> np.ndarray:
-    return flat_bytes(counts)[0].view("<i4").reshape(-1, GROUPS)
-
-
 def _bound_pairs(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        a, b = _points(batch["counts_a"]), _points(batch["counts_b"])
-        yield batch.select(["a", "b"]).filter(_suffices(threshold, np.minimum(a, b).sum(axis=1), (a + b).sum(axis=1)))
+        size_a, size_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
+        bounds = map(count_vectors.most_shared, batch["fine_a"].tolist(), size_a, batch["fine_b"].tolist(), size_b)
+        yield batch.select(["a", "b"]).filter(_suffices(threshold, np.fromiter(bounds, np.int64), size_a + size_b))
 
 
 def _search_trees(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """The tile is one more coordinate, so that a single tree serves all the small tiles of a batch."""
     for batch in _whole_tiles(batches):
         points = {name: batch[name].to_numpy() for name in ("tile", "side", "component", "size", "rest")}
-        points["counts"] = _points(batch["counts"])
+        points["counts"] = count_vectors.as_points(batch["counts"], batch["size"])
         ids = batch["set_id"].to_numpy()
         for a, b in rtree.self_join(points, partial(_may_link, threshold)):
             yield pa.record_batch({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})

@@ -3,9 +3,10 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from millrace.llm import jaccard, rtree
+from millrace.llm import count_vectors, jaccard, rtree
 from tests.compare import assert_rows
 from tests.llm.corpus import document, documents, numbered, odd_documents, prose, words_of
 
@@ -66,6 +67,18 @@ def test_the_tree_finds_all_close_pairs_and_passes_over_most_others():
     assert sum(tested) < len(places) ** 2 / 50
 
 
+@pytest.mark.parametrize("size", [1, 1000, 40_000])
+@pytest.mark.parametrize("share", [0, 0.9, 1])
+def test_count_vectors_never_understate_an_overlap_and_fine_ones_tell_long_sets_apart(size, share):
+    members = np.random.default_rng(1).integers(0, 2**58, 3 * size)
+    shared, sizes = int(size * share), np.array([size, size + size // 10])
+    both = np.concatenate([members[:size], members[size - shared :][: sizes[1]]])
+    points = count_vectors.as_points(count_vectors.coarse(both, sizes), pa.array(sizes))
+    first, second = count_vectors.fine(both, sizes).tolist()
+    assert shared <= points.min(axis=0).sum()
+    assert shared <= count_vectors.most_shared(first, sizes[0], second, sizes[1]) <= size * (0.87 + share)
+
+
 @pytest.mark.parametrize(("width", "threshold"), [(4, 0.85), (2, 0.6)])
 def test_components_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(jaccard, "BLOCK_POINTS", 8)
