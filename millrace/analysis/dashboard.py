@@ -28,17 +28,20 @@ def dashboard_lines(
     """
     wanted = samples.where(is_measured() & _is_named("job", job_names) & _is_named("stream", stream_names))
     typed_dims = has_dims({"run_id": ALL_RUNS, "type": F.col("metric_type")})
-    selected = wanted.join(_inputs(series), ["namespace", "metric"]).where(
+    held = F.broadcast if series.select("series_id").offset(MAX_BROADCAST_SERIES).isEmpty() else lambda frame: frame
+    selected = wanted.join(held(_inputs(series)), ["namespace", "metric"]).where(
         F.when(F.isnull("metric_type"), has_dims({})).otherwise(typed_dims)
     )
 
-    own = F.when(F.col("metric") == F.col("own_metric"), F.col("value"))
-    divisor = F.when(F.col("metric") == F.col("divisor_metric"), F.col("value"))
-    value = F.when(F.isnotnull("divisor_metric"), percent(F.sum(own), F.sum(divisor)))
-    for stat, aggregate in STATISTICS.items():
-        value = value.when(F.col("stat") == stat, aggregate(own))
-    definition = ("series_id", "widget", "stat", "divisor_metric", "limit_per_s", "threshold")
-    points = selected.groupBy(*definition, dim("name").alias("name"), period(period_s)).agg(value.alias("value"))
+    own, divisor = (F.when(F.col(role), F.col("value")) for role in ("is_own", "is_divisor"))
+    statistics = (aggregate(own).alias(stat) for stat, aggregate in STATISTICS.items())
+    periods = selected.groupBy("series_id", dim("name").alias("name"), period(period_s))
+    reduced = periods.agg(*statistics, F.sum(divisor).alias("divisor"))
+
+    value = F.when(F.isnotnull("divisor_metric"), percent("sum", "divisor"))
+    for stat in STATISTICS:
+        value = value.when(F.col("stat") == stat, F.col(stat))
+    points = reduced.join(held(series), "series_id").withColumn("value", value)
 
     limit = F.col("limit_per_s") * period_s
     breach = F.col("value") > F.coalesce(limit.cast("double"), "threshold")
@@ -62,11 +65,11 @@ def publish_dashboard(
 
 
 def _inputs(series: DataFrame) -> DataFrame:
-    """Each definition once for every ``metric`` that it reads; broadcast unless there are very many."""
+    """Each series once for every ``metric`` that it reads, with what it reads it for."""
     metrics = F.array_distinct(F.array_compact(F.array("own_metric", "divisor_metric")))
     inputs = series.withColumnRenamed("metric", "own_metric").withColumn("metric", F.explode(metrics))
-    is_small = series.select("series_id").offset(MAX_BROADCAST_SERIES).isEmpty()
-    return F.broadcast(inputs) if is_small else inputs
+    roles = ("metric = own_metric AS is_own", "metric = divisor_metric AS is_divisor")
+    return inputs.selectExpr("series_id", "namespace", "metric", "metric_type", *roles)
 
 
 def _is_named(namespace: str, names: Collection[str] | None) -> Column:
