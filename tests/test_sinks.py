@@ -127,7 +127,7 @@ def test_a_merge_leaves_untouched_buckets_alone(spark, tmp_path):
     before = set(table.read().inputFiles())
     table.add(25, 26, load=1)
     assert len(before - set(table.read().inputFiles())) == 1
-    assert table.read_changed().count() == 10
+    assert table.read_buckets(["2", "7"]).count() == 10
 
 
 def test_small_loads_are_folded_into_few_segments(spark, tmp_path):
