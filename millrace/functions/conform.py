@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
+from datetime import date, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -12,12 +14,15 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     FloatType,
     MapType,
     NumericType,
     StringType,
     StructType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 from millrace.functions.json_text import Parser, Verbatim, as_text
@@ -99,20 +104,16 @@ def conform(root: dict, schema: StructType, unquote: bool = False) -> tuple[dict
                 return value
             case FloatType() | DoubleType() if is_number:
                 return float(value)
-            case StructType() | MapType() | ArrayType() | BooleanType():
-                pass
-            case _ if is_number if isinstance(data_type, NumericType) else kind is str:
-                if (converted := _converted(value, data_type)) is not None:
-                    return converted
+            case NumericType() if is_number:
+                with suppress(ValueError):
+                    return pa.scalar(value, pa.string()).cast(to_arrow_type(data_type)).as_py()
+            case DateType() if kind is str:
+                with suppress(ValueError):
+                    return date.fromisoformat(value)
+            case TimestampType() | TimestampNTZType() if kind is str:
+                with suppress(ValueError):
+                    return datetime.fromisoformat(value)
         misfits.add(path.removeprefix("."))
         return None
 
     return typed(root, schema, ""), ",".join(sorted(misfits)) or None
-
-
-def _converted(text: str, data_type: DataType) -> Any:
-    """An integer, decimal, date or time from its text; None if it is none, or out of range."""
-    try:
-        return pa.scalar(text, pa.string()).cast(to_arrow_type(data_type)).as_py()
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return None

@@ -37,6 +37,13 @@ def decode_leniently(records: DataFrame, schema: StructType) -> DataFrame:
     return _computed_once(_parse(records, schema), records.columns, decoded=decoded).where(F.isnotnull("decoded"))
 
 
+def decode_closely(records: DataFrame, schema: StructType) -> DataFrame:
+    """What :func:`decode` gives, by the close reading alone. It is slow, but owes nothing to Spark's parser."""
+    read = records.withColumn("_read", _close_reading(F.lit(True), schema)).select(*records.columns, "_read.*")
+    decoded = F.when(F.col("verdict") == OK, F.col("decoded"))
+    return _computed_once(read, records.columns, verdict=read.verdict, bad_fields=read.bad_fields, decoded=decoded)
+
+
 def find_objects(records: DataFrame) -> DataFrame:
     """Like :func:`decode` without a schema, and so without ``decoded``: any single JSON object is 'ok'."""
     return decode(records, StructType()).drop("decoded")
@@ -67,9 +74,13 @@ def _parse(records: DataFrame, schema: StructType) -> DataFrame:
     plain = F.when(~payloads.may_lose_digits(payload, schema), payload)
     framed = records.withColumn("_framed", payloads.parse_framed(plain, schema))
     fitted = framed.withColumn("_fitted", payloads.unframe(F.col("_framed"), schema))
-    doubtful = F.when(F.isnull("_fitted"), F.coalesce(payload, F.lit("")))
+    return fitted.withColumn("_read", _close_reading(F.isnull("_fitted"), schema))
+
+
+def _close_reading(needed: Column, schema: StructType) -> Column:
+    payload = F.when(needed, F.coalesce("payload", F.lit("")))
     reading = struct(verdict=STRING, bad_fields=STRING, decoded=schema)
-    return fitted.withColumn("_read", read_closely(doubtful, reading, partial(judge, schema=schema)))
+    return read_closely(payload, reading, partial(judge, schema=schema))
 
 
 def _computed_once(frame: DataFrame, kept: list[str], **columns: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from millrace.archive import backfill, compact_csv
 from millrace.functions.clock import TIME_PARTS
 from millrace.limits import CATCH_UP_RECORDS_PER_SHARD
 from millrace.operators import routing
-from millrace.operators.decode import decode, decode_leniently, decoded_events
+from millrace.operators.decode import decode_closely, decode_leniently, decoded_events
 from millrace.operators.flatten import flat_schema, flatten
 from millrace.operators.spread import spread
 from millrace.plans.support import event_listing, replay
@@ -45,10 +45,11 @@ def reconcile_flatten_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flatten job, and compare its CSV files with the stream's valid events, per event type.
 
     A job that keeps up with its load has proved nothing until its output is known to be whole and unaltered.
+    The events are read by another parser than the job's, so a fault in decoding shows as well.
     """
     settings = replay(spark, data_dir, "stream_records", "flatten")
     ingest.start_flatten(spark, settings).awaitTermination()
-    sent = decoded_events(decode(spread(read_table(spark, data_dir, "stream_records"), "seq_no"), EVENT))
+    sent = decoded_events(decode_closely(spread(read_table(spark, data_dir, "stream_records"), "seq_no"), EVENT))
     return landing.reconcile(flatten(sent), _landed(spark, settings, CSV, FLAT_EVENTS))
 
 

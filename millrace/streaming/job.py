@@ -31,7 +31,7 @@ NO_FILE_EXPIRY = {"maxFileAge": "3650000d"}
 NO_FILES = "_metadata.file_size < 0"
 
 Transform = Callable[[DataFrame], DataFrame]
-Route = Callable[[DataFrame], DataStreamWriter]
+Writing = Callable[[DataFrame], DataStreamWriter]
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ class StreamJob:
 
         return self._run(writing, lambda stream: writing(stream.where(NO_FILES)))
 
-    def _run(self, writing: Route, skipping: Route) -> StreamingQuery:
+    def _run(self, writing: Writing, skipping: Writing) -> StreamingQuery:
         """A new consumer that starts at the latest record first consumes all that waits, in a batch that reads none."""
         settings = self.settings
         if not self._checkpoint.exists("consumer"):
