@@ -13,7 +13,7 @@ from millrace.llm.line_dedup import remove_aligned_blocks
 from millrace.llm.mixing import mixed_documents
 from millrace.llm.packing import pack_along_curve
 from millrace.llm.text import WORD
-from millrace.session import cut_lineage
+from millrace.session import Scratch, cut_lineage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
+    *earlier, (_, last) = STAGES
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
-    return docs
+    with Scratch(spark) as scratch:
+        for _, stage in earlier:
+            docs = scratch.store(stage(spark, docs, sf_dir))
+        return cut_lineage(last(spark, docs, sf_dir))
