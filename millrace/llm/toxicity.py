@@ -35,8 +35,8 @@ HOLDERS = (*CLASSES, "toxic_again", "ordinary_again")
 # An expression is in at least so many times the share of toxic documents as of ordinary ones.
 MIN_RATE_RATIO = 4.0
 
-# Added to a text's length before dividing by it, so that one word cannot decide a very short text.
-LENGTH_OFFSET = 50
+# Added to a text's length before dividing by it, so that one word cannot decide a short text.
+LENGTH_OFFSET = 200
 
 CALIBRATION_DIGITS = 4
 NEWTON_STEPS = 50
