@@ -21,7 +21,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # The larger a slice of texts, the more often its words repeat.
 ENCODING_BYTES = 6 << 20
-PIECES_PER_CALL = 512
+PIECES_PER_CALL = 128
+REMEMBERED_BYTES = 16 << 20
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -42,7 +43,7 @@ class Encoder:
     """Gives what ``Tokenizer.encode(text, add_special_tokens=False)`` gives. A null text counts as empty.
 
     A plain byte-level BPE never merges across the start of a word. Its texts are therefore cut there, and each
-    distinct piece of a batch is encoded only once, which is about four times as fast.
+    distinct piece is encoded only once for as long as it is remembered, which is several times as fast.
     """
 
     def __init__(self, definition: str):
@@ -58,6 +59,9 @@ class Encoder:
             self._byte_lengths = np.zeros(max([*vocabulary.values(), *self._added.values()]) + 1, np.int32)
             self._byte_lengths[list(vocabulary.values())] = list(map(len, vocabulary))
             self._byte_lengths[list(self._added.values())] = [len(token.encode()) for token in self._added]
+            # No piece reaches the model twice, so its own cache would only cost time.
+            self._tokenizer.model._resize_cache(0)
+            self._forget()
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and their number per text."""
@@ -69,14 +73,10 @@ class Encoder:
         data, bounds = flat_bytes(texts)
         cuts = self._cuts(texts, data, bounds)
         pieces = as_binaries(data, np.diff(cuts)).view(pa.string()).dictionary_encode()
-        known = _joined(
-            self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
-            for some in map(list, batched(pieces.dictionary.to_pylist(), PIECES_PER_CALL))
-        )
-        firsts = np.searchsorted(bounds_of(self._byte_lengths[known]), flat_bytes(pieces.dictionary)[1])
-        which = pieces.indices.to_numpy()
-        counts = np.diff(firsts)[which]
-        return known[ranges(firsts[which], counts)], np.diff(bounds_of(counts)[np.searchsorted(cuts, bounds)])
+        which = self._learn(pieces.dictionary)[pieces.indices.to_numpy()]
+        counts = np.diff(self._firsts)[which]
+        ids = self._ids[ranges(self._firsts[which], counts)]
+        return ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, bounds)])
 
     def spans(self, texts: pa.Array) -> TokenSpans:
         """Tokens that hold parts of one character each cover that whole character."""
@@ -94,6 +94,28 @@ class Encoder:
         begun = np.cumsum(flat_bytes(texts)[0] >> 6 != 0b10, dtype=np.int32)
         return TokenSpans(begun[byte_ends - lengths] - 1, begun[byte_ends - 1], counts)
 
+    def _forget(self) -> None:
+        self._pieces, self._ids, self._firsts = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int32)
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Encode those of the distinct ``pieces`` that are new, and say where each is among the remembered ones."""
+        if self._pieces.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        places = np.full(len(pieces) + 1, -1, np.int32)
+        places[pc.index_in(self._pieces, pieces).fill_null(len(pieces)).to_numpy()] = np.arange(len(self._pieces))
+        unknown = np.flatnonzero(places[:-1] < 0)
+        places[unknown] = len(self._pieces) + np.arange(len(unknown))
+
+        new = pieces.take(unknown)
+        ids = _joined(
+            self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+            for some in map(list, batched(new.to_numpy(zero_copy_only=False), PIECES_PER_CALL))
+        )
+        ends = np.searchsorted(bounds_of(self._byte_lengths[ids]), flat_bytes(new)[1][1:])
+        self._firsts = np.concatenate([self._firsts, len(self._ids) + ends], dtype=np.int32)
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), np.concatenate([self._ids, ids])
+        return places[:-1]
+
     def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Byte positions that no token can span. Only ASCII neighbours are trusted, and no added token is cut."""
         visible = (data > SPACE) & (data <= ord("~"))

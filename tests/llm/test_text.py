@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from millrace.llm.text import Words, sliced
 from millrace.llm.tokenizer import Encoder
-from tests.llm.corpus import ODD_TEXTS, encode, tokenizer_file, words_of
+from tests.llm.corpus import ODD_TEXTS, encode, prose, tokenizer_file, words_of
 
 FRAGMENTS = [*" \n\t\r.,'ab1é漢😀  \x1c", "  ", "'s", " the", "<|endoftext|>", "abcdefgh", "\0"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5)
@@ -75,3 +75,10 @@ def test_the_encoder_gives_the_ids_and_offsets_of_the_library(name, texts):
     offsets = [(start + shift, end + shift) for each, shift in zip(expected, before) for start, end in each.offsets]
     spans = encoder(name).spans(as_slice(texts))
     assert list(zip(spans.starts.tolist(), spans.ends.tolist())) == offsets
+
+
+def test_the_encoder_forgets_its_pieces_before_they_fill_memory(monkeypatch):
+    monkeypatch.setattr("millrace.llm.tokenizer.REMEMBERED_BYTES", 500)
+    for text in (prose(seed % 4, 30) for seed in range(10)):
+        assert encoder("byte_bpe_50k.json").ids(pa.array([text]))[0].tolist() == encode(text).ids
+    assert encoder("byte_bpe_50k.json")._pieces.nbytes < 1000
