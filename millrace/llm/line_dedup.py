@@ -51,7 +51,8 @@ def remove_aligned_blocks(
         copied = frames.map_batches(pairs, f"{KEY}, line long", _align, min_block_bytes)
         cuts = cut_lineage(copied.groupBy("key").agg(F.collect_set("line").alias("cut")))
 
-    rows = docs.select(frames.document_key(), F.struct("*").alias("row")).join(cuts, "key", "left")
+    # The cuts grow with the corpus, and line numbers compress too well for their files to tell if a broadcast is safe.
+    rows = docs.select(frames.document_key(), F.struct("*").alias("row")).join(cuts.hint("merge"), "key", "left")
     rows = rows.withColumn("lines", F.when(F.col("cut").isNotNull(), F.split("row.text", "\n")))
     remaining = F.expr("transform(array_except(sequence(0L, size(lines) - 1), cut), line -> lines[int(line)])")
     edited = F.col("row").withField("text", F.coalesce(F.array_join(remaining, "\n"), "row.text"))
