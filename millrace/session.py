@@ -24,6 +24,9 @@ FINE_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 # Once a stage is written, nothing reads the shuffles that led to it, so they need not wait for garbage collection.
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A batch on its way to Python is held several times over outside the heap, and the default size is 64 MB.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 CONCURRENT_ACTIONS = 4
 
 Item = TypeVar("Item")
@@ -112,7 +115,7 @@ class Scratch:
 
 
 def _written(frame: DataFrame, folder: str) -> DataFrame:
-    with session_settings(frame.sparkSession, PROMPT_CLEANUP):
+    with session_settings(frame.sparkSession, PROMPT_CLEANUP | SMALL_ARROW_BATCHES):
         frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
