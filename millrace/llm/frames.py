@@ -27,10 +27,11 @@ def document_key(*more: str) -> Column:
 def map_batches(
     frame: DataFrame, schema: str, function: Callable[..., Iterable[pa.RecordBatch]], *arguments: Any
 ) -> DataFrame:
-    """Run ``function(batches, *arguments)`` over each partition."""
+    """Run ``function(batches, *arguments)`` over each partition. A worker hands spare memory back after each."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        return function(batches, *arguments)
+        yield from function(batches, *arguments)
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__.strip("_")
     return frame.mapInArrow(apply, schema)

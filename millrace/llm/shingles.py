@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.llm import frames
 from millrace.llm.arrays import bounds_of, run_starts
 from millrace.llm.text import Words, sliced
+from millrace.session import SMALL_ARROW_BATCHES, session_settings
 
 # A shingle is a hash of this many bits. The bits above them hold how common it is, from 0 to MAX_LEVEL.
 HASH_BITS = 58
@@ -51,7 +52,8 @@ def rare_first(texts: DataFrame, width: int) -> Shingler:
     bounds what is collected and broadcast. Its errors can only cost time: any fixed order gives a join exact results.
     """
     notable = frames.map_batches(texts.select("text"), "slot long, texts long", _count_notable, Shingler(width))
-    totals = notable.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
+    with session_settings(texts.sparkSession, SMALL_ARROW_BATCHES):
+        totals = notable.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
     sketch = np.zeros(1 << SKETCH_BITS, np.float32)
     sketch[totals["slot"].to_numpy()] = totals["texts"].to_numpy()
     levels = np.log2(1 + sketch / (1 + 2 * np.median(sketch))).clip(max=MAX_LEVEL).astype(np.uint8)

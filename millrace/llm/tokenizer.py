@@ -14,13 +14,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from millrace.llm.arrays import as_binaries, bounds_of, flat_bytes, ranges
+from millrace.llm.arrays import as_binaries, bounds_of, flat_bytes
 from millrace.llm.text import LINE_FEED, SPACE
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# The larger a slice of texts, the more often its words repeat.
-ENCODING_BYTES = 6 << 20
+ENCODING_BYTES = 4 << 20
 PIECES_PER_CALL = 128
 REMEMBERED_BYTES = 16 << 20
 
@@ -74,9 +73,8 @@ class Encoder:
         cuts = self._cuts(texts, data, bounds)
         pieces = as_binaries(data, np.diff(cuts)).view(pa.string()).dictionary_encode()
         which = self._learn(pieces.dictionary)[pieces.indices.to_numpy()]
-        counts = np.diff(self._firsts)[which]
-        ids = self._ids[ranges(self._firsts[which], counts)]
-        return ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, bounds)])
+        runs = pa.ListArray.from_arrays(self._firsts, self._ids).take(which)
+        return runs.values.to_numpy(), np.diff(runs.offsets.to_numpy()[np.searchsorted(cuts, bounds)]).astype(np.int64)
 
     def spans(self, texts: pa.Array) -> TokenSpans:
         """Tokens that hold parts of one character each cover that whole character."""

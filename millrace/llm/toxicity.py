@@ -27,7 +27,7 @@ from millrace.session import Scratch
 CLASSES = ("toxic", "ordinary")
 PUNCTUATION = string.punctuation + "¡«»¿‘’“”„…"
 STEM_LENGTHS = range(3, 8)
-READING_BYTES = 6 << 20
+READING_BYTES = 4 << 20
 
 # Of a spelling: the documents of each class that hold it, and those that hold it more than once.
 HOLDERS = (*CLASSES, "toxic_again", "ordinary_again")
