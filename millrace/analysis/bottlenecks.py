@@ -97,8 +97,9 @@ def _bottleneck(lag_limit_ms: float) -> Column:
     busiest = F.coalesce(F.greatest(*RESOURCES), F.lit(0.0))
     resource = F.when(busiest == F.col("cpu_all"), "executor_cpu").when(busiest == F.col("heap_all"), "memory")
     lagged = F.col("worst_lag_ms") > lag_limit_ms
+    stopped_early = F.isnull("last_healthy_rate") | (F.col("steps") < F.col("planned"))
     return (
-        F.when(F.isnull("rate"), F.when(F.col("steps") < F.col("planned"), "producers").otherwise("none"))
+        F.when(F.isnull("rate"), F.when(stopped_early, "producers").otherwise("none"))
         .when(F.col("throttled_pct") > THROTTLE_LIMIT_PCT, "shard_limits")
         .when(F.col("restarted") & (busiest < SATURATED), "restart")
         .when(lagged & (busiest > RESOURCE_LINE), resource.otherwise("driver"))
