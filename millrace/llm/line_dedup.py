@@ -33,7 +33,8 @@ def remove_aligned_blocks(
     A document is paired with the earliest (smallest ``doc_id``) holder of each of its anchors: a group of n copies
     gives n - 1 pairs. Each pair is aligned by patience diff, and the later document loses every common block of at
     least ``min_block_bytes``, or everything if the two are equal. Lines are compared without the white space around
-    them. Blank lines do not interrupt a block, and go with the block before them.
+    them. Blank lines do not interrupt a block, and go with the block before them. Only whole lines are cut, so a
+    copied passage stays where it shares its line with other words.
 
     Null and blank texts and rows without an id come back unchanged, and long texts are aligned whole. Rows that share
     an id are never partners, so repeated rows get the same result. A column named ``lines_removed`` is replaced. No

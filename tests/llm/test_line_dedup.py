@@ -74,5 +74,12 @@ def test_odd_rows_come_back_whole_and_a_long_copy_is_aligned_to_its_end(spark):
     assert_rows(result, [(*row, count) for row, count in zip(rows_of(documents(spark, rows + cut)), counts)])
 
 
+def test_a_passage_goes_only_where_it_fills_its_line(spark):
+    passage = prose("passage", 60)
+    within = f"{prose('before', 10)} {passage} {prose('after', 10)}"
+    result = remove_aligned_blocks(documents(spark, numbered([passage, within, f"own start\n{passage}"])))
+    assert [row.text for row in result.orderBy("doc_id").collect()] == [passage, within, "own start"]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_aligned_blocks(documents(spark, [])).collect() == []
