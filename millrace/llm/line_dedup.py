@@ -20,15 +20,13 @@ OUTLINES = (
 )
 
 
-def remove_aligned_blocks(
-    docs: DataFrame, min_block_bytes: int = 40, rare_texts: int = 10, passage_bytes: int = 200
-) -> DataFrame:
+def remove_aligned_blocks(docs: DataFrame, min_block_bytes: int = 40, passage_bytes: int = 200) -> DataFrame:
     """All rows and columns of ``docs``, with copied blocks cut from ``text`` and counted in ``lines_removed``.
 
     Overlaps are found through anchors. An anchor is the hash of a line, or of as many short lines as it takes to
-    reach ``min_block_bytes``. It counts if it is rare, that is, found in at most ``rare_texts`` different texts, so a
-    stock line such as a licence notice makes no two documents partners. Passages of ``passage_bytes`` and whole texts
-    are anchors however often they occur, so no group of copies is too large to be found.
+    reach ``min_block_bytes``. Passages of ``passage_bytes`` and whole texts are anchors too: being rarer, they lead to
+    the source of a copy whose single lines first stood elsewhere. Every anchor counts however many texts hold it, so a
+    stock line such as a licence notice is cut like any other.
 
     A document is paired with the earliest (smallest ``doc_id``) holder of each of its anchors: a group of n copies
     gives n - 1 pairs. Each pair is aligned by patience diff, and the later document loses every common block of at
@@ -48,7 +46,7 @@ def remove_aligned_blocks(
         outlines = scratch.store(outlines.where("size(hashes) > 0").dropDuplicates(["key"]))
         earlier = outlines.selectExpr("key.doc_id AS partner", "hashes AS partner_hashes")
         later = outlines.select("key", "hashes", "numbers", "lengths")
-        pairs = _partners(outlines, rare_texts, scratch).join(earlier, "partner").join(later, "key")
+        pairs = _partners(outlines, scratch).join(earlier, "partner").join(later, "key")
         copied = frames.map_batches(pairs, f"{KEY}, line long", _align, min_block_bytes)
         cuts = cut_lineage(copied.groupBy("key").agg(F.collect_set("line").alias("cut")))
 
@@ -61,20 +59,15 @@ def remove_aligned_blocks(
     return rows.select(edited.alias("row")).select("row.*")
 
 
-def _partners(outlines: DataFrame, rare_texts: int, scratch: Scratch) -> DataFrame:
-    """The earlier documents to align each one with. The lowest bit of an anchor says that it need not be rare.
+def _partners(outlines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The earlier documents to align each one with: the earliest holder of each of its anchors.
 
     Holders are found by a partial aggregate and stored, which lets adaptive execution split a hot anchor's join.
     """
-    all_anchors = "array_distinct(concat(block_anchors, passage_anchors, array(key.digest | 1)))"
+    all_anchors = "array_distinct(concat(block_anchors, passage_anchors, array(key.digest)))"
     anchors = outlines.selectExpr("key", f"explode({all_anchors}) AS anchor")
-    holders = anchors.groupBy("anchor").agg(
-        F.min("key.doc_id").alias("partner"),
-        F.max("key.doc_id").alias("latest"),
-        F.count_distinct("key.digest").alias("texts"),
-    )
-    telling = holders.where(f"partner < latest AND (anchor & 1 = 1 OR texts <= {rare_texts:d})")
-    found = anchors.join(scratch.store(telling.select("anchor", "partner")), "anchor")
+    holders = anchors.groupBy("anchor").agg(F.min("key.doc_id").alias("partner"), F.max("key.doc_id").alias("latest"))
+    found = anchors.join(scratch.store(holders.where("partner < latest").select("anchor", "partner")), "anchor")
     return found.where("key.doc_id > partner").select("key", "partner").distinct()
 
 
@@ -99,8 +92,7 @@ def _outline(batches: Iterator[pa.RecordBatch], min_block_bytes: int, passage_by
             start = np.flatnonzero(stops <= bounds_of(counts)[lines.text + 1])
             stop = stops[start]
             runs = weighted[stop] - weighted[start] - 2 * start * (plain[stop] - plain[start])
-            anchors = (runs << 1) | (reach[stop] - reach[start] >= passage_bytes)
-            columns[name] = as_lists(anchors, np.bincount(lines.text[start], minlength=len(batch)))
+            columns[name] = as_lists(runs, np.bincount(lines.text[start], minlength=len(batch)))
         yield pa.record_batch(columns)
 
 

@@ -23,8 +23,10 @@ CASES = {
     "short copy": (["a", "a"], ["a", ""]),
     "blank lines": (["AB", "C A B D"], ["AB", "C D"]),
     "repeats within one document": (["ABA"], ["ABA"]),
-    "stock line": ([f"{own}A" for own in "BCDEFGHIJKL"], [f"{own}A" for own in "BCDEFGHIJKL"]),
-    "line just rare enough": ([f"{own}A" for own in "BCDEFGHIJK"], ["BA", *"CDEFGHIJK"]),
+    "stock line": ([f"{own}A" for own in "BCDEFGHIJKL"], ["BA", *"CDEFGHIJKL"]),
+    "stock block of short lines": ([f"{own}abc" for own in "BCDEFGHIJKLM"], ["Babc", *"CDEFGHIJKLM"]),
+    "stock lines of two sources": (["Y", "Z", *(f"Z{own}Y" for own in "BCDEFGHIJKLM")], [*"YZBCDEFGHIJKLM"]),
+    "line in ten texts": ([f"{own}A" for own in "BCDEFGHIJK"], ["BA", *"CDEFGHIJK"]),
     "common passage": ([f"{own}1" for own in "BCDEFGHIJKLM"], ["B1", *"CDEFGHIJKLM"]),
     "common passage of short lines": ([f"{own}VWXYZ" for own in "BCDEFGHIJKLM"], ["BVWXYZ", *"CDEFGHIJKLM"]),
     "many copies": (["Aa"] * 500, ["Aa"] + [""] * 499),
