@@ -29,13 +29,13 @@ class BigramModels(NamedTuple):
         return result
 
 
-def estimate(counts: DataFrame, classes: Sequence[str], n_tokens: int, max_pairs: int) -> BigramModels:
+def estimate(counts: DataFrame, classes: Sequence[str], n_tokens: int, max_pairs: int | None = None) -> BigramModels:
     """Models from ``counts``, which has a row per ``history`` and ``token`` and a column of counts per class.
 
     A class backs off from its discounted pair counts to its continuation counts, the number of histories that a token
     follows, and from those to the continuation counts of all classes together. So what is too rare to tell the classes
-    apart gets about the same probability in each. The ``max_pairs`` most frequent pairs are listed, which bounds the
-    models' size; the mass of the others goes to the backoff.
+    apart gets about the same probability in each. All pairs are listed, unless the caller asks for only the
+    ``max_pairs`` most frequent; the mass of the others then goes to the backoff.
     """
 
     def columns(table: pa.Table, names: Sequence[str]) -> np.ndarray:
@@ -54,8 +54,9 @@ def estimate(counts: DataFrame, classes: Sequence[str], n_tokens: int, max_pairs
     of_token = kept + (1 - kept.sum(axis=0)) * shared / shared.sum()
 
     totals = by_token(counts.groupBy("history").sum(*classes))
-    listed = counts.orderBy(sum(map(F.col, classes)).desc(), "history", "token").limit(max_pairs).toArrow()
-    listed = listed.sort_by([("history", "ascending"), ("token", "ascending")])
+    if max_pairs is not None:
+        counts = counts.orderBy(sum(map(F.col, classes)).desc(), "history", "token").limit(max_pairs)
+    listed = counts.toArrow().sort_by([("history", "ascending"), ("token", "ascending")])
     history, token = columns(listed, ["history", "token"]).T
     kept = np.maximum(columns(listed, classes) - DISCOUNT, 0) / np.maximum(totals[history], 1)
     backoff_weight = np.ones_like(totals)

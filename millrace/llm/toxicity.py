@@ -68,17 +68,11 @@ class ToxicityModel(NamedTuple):
         return 1 / (1 + F.exp(-self.slope * self.log_ratio(text) - self.intercept))
 
 
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 1_000_000,
-    max_expressions: int = 50_000,
-    max_pairs: int = 500_000,
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 1_000_000) -> ToxicityModel:
     """Learn from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks 1 or 0.
 
-    All labelled rows are counted, or about ``max_examples`` of them if there are more. ``max_expressions`` and
-    ``max_pairs`` bound the size of the models, which every executor gets.
+    All labelled rows are counted, or about ``max_examples`` of them if there are more. The models, which every
+    executor gets, keep every expression and every pair of tokens found in them.
 
     Null ids, texts and labels are left out. Copies of a text count once, and as toxic if any label says so. Without a
     toxic example, as with no rows at all, every score is 0.
@@ -89,10 +83,10 @@ def fit_toxicity(
 
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.store(texts.groupBy("text").agg(F.max("is_toxic").alias("is_toxic")))
-        expressions = _telling_expressions(examples, max_expressions)
+        expressions = _telling_expressions(examples)
         schema = "history long, token long, toxic long, ordinary long"
         counts = _summed(frames.map_batches(examples, schema, _count_pairs, expressions), "history", "token")
-        models = estimate(scratch.store(counts), CLASSES, len(expressions) + 1, max_pairs)
+        models = estimate(scratch.store(counts), CLASSES, len(expressions) + 1)
         shared = docs.sparkSession.sparkContext.broadcast((expressions, tuple(models)))
         return _calibrated(ToxicityModel(expressions.to_pylist(), shared), examples)
 
@@ -108,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _telling_expressions(examples: DataFrame, limit: int) -> pa.Array:
+def _telling_expressions(examples: DataFrame) -> pa.Array:
     """A G-test on how many documents of each class hold a spelling never, once or more often.
 
     So a single ranting text proves nothing. The bar is that of the Bayesian information criterion, which rises with
@@ -132,7 +126,8 @@ def _telling_expressions(examples: DataFrame, limit: int) -> pa.Array:
     )
     frequent = counted.where(toxic / n_toxic >= MIN_RATE_RATIO * ordinary / n_ordinary)
     telling = frequent.withColumn("evidence", evidence).where(F.col("evidence") >= 2 * log(n_toxic + n_ordinary))
-    return pa.array([row.spelling for row in telling.orderBy(F.desc("evidence"), "spelling").take(limit)], pa.string())
+    ranked = telling.select("spelling", "evidence").toArrow()
+    return ranked.sort_by([("evidence", "descending"), ("spelling", "ascending")])["spelling"].combine_chunks()
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,18 @@ def test_each_history_has_a_proper_distribution_in_each_class(spark, max_pairs):
     assert probabilities[0, 1, 0] == pytest.approx(listed if max_pairs == 100 else pruned)
 
 
+def test_a_large_model_keeps_every_expression_and_every_pair(spark):
+    insults = [chr(0x4E00 + n // 250) + chr(0x4E00 + n % 250) for n in range(51_000)]
+    rants = [random.Random(n).sample(insults, len(insults)) for n in range(11)]
+    docs = documents(spark, numbered([*map(" ".join, rants), *map(remark, range(11))]))
+    model = fit_toxicity(docs, labels(spark, [(n, int(n < 11)) for n in range(22)]))
+    assert model.expressions == [f"{insult} " for insult in insults]
+
+    # None is the token of all other words, which also stands before each text. The list has one closing entry.
+    pairs = {pair for rant in rants for pair in pairwise([None, None, *rant])}
+    assert len(kneser_ney.BigramModels(*model.shared.value[1]).pairs) - 1 == len(pairs) > 500_000
+
+
 def test_insults_are_caught_in_any_case_inflection_and_place(spark, model):
     late = " ".join([*(remark(n) for n in range(2000)), *["zorp", VOCABULARY[0]] * 4000])
     toxic = [remark("a", "ZORP", "(zorp)"), remark("b", "blargish", "blargs"), late]
