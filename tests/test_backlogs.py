@@ -3,7 +3,7 @@
 import pytest
 
 from millrace.operators import spread
-from millrace.streaming import inferred
+from millrace.streaming import inferred, ingest
 from millrace.streaming.job import StreamJob
 from tests.builders import Feed, frame, record
 from tests.compare import assert_rows
@@ -33,6 +33,13 @@ def test_relationalizing_a_backlog_overfills_no_task(spark, stream, backlog):
     assert_rows(inferred.relational_table_sizes(spark, stream.output), [("$", len(backlog), len(backlog))])
 
 
+def test_copying_a_backlog_without_a_schema_overfills_no_task(spark, stream, backlog):
+    with cached_rows_per_task(inferred) as counts:
+        ingest.start_copy(spark, stream.settings(), infer_schema=True).awaitTermination()
+    assert max(counts) <= RECORDS_PER_TASK
+    assert_rows(inferred.read_copied_lines(spark, stream.output), [(row["payload"],) for row in backlog])
+
+
 def test_payloads_that_fit_their_tasks_are_not_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(10 * cores, numPartitions=cores).selectExpr("id AS seq_no", "'{}' AS payload")
