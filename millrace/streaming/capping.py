@@ -6,24 +6,65 @@ File sources can only limit files or bytes, and one file may hold any number of
 from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import floor_div
 from millrace.operators.running import Total, with_running
+from millrace.session import session_settings
 from millrace.storage import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Sequence numbers are unique, so a task that ranks one block of them sorts at most 2**18 records.
-SEQUENCE_BLOCK_BITS = 18
+# A shard's sequence numbers are ranked in so many blocks of their range, however wide the gaps between them are.
+BLOCKS_PER_SHARD = 4096
+
+# With a file open for each part that it meets, a task need not sort its payloads by part.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def with_part(records: DataFrame, cap: int) -> DataFrame:
-    """Add ``part``: 0 for each shard's first ``cap`` records in ``seq_no`` order, 1 for the next, and so on."""
-    block = F.shiftright("seq_no", SEQUENCE_BLOCK_BITS)
-    ranked = with_running(records, ["shard"], ["seq_no"], block, {"_rank": Total(F.sum, F.lit(1))})
-    return ranked.withColumn("part", floor_div(F.coalesce("_rank", F.lit(0)), cap)).drop("_rank")
+    """Add ``part``: 0 for each shard's first ``cap`` records in ``seq_no`` order, 1 for the next, and so on.
+
+    The cuts are found at once, from the keys alone, and each record then looks up its part where it lies. Only if a cut
+    falls among records with the same number are those few shuffled, to be ranked by their other columns.
+    """
+    starts = _part_starts(records, cap)
+    found = starts.toArrow()
+    ranges = F.broadcast(records.sparkSession.createDataFrame(found, starts.schema))
+
+    seq_no, first = F.col("seq_no"), F.col("_first")
+    within = (first.isNull() | (seq_no >= first)) & F.coalesce(seq_no < F.col("_next"), F.lit(True))
+    placed = records.join(ranges, F.col("shard").eqNullSafe(F.col("_shard")) & within, "left")
+
+    def parted(rows: DataFrame, nth_of_first: Column) -> DataFrame:
+        rank = F.coalesce(F.col("_before") + nth_of_first - 1, F.lit(0))
+        return rows.select(*records.columns, floor_div(rank, cap).alias("part"))
+
+    if not any(found["_divided"].to_pylist()):
+        return parted(placed, F.col("_copies"))
+    divided = F.col("_divided").eqNullSafe(True) & seq_no.eqNullSafe(first)
+    nth = F.row_number().over(Window.partitionBy("shard", "seq_no").orderBy(*records.columns))
+    return parted(placed.where(~divided), F.col("_copies")).union(parted(placed.where(divided), nth))
+
+
+def _part_starts(records: DataFrame, cap: int) -> DataFrame:
+    """The numbers at which the parts of shards above the cap start: about one row for every ``cap`` records.
+
+    So many records come ``_before`` the number ``_first``, and so many ``_copies`` have it. These are ``_divided`` if
+    they lie in several parts. ``_next`` is the shard's following start.
+    """
+    extent = F.count("*").alias("total"), F.min("seq_no").alias("low"), F.max("seq_no").alias("high")
+    busy = records.groupBy(F.col("shard").alias("_shard")).agg(*extent).where(F.col("total") > cap)
+    keys = records.select("shard", "seq_no").join(F.broadcast(busy), F.col("shard").eqNullSafe(F.col("_shard")))
+    block = F.width_bucket("seq_no", "low", "high", BLOCKS_PER_SHARD).alias("block")
+    numbers = keys.groupBy("_shard", F.col("seq_no").alias("_first"), block).agg(F.count("*").alias("_copies"))
+
+    before, copies = F.col("_before"), F.col("_copies")
+    ranked = with_running(numbers, ["_shard"], ["_first"], F.col("block"), {"_before": Total(F.sum, copies)})
+    starts = ranked.fillna(0, "_before").where(F.pmod(-before, F.lit(cap)) < copies).drop("block")
+    following = F.lead("_first").over(Window.partitionBy("_shard").orderBy(before))
+    return starts.withColumns({"_next": following, "_divided": before % cap + copies > cap})
 
 
 class ShardCap:
@@ -57,14 +98,20 @@ class ShardCap:
         return cut
 
     def _handle_parts(self, records: DataFrame, first_id: int, parts: int, cap: int) -> None:
-        """Write all parts in one pass, so that passing on a part does not scan the whole micro-batch again."""
-        spool = self._checkpoint.new_name("spool")
-        parted = with_part(records, cap).hint("rebalance", "part")
-        reader = records.sparkSession.read.schema(records.schema)
+        """The first part is read where it lies. The rest are set aside in one pass, to spare a whole scan for each."""
+        spark, spool = records.sparkSession, self._checkpoint.new_name("spool")
+        parted = with_part(records, cap)
+
+        def batch(part: int) -> DataFrame:
+            if part == 0:
+                return parted.where("part = 0").drop("part")
+            return spark.read.schema(records.schema).parquet(self._checkpoint / f"{spool}/part={part}")
+
         try:
-            parted.write.partitionBy("part").parquet(self._checkpoint / spool)
+            with session_settings(spark, UNSORTED_WRITE):
+                parted.where("part > 0").write.partitionBy("part").parquet(self._checkpoint / spool, compression="zstd")
             for batch_id in range(max(first_id, self._checkpoint.newest("handled") + 1), first_id + parts):
-                self._handle(reader.parquet(self._checkpoint / f"{spool}/part={batch_id - first_id}"), batch_id)
+                self._handle(batch(batch_id - first_id), batch_id)
                 self._checkpoint.write_note(f"handled/{batch_id}", None)
                 self._checkpoint.discard(f"handled/{batch_id - 1}")
         finally:

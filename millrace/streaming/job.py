@@ -68,7 +68,7 @@ class JobSettings:
 class StreamJob:
     """One consumer of a table, identified across restarts by an id in its checkpoint.
 
-    ``scan_settings`` are SQL settings that apply to its reading of the table alone.
+    ``scan_settings`` are SQL settings for the files that this job reads. The session keeps its own.
     """
 
     def __init__(self, spark: SparkSession, settings: JobSettings, scan_settings: Mapping[str, str] | None = None):
@@ -134,7 +134,7 @@ class StreamJob:
             stream = self._open(maxFilesPerTrigger=str(settings.max_files_per_batch))
         trigger = {"availableNow": True} if settings.once else {"processingTime": settings.interval}
         # A query runs in its own copy of the session, which keeps these settings.
-        with session_settings(self.spark, WIDE_ROWS):
+        with session_settings(self.spark, {**WIDE_ROWS, **self._scan_settings}):
             return self._named(writing(stream)).trigger(**trigger).start()
 
     def _refuse_shard_cap(self) -> None:

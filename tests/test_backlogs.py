@@ -3,13 +3,15 @@
 import pytest
 
 from millrace.operators import spread
-from millrace.streaming import inferred, ingest
+from millrace.streaming import inferred, ingest, raw
+from millrace.streaming.capping import with_part
 from millrace.streaming.job import StreamJob
 from tests.builders import Feed, frame, record
 from tests.compare import assert_rows
-from tests.volumes import bulky_record, cached_rows_per_task
+from tests.volumes import bulky_record, cached_rows_per_task, spooled_records
 
 RECORDS_PER_TASK = 100
+ABOVE_THE_CAP = list(range(5, 12))
 
 
 @pytest.fixture
@@ -26,6 +28,20 @@ def backlog(spark, stream, monkeypatch):
     return records
 
 
+@pytest.fixture
+def run_capped(spark, stream):
+    """Run a job over shards of 12 and 4 records, at most 5 of each at a time, and tell which records it set aside."""
+    stream.send([bulky_record(number, 10, shard=number // 12) for number in range(16)])
+    settings = stream.settings(max_records_per_shard=5)
+
+    def run(start, *options):
+        with spooled_records(settings) as seq_nos:
+            start(spark, settings, *options).awaitTermination()
+        return sorted(seq_nos)
+
+    return run
+
+
 def test_relationalizing_a_backlog_overfills_no_task(spark, stream, backlog):
     with cached_rows_per_task(inferred) as counts:
         inferred.start_relationalize(spark, stream.settings()).awaitTermination()
@@ -65,3 +81,23 @@ def test_scan_settings_split_a_jobs_batches_and_leave_the_session_alone(spark, s
     finally:
         query.stop()
     assert splits == [files] and spark.conf.getAll == before
+
+
+def test_catching_up_sets_aside_only_the_records_above_the_cap(spark, stream, run_capped):
+    assert run_capped(raw.start_shard_ledger) == ABOVE_THE_CAP
+    ledger = raw.read_shard_ledger(spark, stream.output).drop("payload_bytes")
+    assert_rows(ledger, [(0, 12, 0, 11, 3, 5), (1, 4, 12, 15, 1, 4)])
+
+
+def test_cutting_a_backlog_shuffles_no_payload(spark, capsys):
+    with_part(frame(spark, "stream_records", map(record, range(20))), 3).explain()
+    assert "Exchange" not in capsys.readouterr().out.replace("BroadcastExchange", "")
+
+
+@pytest.mark.parametrize("cap", [1, 2, 3, 7])
+def test_cuts_are_exact_among_repeated_missing_and_extreme_numbers(spark, cap):
+    shards = {0: [None] * 3 + [-(2**63), 4, *[5] * 8, 6, 7, 2**63 - 1], None: [1, 1, 2, 3, 3], 1: [9] * 4, 2: [None]}
+    expected = [(shard, number, n // cap) for shard, numbers in shards.items() for n, number in enumerate(numbers)]
+    rows = [record(number, f"{n:03}", shard) for n, (shard, number, _) in enumerate(expected)]
+    parted = with_part(frame(spark, "stream_records", reversed(rows)), cap).select("shard", "seq_no", "part", "payload")
+    assert_rows(parted, [(*placed, row["payload"]) for placed, row in zip(expected, rows)])

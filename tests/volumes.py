@@ -1,12 +1,15 @@
-"""Watch how much data a job caches, shuffles and sets aside."""
+"""Watch how much data a job caches and sets aside."""
 
 from contextlib import contextmanager
 from hashlib import shake_128
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from millrace.session import cached
+from millrace.storage import Folder
 from tests.builders import record
 
 
@@ -29,3 +32,18 @@ def cached_rows_per_task(module):
 
     with patch.object(module, "cached", counting):
         yield counts
+
+
+@contextmanager
+def spooled_records(settings):
+    """The numbers of the records that a job with these settings sets aside within the ``with`` block."""
+    discard, seq_nos = Folder.discard, []
+
+    def noting(folder, name):
+        if name.startswith("spool/"):
+            for file in Path(settings.checkpoint, name).rglob("*.parquet"):
+                seq_nos.extend(pq.ParquetFile(file).read(["seq_no"])["seq_no"].to_pylist())
+        discard(folder, name)
+
+    with patch.object(Folder, "discard", noting):
+        yield seq_nos
