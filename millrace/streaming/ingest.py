@@ -21,8 +21,8 @@ from millrace.operators.decode import decode, decoded_events, keep_rejected_payl
 from millrace.operators.flatten import flatten
 from millrace.operators.respell import decode_in_any_case
 from millrace.operators.routing import route_event_types, route_of
-from millrace.operators.spread import spread
-from millrace.session import cached
+from millrace.operators.spread import spread_payloads
+from millrace.session import PAYLOAD_SPLITS, cached
 from millrace.sinks.formats import CSV, JSON, PARQUET, Format
 from millrace.sources.catalog import declared_payload_schema
 from millrace.streaming.inferred import start_inferred_copy
@@ -115,9 +115,9 @@ def _start(
     event_types: str | None = None,
 ) -> StreamingQuery:
     """Decode each batch once, and write its events, or those of the listed ``event_types``, to every output."""
-    job = StreamJob(spark, settings)
     payload_schema = declared_payload_schema(spark, settings.table)
     is_raw = payload_schema is not None
+    job = StreamJob(spark, settings, PAYLOAD_SPLITS if is_raw else None)
     is_reread = is_raw or len(outputs) > 1 or options.report_progress or options.show_batches
 
     def selected(events: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def _start(
     quarantine, progress = job.sink(QUARANTINE, PARQUET), ProgressReporter(job, options.report_progress)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = keep_rejected_payloads(judge(spread(batch, "seq_no"), payload_schema)) if is_raw else batch
+        rows = keep_rejected_payloads(judge(spread_payloads(batch), payload_schema)) if is_raw else batch
         if options.show_batches:
             shown = (decoded_events(rows), batch) if is_raw else (batch,)
             show_batch(f"{settings.name}, batch {batch_id}", *shown)

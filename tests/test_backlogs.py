@@ -3,9 +3,11 @@
 import pytest
 
 from millrace.operators import spread
+from millrace.sinks.files import FileSink
+from millrace.sinks.formats import JSON
 from millrace.streaming import inferred, ingest, raw
 from millrace.streaming.capping import with_part
-from millrace.streaming.job import StreamJob
+from millrace.streaming.job import EVENTS, StreamJob
 from tests.builders import Feed, frame, record
 from tests.compare import assert_rows
 from tests.volumes import bulky_record, cached_rows_per_task, spooled_records
@@ -56,6 +58,14 @@ def test_copying_a_backlog_without_a_schema_overfills_no_task(spark, stream, bac
     assert_rows(inferred.read_copied_lines(spark, stream.output), [(row["payload"],) for row in backlog])
 
 
+def test_copying_a_backlog_under_the_declared_schema_overfills_no_task(spark, stream, backlog):
+    with cached_rows_per_task(ingest) as counts:
+        ingest.start_copy(spark, stream.settings()).awaitTermination()
+    assert max(counts) <= RECORDS_PER_TASK
+    events = FileSink(spark, stream.output / EVENTS, JSON).read("eventid string")
+    assert events.count() == events.distinct().count() == len(backlog)
+
+
 def test_payloads_that_fit_their_tasks_are_not_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(10 * cores, numPartitions=cores).selectExpr("id AS seq_no", "'{}' AS payload")
