@@ -8,6 +8,7 @@ from millrace.sinks.formats import JSON
 from millrace.streaming import inferred, ingest, raw
 from millrace.streaming.capping import with_part
 from millrace.streaming.job import EVENTS, StreamJob
+from millrace.streaming.progress import read_progress
 from tests.builders import Feed, frame, record
 from tests.compare import assert_rows
 from tests.volumes import bulky_record, cached_rows_per_task, spooled_records
@@ -99,6 +100,12 @@ def test_catching_up_sets_aside_only_the_records_above_the_cap(spark, stream, ru
     assert_rows(ledger, [(0, 12, 0, 11, 3, 5), (1, 4, 12, 15, 1, 4)])
 
 
+def test_a_capped_job_reports_all_its_reads_without_setting_them_all_aside(spark, stream, run_capped):
+    assert run_capped(ingest.start_flatten, ingest.IngestOptions(report_progress=True)) == ABOVE_THE_CAP
+    reads = read_progress(spark, stream.output).where("metric = 'read_records'")
+    assert_rows(reads.select("value"), [(9.0,), (5.0,), (2.0,)])
+
+
 def test_cutting_a_backlog_shuffles_no_payload(spark, capsys):
     with_part(frame(spark, "stream_records", map(record, range(20))), 3).explain()
     assert "Exchange" not in capsys.readouterr().out.replace("BroadcastExchange", "")
