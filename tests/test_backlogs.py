@@ -3,17 +3,19 @@
 import pytest
 
 from millrace.operators import spread
+from millrace.plans.ingest import reconcile_flatten_output
 from millrace.sinks.files import FileSink
 from millrace.sinks.formats import JSON
 from millrace.streaming import inferred, ingest, raw
 from millrace.streaming.capping import with_part
 from millrace.streaming.job import EVENTS, StreamJob
 from millrace.streaming.progress import read_progress
-from tests.builders import Feed, frame, record
+from tests.builders import Feed, frame, record, write_tables
 from tests.compare import assert_rows
 from tests.volumes import bulky_record, cached_rows_per_task, spooled_records
 
 RECORDS_PER_TASK = 100
+TWO_SHARDS = [bulky_record(number, 10, shard=number // 12) for number in range(16)]
 ABOVE_THE_CAP = list(range(5, 12))
 
 
@@ -34,11 +36,11 @@ def backlog(spark, stream, monkeypatch):
 @pytest.fixture
 def run_capped(spark, stream):
     """Run a job over shards of 12 and 4 records, at most 5 of each at a time, and tell which records it set aside."""
-    stream.send([bulky_record(number, 10, shard=number // 12) for number in range(16)])
+    stream.send(TWO_SHARDS)
     settings = stream.settings(max_records_per_shard=5)
 
     def run(start, *options):
-        with spooled_records(settings) as seq_nos:
+        with spooled_records() as seq_nos:
             start(spark, settings, *options).awaitTermination()
         return sorted(seq_nos)
 
@@ -106,6 +108,14 @@ def test_a_capped_job_reports_all_its_reads_without_setting_them_all_aside(spark
     assert_rows(reads.select("value"), [(9.0,), (5.0,), (2.0,)])
 
 
+def test_a_backlog_that_is_cut_into_batches_reconciles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "CATCH_UP_RECORDS_PER_SHARD", 5)
+    with spooled_records() as seq_nos:
+        report = reconcile_flatten_output(spark, write_tables(tmp_path, stream_records=TWO_SHARDS))
+    assert sorted(seq_nos) == ABOVE_THE_CAP
+    assert_rows(report, [("playback", 16, 16, 0, 0)])
+
+
 def test_cutting_a_backlog_shuffles_no_payload(spark, capsys):
     with_part(frame(spark, "stream_records", map(record, range(20))), 3).explain()
     assert "Exchange" not in capsys.readouterr().out.replace("BroadcastExchange", "")

@@ -35,13 +35,13 @@ def cached_rows_per_task(module):
 
 
 @contextmanager
-def spooled_records(settings):
-    """The numbers of the records that a job with these settings sets aside within the ``with`` block."""
+def spooled_records():
+    """The numbers of the records that jobs set aside within the ``with`` block."""
     discard, seq_nos = Folder.discard, []
 
     def noting(folder, name):
         if name.startswith("spool/"):
-            for file in Path(settings.checkpoint, name).rglob("*.parquet"):
+            for file in Path(folder.path.removeprefix("file:"), name).rglob("*.parquet"):
                 seq_nos.extend(pq.ParquetFile(file).read(["seq_no"])["seq_no"].to_pylist())
         discard(folder, name)
 
