@@ -1,11 +1,13 @@
 """A longer backlog means more tasks and batches, not fuller tasks or more copies of the payloads."""
 
+import json
+
 import pytest
 
 from millrace.operators import spread
-from millrace.plans.ingest import reconcile_flatten_output
+from millrace.plans.ingest import FLAT_EVENTS, reconcile_flatten_output
 from millrace.sinks.files import FileSink
-from millrace.sinks.formats import JSON
+from millrace.sinks.formats import CSV, JSON
 from millrace.streaming import inferred, ingest, raw
 from millrace.streaming.capping import with_part
 from millrace.streaming.job import EVENTS, StreamJob
@@ -102,6 +104,12 @@ def test_catching_up_sets_aside_only_the_records_above_the_cap(spark, stream, ru
     assert_rows(ledger, [(0, 12, 0, 11, 3, 5), (1, 4, 12, 15, 1, 4)])
 
 
+def test_flattening_sets_aside_only_the_records_above_the_cap(spark, stream, run_capped):
+    assert run_capped(ingest.start_flatten) == ABOVE_THE_CAP
+    events = FileSink(spark, stream.output / EVENTS, CSV).read(FLAT_EVENTS)
+    assert_rows(events.select("eventid"), [(json.loads(row["payload"])["eventId"],) for row in TWO_SHARDS])
+
+
 def test_a_capped_job_reports_all_its_reads_without_setting_them_all_aside(spark, stream, run_capped):
     assert run_capped(ingest.start_flatten, ingest.IngestOptions(report_progress=True)) == ABOVE_THE_CAP
     reads = read_progress(spark, stream.output).where("metric = 'read_records'")
