@@ -10,7 +10,7 @@ from millrace.sinks.files import FileSink
 from millrace.sinks.formats import CSV, JSON
 from millrace.streaming import inferred, ingest, raw
 from millrace.streaming.capping import with_part
-from millrace.streaming.job import EVENTS, StreamJob
+from millrace.streaming.job import EVENTS, StreamJob, read_quarantine
 from millrace.streaming.progress import read_progress
 from tests.builders import Feed, frame, record, write_tables
 from tests.compare import assert_rows
@@ -63,6 +63,19 @@ def test_copying_a_backlog_without_a_schema_overfills_no_task(spark, stream, bac
     assert_rows(inferred.read_copied_lines(spark, stream.output), [(row["payload"],) for row in backlog])
 
 
+def test_copying_without_a_schema_caches_paths_and_no_records(spark, stream):
+    # Made up for the test: an object that only Python can walk, and a broken one.
+    odd = [record(-1, '{"a.b":[1]}'), record(-2, "{")]
+    stream.send([*(bulky_record(number, 100) for number in range(500)), *odd])
+    with cached_rows_per_task(inferred) as counts:
+        ingest.start_copy(spark, stream.settings(), infer_schema=True).awaitTermination()
+    kinds = [(None, "object"), ("eventId", "string"), ("eventType", "string"), ("a.b", "array"), (None, "integer")]
+    assert sum(counts) <= 2 * len(kinds)
+    assert_rows(inferred.inferred_paths(spark, stream.output).select("key", "kind"), kinds)
+    assert inferred.read_copied_lines(spark, stream.output).count() == 501
+    assert_rows(read_quarantine(spark, stream.output).select("seq_no", "payload", "verdict"), [(-2, "{", "malformed")])
+
+
 def test_copying_a_backlog_under_the_declared_schema_overfills_no_task(spark, stream, backlog):
     with cached_rows_per_task(ingest) as counts:
         ingest.start_copy(spark, stream.settings()).awaitTermination()
