@@ -22,21 +22,37 @@ def spread(frame: DataFrame, *by: str) -> DataFrame:
     return _widened(frame, 0 if frame.isStreaming else frame.rdd.getNumPartitions(), by)
 
 
-def spread_filled(records: DataFrame) -> DataFrame:
-    """Like :func:`spread` for a batch of raw records, but blind to the empty splits that a large row group leaves."""
-    return _widened(records, records.select(F.spark_partition_id()).distinct().count(), ["seq_no"])
+def split_sizes(records: DataFrame) -> list[int]:
+    """The payload bytes of each split that holds raw records.
+
+    They are measured, since the stored size of a split says little: text can compress to almost nothing, and a row
+    group or a broker's partition is never split.
+    """
+    splits = records.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("payload")).alias("bytes"))
+    return [split.bytes or 0 for split in splits.collect()]
+
+
+def is_overfull(sizes: Sequence[int]) -> bool:
+    """Whether one of these :func:`split_sizes` is more than a task should cache."""
+    return max(sizes, default=0) > MAX_PAYLOAD_BYTES_PER_TASK
 
 
-def spread_payloads(records: DataFrame) -> DataFrame:
-    """Like :func:`spread` for a batch of raw records, but also over more tasks if one would get too many bytes.
+def spread_filled(records: DataFrame, sizes: Sequence[int] | None = None) -> DataFrame:
+    """Like :func:`spread` for a batch of raw records, but blind to the empty splits that a large row group leaves.
 
-    The payloads are measured, since the size of a split says little: text can compress to almost nothing, and a row
-    group or a broker's partition is never split. Tasks are filled halfway, which leaves room for an uneven hash.
+    ``sizes`` are its :func:`split_sizes`, if they are known already.
     """
-    splits = records.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("payload")).alias("bytes"))
-    sizes = [split.bytes or 0 for split in splits.collect()]
-    if max(sizes, default=0) <= MAX_PAYLOAD_BYTES_PER_TASK:
-        return _widened(records, len(sizes), ["seq_no"])
+    return _widened(records, len(split_sizes(records) if sizes is None else sizes), ["seq_no"])
+
+
+def spread_payloads(records: DataFrame, sizes: Sequence[int] | None = None) -> DataFrame:
+    """Like :func:`spread_filled`, but also over more tasks if one would get too many bytes to cache.
+
+    Tasks are then filled halfway, which leaves room for an uneven hash.
+    """
+    sizes = split_sizes(records) if sizes is None else sizes
+    if not is_overfull(sizes):
+        return spread_filled(records, sizes)
     tasks = ceil(2 * sum(sizes) / MAX_PAYLOAD_BYTES_PER_TASK)
     return records.repartition(max(tasks, records.sparkSession.sparkContext.defaultParallelism), "seq_no")
 

@@ -17,11 +17,11 @@ from millrace.analysis.preview import show_batch
 from millrace.functions.clock import time_parts
 from millrace.functions.paths import quoted
 from millrace.limits import CATCH_UP_RECORDS_PER_SHARD
-from millrace.operators.decode import decode, decoded_events, keep_rejected_payloads, rejected
+from millrace.operators.decode import accepted, decode, decoded_events, keep_rejected_payloads, rejected, verdict_schema
 from millrace.operators.flatten import flatten
 from millrace.operators.respell import decode_in_any_case
 from millrace.operators.routing import route_event_types, route_of
-from millrace.operators.spread import spread_payloads
+from millrace.operators.spread import is_overfull, split_sizes, spread_filled, spread_payloads
 from millrace.session import PAYLOAD_SPLITS, cached
 from millrace.sinks.formats import CSV, JSON, PARQUET, Format
 from millrace.sources.catalog import declared_payload_schema
@@ -69,7 +69,8 @@ def start_flatten(spark: SparkSession, settings: JobSettings, options: IngestOpt
     """
     if not settings.max_records_per_shard and declared_payload_schema(spark, settings.table) is not None:
         settings = replace(settings, max_records_per_shard=CATCH_UP_RECORDS_PER_SHARD)
-    return _start(spark, settings, options, _Output(EVENTS, CSV, flatten, options.partition_keys))
+    output = _Output(EVENTS, CSV, flatten, options.partition_keys)
+    return _start(spark, settings, options, output, may_skip_cache=not options.any_key_case)
 
 
 def start_route(
@@ -113,8 +114,13 @@ def _start(
     options: IngestOptions,
     *outputs: _Output,
     event_types: str | None = None,
+    may_skip_cache: bool = False,
 ) -> StreamingQuery:
-    """Decode each batch once, and write its events, or those of the listed ``event_types``, to every output."""
+    """Decode each batch once, and write its events, or those of the listed ``event_types``, to every output.
+
+    A job that writes all events to one output ``may_skip_cache`` where a split is too full for it. The raw records then
+    pass through their task instead of being shuffled, and a second, cheaper pass finds the ones to quarantine.
+    """
     payload_schema = declared_payload_schema(spark, settings.table)
     is_raw = payload_schema is not None
     job = StreamJob(spark, settings, PAYLOAD_SPLITS if is_raw else None)
@@ -134,7 +140,12 @@ def _start(
     quarantine, progress = job.sink(QUARANTINE, PARQUET), ProgressReporter(job, options.report_progress)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = keep_rejected_payloads(judge(spread_payloads(batch), payload_schema)) if is_raw else batch
+        sizes = split_sizes(batch) if is_raw else []
+        landing = land_uncached if may_skip_cache and is_overfull(sizes) else land_cached
+        landing(batch, batch_id, sizes)
+
+    def land_cached(batch: DataFrame, batch_id: int, sizes: Sequence[int]) -> None:
+        rows = keep_rejected_payloads(judge(spread_payloads(batch, sizes), payload_schema)) if is_raw else batch
         if options.show_batches:
             shown = (decoded_events(rows), batch) if is_raw else (batch,)
             show_batch(f"{settings.name}, batch {batch_id}", *shown)
@@ -148,6 +159,15 @@ def _start(
             if is_raw:
                 quarantine.append(rejected(rows), batch_id)
 
+    def land_uncached(batch: DataFrame, batch_id: int, sizes: Sequence[int]) -> None:
+        events = decoded_events(decode(spread_filled(batch, sizes), payload_schema))
+        judged = decode(batch, verdict_schema(payload_schema))
+        if options.show_batches:
+            show_batch(f"{settings.name}, batch {batch_id}", events, batch)
+        with progress.measuring(batch, accepted(judged), batch_id):
+            sinks[0].append(_laid_out(events, outputs[0], options.partition_keys), batch_id)
+            quarantine.append(rejected(judged), batch_id)
+
     return job.start(land)
 
 

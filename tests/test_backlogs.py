@@ -11,10 +11,11 @@ from millrace.sinks.formats import CSV, JSON
 from millrace.streaming import inferred, ingest, raw
 from millrace.streaming.capping import with_part
 from millrace.streaming.job import EVENTS, StreamJob, read_quarantine
-from millrace.streaming.progress import read_progress
+from millrace.streaming.progress import read_batch_reports, read_progress
 from tests.builders import Feed, frame, record, write_tables
 from tests.compare import assert_rows
-from tests.volumes import bulky_record, cached_rows_per_task, spooled_records
+from tests.crashes import crash_before_move
+from tests.volumes import bulky_record, cached_rows_per_task, shuffled_bytes, spooled_records
 
 RECORDS_PER_TASK = 100
 TWO_SHARDS = [bulky_record(number, 10, shard=number // 12) for number in range(16)]
@@ -84,6 +85,35 @@ def test_copying_a_backlog_under_the_declared_schema_overfills_no_task(spark, st
     assert events.count() == events.distinct().count() == len(backlog)
 
 
+def test_flattening_large_row_groups_neither_caches_nor_shuffles_them(spark, stream, monkeypatch):
+    monkeypatch.setattr(spread, "MAX_PAYLOAD_BYTES_PER_TASK", 10_000)
+    monkeypatch.setitem(ingest.PAYLOAD_SPLITS, "spark.sql.files.maxPartitionBytes", "256k")
+    files = spark.sparkContext.defaultParallelism
+    for first in range(0, 100 * files, 100):
+        # The ill-typed payload is made up for the test.
+        stream.send([record(first, {"userId": "7"}), *(bulky_record(first + n, 1000) for n in range(1, 100))])
+    settings = stream.settings(max_files_per_batch=files)
+    with cached_rows_per_task(ingest) as counts, shuffled_bytes(spark) as sizes:
+        ingest.start_flatten(spark, settings, ingest.IngestOptions(report_progress=True)).awaitTermination()
+    assert sum(sizes) < 5000 * files and counts == []
+    assert FileSink(spark, stream.output / EVENTS, CSV).read(FLAT_EVENTS).distinct().count() == 99 * files
+    assert_rows(read_quarantine(spark, stream.output).select("bad_fields"), [("userId",)] * files)
+    reports = read_batch_reports(spark, stream.output)
+    assert_rows(reports.select("input_rows", "output_rows"), [(100 * files, 99 * files)])
+
+
+@pytest.mark.parametrize("matching", ["events/part-", "quarantine/_receipts"])
+def test_flattening_without_a_cache_resumes_after_a_crash(spark, stream, monkeypatch, matching):
+    monkeypatch.setattr(spread, "MAX_PAYLOAD_BYTES_PER_TASK", 1)
+    # The broken payload is made up for the test.
+    stream.send([record(1, {"eventId": "a"}), record(2, "{"), record(2, "{"), record(None, {"eventId": "b"})])
+    with crash_before_move(matching):
+        ingest.start_flatten(spark, stream.settings()).awaitTermination()
+    ingest.start_flatten(spark, stream.settings()).awaitTermination()
+    assert_rows(FileSink(spark, stream.output / EVENTS, CSV).read(FLAT_EVENTS).select("eventid"), [("a",), ("b",)])
+    assert_rows(read_quarantine(spark, stream.output).select("seq_no", "payload"), [(2, "{")] * 2)
+
+
 def test_payloads_that_fit_their_tasks_are_not_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(10 * cores, numPartitions=cores).selectExpr("id AS seq_no", "'{}' AS payload")

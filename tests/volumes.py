@@ -1,6 +1,6 @@
-"""Watch how much data a job caches and sets aside."""
+"""Watch how much data a job caches, shuffles and sets aside."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from hashlib import shake_128
 from pathlib import Path
 from unittest.mock import patch
@@ -34,6 +34,23 @@ def cached_rows_per_task(module):
         yield counts
 
 
+@contextmanager
+def shuffled_bytes(spark):
+    """The sizes of the shuffle files that a local session writes within the ``with`` block."""
+    folders, sizes = list(spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()), []
+
+    def files():
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = files()
+    yield sizes
+    sizes.extend(size for file, size in files().items() if file not in before)
+
+
 @contextmanager
 def spooled_records():
     """The numbers of the records that jobs set aside within the ``with`` block."""
