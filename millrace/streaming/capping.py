@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.clock import floor_div
 from millrace.operators.running import Total, with_running
-from millrace.session import session_settings
+from millrace.session import scanned_with, session_settings
 from millrace.storage import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -22,6 +22,9 @@ BLOCKS_PER_SHARD = 4096
 # With a file open for each part that it meets, a task need not sort its payloads by part.
 UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
+# A row group is never split, so small ones let all cores share a batch that was set aside without shuffling it.
+SPOOL_OPTIONS = {"compression": "zstd", "parquet.block.size": str(2**20)}
+
 
 def with_part(records: DataFrame, cap: int) -> DataFrame:
     """Add ``part``: 0 for each shard's first ``cap`` records in ``seq_no`` order, 1 for the next, and so on.
@@ -105,11 +108,14 @@ class ShardCap:
         def batch(part: int) -> DataFrame:
             if part == 0:
                 return parted.where("part = 0").drop("part")
-            return spark.read.schema(records.schema).parquet(self._checkpoint / f"{spool}/part={part}")
+            folder = self._checkpoint / f"{spool}/part={part}"
+            split_per_core = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+            return scanned_with(spark, split_per_core, lambda own: own.read.schema(records.schema).parquet(folder))
 
         try:
             with session_settings(spark, UNSORTED_WRITE):
-                parted.where("part > 0").write.partitionBy("part").parquet(self._checkpoint / spool, compression="zstd")
+                later = parted.where("part > 0").write.format("parquet").options(**SPOOL_OPTIONS)
+                later.partitionBy("part").save(self._checkpoint / spool)
             for batch_id in range(max(first_id, self._checkpoint.newest("handled") + 1), first_id + parts):
                 self._handle(batch(batch_id - first_id), batch_id)
                 self._checkpoint.write_note(f"handled/{batch_id}", None)

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from millrace.analysis.landing import reconcile
 from millrace.operators import spread
 from millrace.plans.ingest import FLAT_EVENTS, reconcile_flatten_output
 from millrace.sinks.files import FileSink
@@ -167,6 +168,19 @@ def test_a_backlog_that_is_cut_into_batches_reconciles(spark, tmp_path, monkeypa
     assert_rows(report, [("playback", 16, 16, 0, 0)])
 
 
+def test_batches_that_were_set_aside_are_landed_whole_without_a_shuffle(spark, stream):
+    cap = 150 * spark.sparkContext.defaultParallelism
+    records = [bulky_record(number, 10 if number < cap else 12_000) for number in range(2 * cap)]
+    stream.send(records)
+    with shuffled_bytes(spark) as sizes:
+        ingest.start_flatten(spark, stream.settings(max_records_per_shard=cap)).awaitTermination()
+    assert sum(sizes) < 1000 * cap
+    keys = "json_tuple(payload, 'eventType', 'eventId') AS (eventtype, eventid)"
+    sent = frame(spark, "stream_records", records).selectExpr(keys)
+    landed = FileSink(spark, stream.output / EVENTS, CSV).read(FLAT_EVENTS)
+    assert_rows(reconcile(sent, landed), [("playback", 2 * cap, 2 * cap, 0, 0)])
+
+
 def test_cutting_a_backlog_shuffles_no_payload(spark, capsys):
     with_part(frame(spark, "stream_records", map(record, range(20))), 3).explain()
     assert "Exchange" not in capsys.readouterr().out.replace("BroadcastExchange", "")
