@@ -6,17 +6,16 @@ File sources can only limit files or bytes, and one file may hold any number of
 from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import floor_div
-from millrace.operators.running import Total, with_running
 from millrace.session import scanned_with, session_settings
 from millrace.storage import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# A shard's sequence numbers are ranked in so many blocks of their range, however wide the gaps between them are.
+# A shard's sequence numbers are counted in so many blocks of their range, however wide the gaps between them are.
 BLOCKS_PER_SHARD = 4096
 
 # With a file open for each part that it meets, a task need not sort its payloads by part.
@@ -56,16 +55,26 @@ def _part_starts(records: DataFrame, cap: int) -> DataFrame:
 
     So many records come ``_before`` the number ``_first``, and so many ``_copies`` have it. These are ``_divided`` if
     they lie in several parts. ``_next`` is the shard's following start.
+
+    Blocks of numbers are counted first, and only the few blocks in which a part starts are ranked.
     """
     extent = F.count("*").alias("total"), F.min("seq_no").alias("low"), F.max("seq_no").alias("high")
     busy = records.groupBy(F.col("shard").alias("_shard")).agg(*extent).where(F.col("total") > cap)
     keys = records.select("shard", "seq_no").join(F.broadcast(busy), F.col("shard").eqNullSafe(F.col("_shard")))
     block = F.width_bucket("seq_no", "low", "high", BLOCKS_PER_SHARD).alias("block")
-    numbers = keys.groupBy("_shard", F.col("seq_no").alias("_first"), block).agg(F.count("*").alias("_copies"))
+    numbers = keys.select(F.struct("_shard", block).alias("place"), F.col("seq_no").alias("_first"))
+
+    before, copies, counted = F.col("_before"), F.col("_copies"), F.count("*").alias("_copies")
+
+    def holding_a_start(groups: DataFrame, offset: Column, order: WindowSpec) -> DataFrame:
+        ranked = groups.withColumn("_before", offset + F.sum(copies).over(order) - copies)
+        return ranked.where(F.pmod(-before, F.lit(cap)) < copies)
 
-    before, copies = F.col("_before"), F.col("_copies")
-    ranked = with_running(numbers, ["_shard"], ["_first"], F.col("block"), {"_before": Total(F.sum, copies)})
-    starts = ranked.fillna(0, "_before").where(F.pmod(-before, F.lit(cap)) < copies).drop("block")
+    along_shard = Window.partitionBy("place._shard").orderBy("place.block")
+    blocks = holding_a_start(numbers.groupBy("place").agg(counted), F.lit(0), along_shard).drop("_copies")
+    candidates = numbers.join(F.broadcast(blocks), "place").groupBy("place", "_before", "_first").agg(counted)
+    starts = holding_a_start(candidates, before, Window.partitionBy("place").orderBy("_first"))
+    starts = starts.select("place._shard", "_first", copies, before)
     following = F.lead("_first").over(Window.partitionBy("_shard").orderBy(before))
     return starts.withColumns({"_next": following, "_divided": before % cap + copies > cap})
 

@@ -186,6 +186,15 @@ def test_cutting_a_backlog_shuffles_no_payload(spark, capsys):
     assert "Exchange" not in capsys.readouterr().out.replace("BroadcastExchange", "")
 
 
+def test_cutting_a_backlog_ranks_only_the_numbers_near_its_cuts(spark):
+    count, cap = 1_000_000, 200_000
+    records = spark.range(count, numPartitions=4).selectExpr("id", "id * id AS seq_no", "int(id % 2) AS shard")
+    with shuffled_bytes(spark) as sizes:
+        parted = with_part(records, cap)
+    assert 0 < sum(sizes) < count
+    assert_rows(parted.selectExpr("count(*)", f"count_if(part = id div {2 * cap})"), [(count, count)])
+
+
 @pytest.mark.parametrize("cap", [1, 2, 3, 7])
 def test_cuts_are_exact_among_repeated_missing_and_extreme_numbers(spark, cap):
     shards = {0: [None] * 3 + [-(2**63), 4, *[5] * 8, 6, 7, 2**63 - 1], None: [1, 1, 2, 3, 3], 1: [9] * 4, 2: [None]}
