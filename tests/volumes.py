@@ -1,4 +1,4 @@
-"""Watch how much data a job caches, shuffles and sets aside."""
+"""Watch how much data a job reads, caches, shuffles and sets aside."""
 
 from contextlib import contextmanager, suppress
 from hashlib import shake_128
@@ -19,6 +19,12 @@ def bulky_record(seq_no, size, shard=0):
     return record(seq_no, {"eventType": "playback", "eventId": event_id}, shard)
 
 
+def rows_read(query):
+    """Wait for a job to end, and tell how many rows it took from its source. A row counts once for each scan."""
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
 @contextmanager
 def cached_rows_per_task(module):
     """The number of rows in each block that ``module`` caches within the ``with`` block."""
