@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # Each task writes its own files, so a small batch on a large cluster must not go to every core.
@@ -22,14 +22,25 @@ def spread(frame: DataFrame, *by: str) -> DataFrame:
     return _widened(frame, 0 if frame.isStreaming else frame.rdd.getNumPartitions(), by)
 
 
-def split_sizes(records: DataFrame) -> list[int]:
+def payload_bytes() -> Column:
+    return F.sum(F.octet_length("payload")).alias("bytes")
+
+
+def split_sizes(records: DataFrame, splits: Sequence[Row] | None = None) -> list[int]:
     """The payload bytes of each split that holds raw records.
 
     They are measured, since the stored size of a split says little: text can compress to almost nothing, and a row
-    group or a broker's partition is never split.
+    group or a broker's partition is never split. ``splits`` has the :func:`payload_bytes` of each, if another scan has
+    summed them already.
     """
-    splits = records.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("payload")).alias("bytes"))
-    return [split.bytes or 0 for split in splits.collect()]
+    if splits is None:
+        splits = records.groupBy(F.spark_partition_id()).agg(payload_bytes()).collect()
+    return [split.bytes or 0 for split in splits]
+
+
+def is_narrow(spark: SparkSession, splits: int) -> bool:
+    """Whether so many splits leave half of the cores idle, and so would be spread."""
+    return 0 < 2 * splits <= spark.sparkContext.defaultParallelism
 
 
 def is_overfull(sizes: Sequence[int]) -> bool:

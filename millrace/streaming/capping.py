@@ -5,15 +5,18 @@ File sources can only limit files or bytes, and one file may hold any number of
 
 from collections.abc import Callable
 from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import floor_div
+from millrace.operators.spread import is_narrow, is_overfull, payload_bytes, split_sizes
 from millrace.session import scanned_with, session_settings
 from millrace.storage import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
+SizedBatchHandler = Callable[[DataFrame, int, list[int]], None]
 
 # A shard's sequence numbers are counted in so many blocks of their range, however wide the gaps between them are.
 BLOCKS_PER_SHARD = 4096
@@ -25,13 +28,21 @@ UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 SPOOL_OPTIONS = {"compression": "zstd", "parquet.block.size": str(2**20)}
 
 
-def with_part(records: DataFrame, cap: int) -> DataFrame:
+class _Totals(NamedTuple):
+    """What has been counted of a micro-batch: its shards above the cap, and the records and bytes of its splits."""
+
+    busy: DataFrame | None = None
+    splits: list[Row] | None = None
+
+
+def with_part(records: DataFrame, cap: int, busy: DataFrame | None = None) -> DataFrame:
     """Add ``part``: 0 for each shard's first ``cap`` records in ``seq_no`` order, 1 for the next, and so on.
 
     The cuts are found at once, from the keys alone, and each record then looks up its part where it lies. Only if a cut
     falls among records with the same number are those few shuffled, to be ranked by their other columns.
+    ``busy`` has the shards above the cap, if they have been counted already.
     """
-    starts = _part_starts(records, cap)
+    starts = _part_starts(records, cap, _busy_shards(records, cap) if busy is None else busy)
     found = starts.toArrow()
     ranges = F.broadcast(records.sparkSession.createDataFrame(found, starts.schema))
 
@@ -50,7 +61,41 @@ def with_part(records: DataFrame, cap: int) -> DataFrame:
     return parted(placed.where(~divided), F.col("_copies")).union(parted(placed.where(divided), nth))
 
 
-def _part_starts(records: DataFrame, cap: int) -> DataFrame:
+def _extent() -> list[Column]:
+    return [F.count("*").alias("total"), F.min("seq_no").alias("low"), F.max("seq_no").alias("high")]
+
+
+def _busy_shards(records: DataFrame, cap: int) -> DataFrame:
+    return records.groupBy(F.col("shard").alias("_shard")).agg(*_extent()).where(F.col("total") > cap)
+
+
+def _count(records: DataFrame, cap: int, with_splits: bool) -> _Totals:
+    """Total the shards and, if asked to, the splits, in one scan."""
+    if not with_splits:
+        return _Totals(_fetched(_busy_shards(records, cap)))
+    keyed = records.withColumns({"_shard": F.col("shard"), "_split": F.spark_partition_id()})
+    groups = keyed.groupingSets([["_shard"], ["_split"]], "_shard", "_split").agg(*_extent(), payload_bytes())
+    is_split = F.isnotnull("_split")
+    found = _fetched(groups.where(is_split | (F.col("total") > cap)))
+    return _Totals(found.where(~is_split), found.where(is_split).collect())
+
+
+def _fetched(totals: DataFrame) -> DataFrame:
+    """Compute a few rows now, so that using them costs no further scan."""
+    return totals.sparkSession.createDataFrame(totals.toArrow(), totals.schema)
+
+
+def _first_part_splits(records: DataFrame, cap: int, totals: _Totals) -> list[Row] | None:
+    """The splits of a backlog bound those of its first part. They stand for them if that part needs no spreading."""
+    if totals.splits is None or is_overfull(split_sizes(records, totals.splits)):
+        return None
+    counts = [split.total for split in totals.splits]
+    set_aside = sum(shard.total - cap for shard in totals.busy.collect())
+    fewest_splits = ceil((sum(counts) - set_aside) / max(counts))
+    return None if is_narrow(records.sparkSession, fewest_splits) else totals.splits
+
+
+def _part_starts(records: DataFrame, cap: int, busy: DataFrame) -> DataFrame:
     """The numbers at which the parts of shards above the cap start: about one row for every ``cap`` records.
 
     So many records come ``_before`` the number ``_first``, and so many ``_copies`` have it. These are ``_divided`` if
@@ -58,8 +103,6 @@ def _part_starts(records: DataFrame, cap: int) -> DataFrame:
 
     Blocks of numbers are counted first, and only the few blocks in which a part starts are ranked.
     """
-    extent = F.count("*").alias("total"), F.min("seq_no").alias("low"), F.max("seq_no").alias("high")
-    busy = records.groupBy(F.col("shard").alias("_shard")).agg(*extent).where(F.col("total") > cap)
     keys = records.select("shard", "seq_no").join(F.broadcast(busy), F.col("shard").eqNullSafe(F.col("_shard")))
     block = F.width_bucket("seq_no", "low", "high", BLOCKS_PER_SHARD).alias("block")
     numbers = keys.select(F.struct("_shard", block).alias("place"), F.col("seq_no").alias("_first"))
@@ -85,34 +128,46 @@ class ShardCap:
     How a micro-batch is cut and numbered is noted in the checkpoint before any of it is passed on. A replay follows
     the note, so each number keeps its rows even if the job was restarted with another cap, and it goes on
     with the first batch that was not finished.
+
+    A ``sized`` handler also gets each batch's ``split_sizes``. The scan that counts the shards measures them too.
     """
 
-    def __init__(self, checkpoint: Folder, cap: int | None, handle: BatchHandler):
+    def __init__(
+        self, checkpoint: Folder, cap: int | None, handle: BatchHandler | SizedBatchHandler, sized: bool = False
+    ):
         self._checkpoint = checkpoint
         self._cap = cap
         self._handle = handle
+        self._sized = sized
 
     def __call__(self, records: DataFrame, micro_batch: int) -> None:
-        cut = self._checkpoint.read_note(f"cuts/{micro_batch}") or self._note_cut(records, micro_batch)
+        noted = self._checkpoint.read_note(f"cuts/{micro_batch}")
+        totals = _count(records, self._cap, self._sized) if self._cap and not noted else _Totals()
+        cut = noted or self._note_cut(totals, micro_batch)
         if cut["parts"] == 1:
-            self._handle(records, cut["first_id"])
+            self._pass_on(records, cut["first_id"], totals.splits)
         else:
-            self._handle_parts(records, **cut)
+            self._handle_parts(records, totals, **cut)
         self._checkpoint.discard(f"cuts/{micro_batch - 2}")
 
-    def _note_cut(self, records: DataFrame, micro_batch: int) -> dict:
+    def _pass_on(self, batch: DataFrame, batch_id: int, splits: list[Row] | None) -> None:
+        if self._sized:
+            self._handle(batch, batch_id, split_sizes(batch, splits))
+        else:
+            self._handle(batch, batch_id)
+
+    def _note_cut(self, totals: _Totals, micro_batch: int) -> dict:
         previous = self._checkpoint.read_note(f"cuts/{micro_batch - 1}")
         cut = {"first_id": previous["first_id"] + previous["parts"] if previous else 0, "parts": 1, "cap": self._cap}
         if self._cap:
-            busiest = records.groupBy("shard").count().orderBy(F.desc("count")).first()
-            cut["parts"] = ceil(busiest["count"] / self._cap) if busiest else 1
+            cut["parts"] = max((ceil(shard.total / self._cap) for shard in totals.busy.collect()), default=1)
         self._checkpoint.write_note(f"cuts/{micro_batch}", cut)
         return cut
 
-    def _handle_parts(self, records: DataFrame, first_id: int, parts: int, cap: int) -> None:
+    def _handle_parts(self, records: DataFrame, totals: _Totals, first_id: int, parts: int, cap: int) -> None:
         """The first part is read where it lies. The rest are set aside in one pass, to spare a whole scan for each."""
         spark, spool = records.sparkSession, self._checkpoint.new_name("spool")
-        parted = with_part(records, cap)
+        parted, first_splits = with_part(records, cap, totals.busy), _first_part_splits(records, cap, totals)
 
         def batch(part: int) -> DataFrame:
             if part == 0:
@@ -126,7 +181,7 @@ class ShardCap:
                 later = parted.where("part > 0").write.format("parquet").options(**SPOOL_OPTIONS)
                 later.partitionBy("part").save(self._checkpoint / spool)
             for batch_id in range(max(first_id, self._checkpoint.newest("handled") + 1), first_id + parts):
-                self._handle(batch(batch_id - first_id), batch_id)
+                self._pass_on(batch(batch_id - first_id), batch_id, first_splits if batch_id == first_id else None)
                 self._checkpoint.write_note(f"handled/{batch_id}", None)
                 self._checkpoint.discard(f"handled/{batch_id - 1}")
         finally:

@@ -21,7 +21,7 @@ from millrace.operators.decode import accepted, decode, decoded_events, keep_rej
 from millrace.operators.flatten import flatten
 from millrace.operators.respell import decode_in_any_case
 from millrace.operators.routing import route_event_types, route_of
-from millrace.operators.spread import is_overfull, split_sizes, spread_filled, spread_payloads
+from millrace.operators.spread import is_overfull, spread_filled, spread_payloads
 from millrace.session import PAYLOAD_SPLITS, cached
 from millrace.sinks.formats import CSV, JSON, PARQUET, Format
 from millrace.sources.catalog import declared_payload_schema
@@ -139,8 +139,7 @@ def _start(
     sinks = [job.sink(output.folder, output.file_format, output.partition_keys) for output in outputs]
     quarantine, progress = job.sink(QUARANTINE, PARQUET), ProgressReporter(job, options.report_progress)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        sizes = split_sizes(batch) if is_raw else []
+    def land(batch: DataFrame, batch_id: int, sizes: Sequence[int] = ()) -> None:
         landing = land_uncached if may_skip_cache and is_overfull(sizes) else land_cached
         landing(batch, batch_id, sizes)
 
@@ -168,7 +167,7 @@ def _start(
             sinks[0].append(_laid_out(events, outputs[0], options.partition_keys), batch_id)
             quarantine.append(rejected(judged), batch_id)
 
-    return job.start(land)
+    return job.start(land, sized=is_raw)
 
 
 def _laid_out(events: DataFrame, output: _Output, partition_keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from millrace.sinks.files import FileSink
 from millrace.sinks.formats import PARQUET, Format
 from millrace.sources.catalog import stream_by_name
 from millrace.storage import Folder
-from millrace.streaming.capping import BatchHandler, ShardCap
+from millrace.streaming.capping import BatchHandler, ShardCap, SizedBatchHandler
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -82,15 +82,22 @@ class StreamJob:
         """A folder below the job's output that takes each of its batches once."""
         return FileSink(self.spark, f"{self.settings.output}/{name}", file_format, partition_keys, self.consumer_id)
 
-    def start(self, handle: BatchHandler, prepare: Transform | None = None, stateful: bool = False) -> StreamingQuery:
+    def start(
+        self,
+        handle: BatchHandler | SizedBatchHandler,
+        prepare: Transform | None = None,
+        stateful: bool = False,
+        sized: bool = False,
+    ) -> StreamingQuery:
         """Hand each batch and its number to ``handle``. After a crash the last batch comes again, unchanged.
 
         ``prepare`` transforms the stream before it is cut into batches. Filters and projections reach the scan only
         from there, and only there can an operator keep state, in which case the job must be started as ``stateful``.
+        With ``sized``, ``handle`` also gets the payload bytes in each split of a batch of raw records.
         """
         if prepare:
             self._refuse_shard_cap()
-        capped = ShardCap(self._checkpoint, self.settings.max_records_per_shard, handle)
+        capped = ShardCap(self._checkpoint, self.settings.max_records_per_shard, handle, sized)
         mode = "update" if stateful else "append"
 
         def skipping(stream: DataFrame) -> DataStreamWriter:
