stream_dedup_events: hand on only the counts of repeated ids

Symptom: Each batch carried a count row for every id through its cache, sort and shuffle, and was read once more only to commit the state.
Evidence: On 400,000 events the cached batch was scanned 3 times, and 780,894 rows were sorted and shuffled to write 390,432.
Fix: The state is updated in a stage of its own that hands on only repeated ids, since an id seen once must be new. Writing the events commits it; the extra pass now runs only on a replay. The stored state is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 676 -> 644 s, shuffle 1.50 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 2.76 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 2429 -> 2057 s, shuffle 9.00 -> 8.20 GB, spill 3.83 -> 4.01 GB, read 31.07 -> 14.57 GB, longest task 28 -> 40 s, peak JVM execution memory of a task 621 -> 872 MB; with hot keys, at 1 GB of input CPU 708 -> 696 s, shuffle 1.50 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 2.76 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -25,6 +25,7 @@ def start_dedup(spark: SparkSession, settings: JobSettings, key: str = "eventid"
     A copy may come any time later, so no watermark ever lets an id be forgotten. A count per id, and nothing else, is
     kept in RocksDB, where a batch costs one lookup per id however long the job has run. An id is new if all its copies
     so far are in the batch at hand. Both counts are partial aggregates, so a hot id is reduced before any shuffle.
+    An id with a single copy so far must be new, so only the counts of repeated ids are handed on with the events.
     """
     job = StreamJob(spark, settings)
     events, unidentified = job.sink(EVENTS, PARQUET), job.sink(UNIDENTIFIED, PARQUET)
@@ -32,13 +33,15 @@ def start_dedup(spark: SparkSession, settings: JobSettings, key: str = "eventid"
     def with_counts(stream: DataFrame) -> DataFrame:
         flat = flatten_for_table(stream)
         counts = flat.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("_copies"))
-        return flat.unionByName(counts, allowMissingColumns=True)
+        # Shuffling the repeats keeps the state's hash tables out of the tasks that sort the batch.
+        repeats = counts.where("_copies > 1").repartition(key, "_copies")
+        return flat.unionByName(repeats, allowMissingColumns=True)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # The state is committed only if the batch is read, and on a replay both sinks may skip it.
-            batch.count()
-            events.append(_first_copies(batch, key), batch_id)
+            if not events.append(_first_copies(batch, key), batch_id):
+                # The state is committed only if the batch is read, and on a replay both sinks may skip it.
+                batch.count()
             unidentified.append(batch.where(F.isnull(key)).drop("_copies"), batch_id)
 
     with session_settings(spark, STATE_ON_DISK):
@@ -46,8 +49,8 @@ def start_dedup(spark: SparkSession, settings: JobSettings, key: str = "eventid"
 
 
 def _first_copies(batch: DataFrame, key: str) -> DataFrame:
-    """One event for each new key. Among the events, ``batch`` has a row per key that counts its ``_copies`` ever."""
+    """One event for each new key. Among the events, ``batch`` has a row per repeated key with its ``_copies`` ever."""
     event = F.when(F.isnull("_copies"), F.struct(*batch.drop("_copies").columns))
-    is_new = F.count_if(F.isnull("_copies")) == F.max("_copies")
+    is_new = F.count_if(F.isnull("_copies")) == F.coalesce(F.max("_copies"), F.lit(1))
     reduced = batch.where(F.isnotnull(key)).groupBy(key).agg(F.first(event, True).alias("_event"), is_new.alias("_new"))
     return reduced.where("_new").select("_event.*")
